@@ -1,0 +1,24 @@
+"""Constant arrays, and lookups in sorted ones."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_rows(rows: Iterable[dict], fields: str) -> Column:
+    """An array of structs as a single literal, which keeps a plan small however long the array is."""
+    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{fields}>>")
+
+
+def count_leading(values: Column, holds: Callable[[Column], Column], max_size: int) -> Column:
+    """How many elements of a sorted array pass a test that holds for a prefix of it, by binary search."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length()))))
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(holds(F.try_element_at(values, count + stride)), count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)

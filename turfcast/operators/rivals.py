@@ -1,0 +1,122 @@
+"""A runner measured against the very horses it meets in a race."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from turfcast.functions.numeric import or_zero
+from turfcast.operators.groups import careers_of, min_of, races_of, row_count
+from turfcast.session import checkpointed
+from turfcast.settings import FeatureSettings
+from turfcast.sources.schemas import RUNNER_KEY
+
+# More runners than any real race has. A larger field is usually a placeholder race id.
+ORDINARY_FIELD = 64
+RECORD_COLUMNS = ("n_rivals_met", "n_meetings", "n_ahead", "n_behind")
+
+
+def form_against_field(results: DataFrame, n_starts: int = FeatureSettings.recent_starts) -> DataFrame:
+    """Each runner's recent place rate with its rank in the race, its rivals' mean and best, and their debuts.
+
+    A rate over a few starts takes only a few values, so a race of any size reduces to a few levels.
+    """
+    careers = careers_of(results)
+    rated = careers.recent_means(careers.distinct(results, RUNNER_KEY), {"form": ("place", n_starts)})
+    runners = rated.select(*RUNNER_KEY, F.col("form").isNull().cast("int").alias("debut"), or_zero("form").alias("form"))
+
+    form, n = F.col("form"), F.col("n")
+    best_first = Window.partitionBy("race_id").orderBy(form.desc())
+    race = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_better = F.sum(n).over(best_first) - n
+    alone_on_top = (n_better == 0) & (n == 1)
+    levels = (
+        runners.groupBy("race_id", form)
+        .agg(F.count("*").alias("n"), F.sum("debut").alias("debuts"))
+        .select(
+            "race_id",
+            form,
+            (n_better + 1).cast("int").alias("form_rank"),
+            F.try_divide(F.sum(form * n).over(race) - form, F.sum(n).over(race) - 1).alias("rivals_mean_form"),
+            F.when(alone_on_top, F.lead(form).over(best_first)).otherwise(F.max(form).over(race)).alias("best"),
+            F.sum("debuts").over(race).alias("debuts"),
+        )
+    )
+    return runners.join(levels, ["race_id", "form"]).select(
+        *RUNNER_KEY,
+        form,
+        "form_rank",
+        "rivals_mean_form",
+        F.col("best").alias("rivals_best_form"),
+        (F.col("debuts") - F.col("debut")).alias("n_debut_rivals"),
+    )
+
+
+def record_against_rivals(results: DataFrame, ordinary_field: int = ORDINARY_FIELD) -> DataFrame:
+    """Each runner's meetings with today's rivals on earlier dates, and how often it finished ahead or behind."""
+    races = races_of(results)
+    runners = checkpointed(
+        races.totals(races.distinct(results, RUNNER_KEY), day=min_of(F.unix_date("race_date")), size=row_count()).select(
+            *RUNNER_KEY, "day", "size", "finish_position"
+        )
+    )
+    encounters = _encounters(runners, ordinary_field)
+
+    pair, lead = ["first", "second"], F.col("lead")
+    outcomes = {"met": lead.isNotNull(), "first_ahead": lead > 0, "second_ahead": lead < 0}
+    daily = encounters.groupBy(*pair, "day").agg(*(F.count_if(seen).alias(name) for name, seen in outcomes.items()))
+    earlier_days = Window.partitionBy(pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    rematches = daily.withColumns({name: F.sum(name).over(earlier_days) for name in outcomes}).where(F.col("met") > 0)
+
+    sides = (
+        F.struct(F.col(own).alias("horse_id"), F.col(f"{own}_ahead").alias("ahead"), F.col(f"{rival}_ahead").alias("behind"))
+        for own, rival in (pair, pair[::-1])
+    )
+    records = (
+        encounters.join(rematches, [*pair, "day"])
+        .select("race_id", "met", F.inline(F.array(*sides)))
+        .groupBy(RUNNER_KEY)
+        .agg(F.count("*"), F.sum("met"), F.sum("ahead"), F.sum("behind"))
+        .toDF(*RUNNER_KEY, *RECORD_COLUMNS)
+    )
+    return runners.select(RUNNER_KEY).join(records, RUNNER_KEY, "left").fillna(0)
+
+
+def _encounters(runners: DataFrame, ordinary_field: int) -> DataFrame:
+    """The races shared by two horses, complete for every two that share more than one.
+
+    Pairing an outsize field would be quadratic. But two horses that meet twice also meet in a race
+    that is the largest of neither (prefix filtering, as in set-similarity joins). So each horse's
+    largest outsize race is kept out of the pairing, and is then looked up for the pairs found elsewhere.
+    """
+    outsize = runners.where(F.col("size") > ordinary_field)
+    if outsize.isEmpty():
+        return _paired(runners, ordinary_field)
+    largest = outsize.groupBy("horse_id").agg(F.max(F.struct("size", "race_id"))["race_id"].alias("race_id"))
+    found = checkpointed(_paired(runners.join(largest, RUNNER_KEY, "left_anti"), ordinary_field))
+    looked_up = (
+        found.select("first", "second")
+        .distinct()
+        .join(_side(outsize, "first"), "first")
+        .join(_side(outsize, "second"), ["second", "race_id", "day", "size"])
+    )
+    return found.unionByName(_as_encounter(looked_up)).distinct()
+
+
+def _paired(runners: DataFrame, block_size: int) -> DataFrame:
+    """Join runners with their race's higher-numbered ones, a block at a time so that no join key grows with the field."""
+    n_blocks = F.ceil(F.col("size") / block_size)
+    first = _side(runners, "first").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    second = _side(runners, "second").withColumn("block", F.pmod(F.xxhash64("second"), n_blocks))
+    together = first.join(second.drop("day", "size"), ["race_id", "block"])
+    return _as_encounter(together.where(F.col("first") < F.col("second")))
+
+
+def _side(runners: DataFrame, side: str) -> DataFrame:
+    return runners.withColumnsRenamed({"horse_id": side, "finish_position": f"{side}_position"})
+
+
+def _as_encounter(sides: DataFrame) -> DataFrame:
+    """``lead`` is positive where the first horse finished ahead, and null unless both finished."""
+    lead = F.col("second_position").cast("bigint") - F.col("first_position")
+    return sides.select("first", "second", "race_id", "day", lead.alias("lead"))
