@@ -52,7 +52,10 @@ def round_metric(metric: Column | str) -> Column:
 
 def without_noise(value: Column | str) -> Column:
     """Round away the last bits of a computed double, so that values that are equal on paper compare equal."""
-    return F.round(value, SIGNIFICANT_DECIMALS)
+    value, scale = as_column(value), 10.0**SIGNIFICANT_DECIMALS
+    # Spark's `round` goes through decimal text, which is many times slower than this.
+    scaled = F.abs(value) * scale
+    return F.when(scaled < 2.0**52, F.signum(value) * F.floor(scaled + 0.5) / scale).otherwise(value)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -15,7 +15,7 @@ from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.models.trees import VECTOR, BoostedTrees, as_ensemble, input_array
@@ -24,12 +24,15 @@ from turfcast.settings import ModelSettings
 from turfcast.sources.schemas import RUNNER_KEY, require_columns
 
 # A task of fewer rows costs more to schedule than to run; one of more no longer fits in memory.
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 60_000
 MAX_TASK_ROWS = 1_000_000
 
 # A Newton step divides by p(1 - p). The floor keeps one surprise among long shots from swinging a leaf.
 MIN_CURVATURE = 0.02
 
+# Trees of one pass do not see each other, so together they may take only this much of a full step.
+MAX_PASS_STEP = 0.5
+
 Tree = DecisionTreeRegressionModel
 
 # Given rows with `label` and `log_odds`, adds the `residual` (minus the loss's slope) and its `curvature`.
@@ -118,12 +121,14 @@ def _grow(train: DataFrame, settings: ModelSettings, n_trees: int, objective: Ob
     rows, n_rows, n_positive = _labelled_vectors(train, settings)
     if not n_rows:
         raise ValueError("there are no rows to train on")
-    rows = rows.withColumn("log_odds", F.lit(math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))))
-    yield [DecisionTreeRegressor(maxDepth=0, labelCol="log_odds").fit(rows)]
+    prior = F.lit(math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5)))
+    yield [_constant_tree(rows.sparkSession, prior, len(settings.inputs))]
 
+    rows = rows.withColumn("log_odds", prior)
     weight = F.greatest("curvature", F.lit(MIN_CURVATURE))
-    for n_grown in range(0, n_trees, settings.trees_per_pass):
-        n_new = min(settings.trees_per_pass, n_trees - n_grown)
+    per_pass = max(1, min(settings.trees_per_pass, round(MAX_PASS_STEP / settings.learning_rate)))
+    for n_grown in range(0, n_trees, per_pass):
+        n_new = min(per_pass, n_trees - n_grown)
         # The weighted mean of residual / weight in a leaf is that leaf's Newton step.
         steps = objective(rows).select(VECTOR, weight.alias("weight"), (F.col("residual") / weight).alias("label"))
         forest = _tree_grower(settings, n_new, seed=settings.seed + n_grown).fit(steps)
@@ -133,6 +138,13 @@ def _grow(train: DataFrame, settings: ModelSettings, n_trees: int, objective: Ob
             rows = checkpointed(forest.transform(rows).withColumn("log_odds", advanced).drop("prediction"))
 
 
+def _constant_tree(spark: SparkSession, value: Column, n_inputs: int) -> Tree:
+    """A single leaf, since an MLlib ensemble has no other place for an intercept."""
+    anything = array_to_vector(F.array_repeat(F.lit(0.0), n_inputs))
+    example = spark.range(1, numPartitions=1).select(anything.alias(VECTOR), value.alias("label"))
+    return DecisionTreeRegressor(maxDepth=0).fit(example)
+
+
 def _tree_grower(settings: ModelSettings, n_trees: int, seed: int) -> RandomForestRegressor:
     """Trees grow level by level, so ``leaves`` is rounded to the nearest power of two."""
     return RandomForestRegressor(

@@ -13,7 +13,7 @@ from turfcast.operators.markets import priced_runners
 from turfcast.operators.strike_rates import PEOPLE, distinct_runs, with_trailing_rates
 from turfcast.session import checkpointed
 from turfcast.settings import FeatureSettings
-from turfcast.sources.schemas import RUNNER_KEY, RUNNERS, TABLES, require_columns
+from turfcast.sources.schemas import RUNNERS, TABLES, require_columns
 
 HORSE_FEATURES = (
     "horse_win_rate_last10",
@@ -50,7 +50,7 @@ def unfilled_features(results: DataFrame, settings: FeatureSettings = FeatureSet
 
 def _midfield_finish(results: DataFrame) -> DataFrame:
     """Half the mean field size, taken over runners rather than races, as a single value."""
-    return results.dropDuplicates(RUNNER_KEY).agg(F.avg("field_size") / 2)
+    return distinct_runs(results).agg(F.avg("field_size") / 2)
 
 
 def pin_defaults(results: DataFrame, settings: FeatureSettings) -> FeatureSettings:

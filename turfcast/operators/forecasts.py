@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfcast.functions.odds import fair_odds, is_probability, offered_odds
-from turfcast.operators.folds import folds_of, validated
+from turfcast.operators.folds import Fold, validated
 from turfcast.operators.markets import priced_runners, with_rank
 from turfcast.session import broadcast_if_small, checkpointed
-from turfcast.settings import FoldSettings
 from turfcast.sources.schemas import RUNNER_KEY
 
 FORECAST_KEY = ["model_name", *RUNNER_KEY]
@@ -60,19 +59,39 @@ def as_predictions(scored: DataFrame, *leading: str) -> DataFrame:
     return scored.withColumn("fair_odds", fair_odds("predicted_prob")).select(*leading, *PREDICTION_COLUMNS)
 
 
-def outside_predictions(forecasts: DataFrame, results: DataFrame, settings: FoldSettings = FoldSettings()) -> DataFrame:
+def outside_predictions(forecasts: DataFrame, results: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Forecasts made elsewhere as out-of-time predictions: those that fall in a validation period."""
-    runners = validated(priced_runners(results), folds_of(results, settings))
+    runners = validated(priced_runners(results), folds)
     scored = usable_forecasts(forecasts).withColumnRenamed("prob", "predicted_prob").join(runners, RUNNER_KEY)
     return as_predictions(scored, "model_name")
 
 
-def card_of_race(predictions: DataFrame, keys: Sequence[str] = (), race_id: int | None = None) -> DataFrame:
-    """One race's predictions for each group of ``keys``, best chance first; by default the group's earliest race."""
+def _earliest_races(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    earliest = F.min(F.struct("race_date", "race_id"))["race_id"].alias("race_id")
+    return broadcast_if_small(rows.groupBy(*keys).agg(earliest))
+
+
+def _as_card(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     race = [*keys, "race_id"]
+    ranked = with_rank(checkpointed(predictions), "predicted_prob", "card_rank", race)
+    return ranked.select(*race, "card_rank", *CARD_COLUMNS)
+
+
+def card_of_race(predictions: DataFrame, race_id: int | None = None) -> DataFrame:
+    """One model's predictions for one race, best chance first; by default for its earliest race."""
+    if race_id is None:
+        return _as_card(predictions.join(_earliest_races(predictions, []), "race_id", "left_semi"), [])
+    return _as_card(predictions.where(F.col("race_id") == race_id), [])
+
+
+def outside_cards(
+    forecasts: DataFrame, results: DataFrame, folds: Sequence[Fold], race_id: int | None = None
+) -> DataFrame:
+    """:func:`card_of_race` for every outside model. The races are picked first, so only they get priced."""
     if race_id is None:
-        earliest = predictions.groupBy(*keys).agg(F.min(F.struct("race_date", "race_id"))["race_id"].alias("race_id"))
-        card = predictions.join(broadcast_if_small(earliest), race, "left_semi")
+        picked = _earliest_races(settled(forecasts, validated(results, folds)), ["model_name"])
+        forecasts = forecasts.join(picked, ["model_name", "race_id"], "left_semi")
+        results = results.join(picked, "race_id", "left_semi")
     else:
-        card = predictions.where(F.col("race_id") == race_id)
-    return with_rank(checkpointed(card), "predicted_prob", "card_rank", race).select(*race, "card_rank", *CARD_COLUMNS)
+        forecasts, results = (rows.where(F.col("race_id") == race_id) for rows in (forecasts, results))
+    return _as_card(outside_predictions(forecasts, results, folds), ["model_name"])

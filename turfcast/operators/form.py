@@ -58,14 +58,14 @@ def with_context_rates(rows: DataFrame, careers: Groups) -> DataFrame:
 def recent_form(results: DataFrame, n_starts: int = FeatureSettings.recent_starts) -> DataFrame:
     """Each runner's recent win rate, place rate and mean finish, its career starts and its days of rest."""
     careers = careers_of(results)
-    starts = careers.distinct(results, RUNNER_KEY)
+    starts = careers.distinct(results)
     return with_recent_form(starts, careers, n_starts).select(*RUNNER_KEY, *FORM_COLUMNS)
 
 
 def morning_form(results: DataFrame, n_starts: int = FeatureSettings.recent_starts) -> DataFrame:
     """Recent form as known on the morning of the race, and how many same-day starts that leaves out."""
     careers = careers_of(results)
-    form = with_recent_form(careers.distinct(results, RUNNER_KEY), careers, n_starts)
+    form = with_recent_form(careers.distinct(results), careers, n_starts)
     first_of_day = ~F.col("days_since_last_run").eqNullSafe(0)
     return careers.up_to(form, morning=max_of(F.when(first_of_day, F.struct("race_date", *FORM_COLUMNS)))).select(
         *RUNNER_KEY,
@@ -82,7 +82,7 @@ def ground_of(going: str) -> Column:
 def context_records(results: DataFrame) -> DataFrame:
     """Each runner's earlier starts and win rate at today's distance, track and ground."""
     careers = careers_of(results)
-    starts = careers.distinct(results.withColumn("ground", ground_of("going")), RUNNER_KEY)
+    starts = careers.distinct(results.withColumn("ground", ground_of("going")))
     added = []
     for prefix, context in {"distance": "distance_f", "track": "track", "ground": "ground"}.items():
         names = (f"{prefix}_starts", f"{prefix}_win_rate")
@@ -102,7 +102,7 @@ def with_form_from_history(entries: DataFrame, results: DataFrame, n_starts: int
     results = results.withColumn("_is_result", F.lit(True)).select(*slots, *CONTEXT_RATES.values(), *OUTCOME_COLUMNS)
     careers = Groups.measure(results.select(slots).union(entries.select(slots)), slots[:1], slots[1:])
 
-    starts = careers.distinct(results.join(entries, "horse_id", "left_semi"), RUNNER_KEY)
+    starts = careers.distinct(results.join(entries, "horse_id", "left_semi"))
     means = {name: (outcome, n_starts) for name, outcome in RECENT_MEANS.items()}
     timeline = entries.unionByName(careers.recent_means(starts, means, inclusive=True), allowMissingColumns=True)
     is_result = F.col("_is_result")

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from turfcast.functions.arrays import constant_rows, count_leading
 from turfcast.functions.numeric import as_column
+from turfcast.session import spread
 
 PIECE_ROWS_SETTING = "spark.turfcast.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
@@ -118,23 +119,27 @@ class Groups:
         """Whether a row's group is one of those that had to be cut."""
         return self._pieces_of_key()[0] != WHOLE if self.has_large else F.lit(False)
 
-    def distinct(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Keep one row per ``identity``, which must include the keys.
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Keep one of the rows that agree on the keys and the order, which are taken to be copies.
 
-        When all groups are small this shares its shuffle with the windows that follow. Otherwise
-        copies are merged before they are shuffled, since they may be what makes a group large.
+        When all groups are small, copies are neighbours in the sort that the next window needs
+        anyway. Otherwise they are merged before the shuffle, since they may be what swells a group.
         """
-        return (rows if self.has_large else rows.repartition(*self.keys)).dropDuplicates(list(identity))
+        if self.has_large:
+            return rows.dropDuplicates([*self.keys, *self.order])
+        place = F.struct(*self.order)
+        marked = rows.withColumn("_is_copy", F.lag(place).over(self._window()).eqNullSafe(place))
+        return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
     def totals(self, rows: DataFrame, **summaries: Summary) -> DataFrame:
         """Add summaries of each row's whole group."""
         everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        in_piece = _over(self._window().rowsBetween(*everything), summaries)
         if not self.has_large:
-            return rows.withColumns(_over(self._window().rowsBetween(*everything), summaries))
-        rows = self._with_piece(rows)
+            return rows.withColumns(in_piece)
         return (
-            self._with_carry(rows, (), everything, summaries)
-            .withColumns({name: F.col(_carried(name)) for name in summaries})
+            self._with_carry(self._with_piece(rows), (), everything, summaries)
+            .withColumns({name: F.coalesce(_carried(name), own) for name, own in in_piece.items()})
             .drop(PIECE, *map(_carried, summaries))
         )
 
@@ -172,13 +177,13 @@ class Groups:
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """Lay ``rows`` out for repeated calls of :meth:`join`, large groups spread over several tasks."""
-        return self._with_piece(rows).repartition(*self._partition)
+        return spread(self._with_piece(rows), *self._partition)
 
     def join(self, partitioned: DataFrame, per_group: DataFrame) -> DataFrame:
-        """Inner-join rows from :meth:`partitioned` with one row per group, copied to each piece of a large group."""
+        """Inner-join rows from :meth:`partitioned`, which neither move nor get sorted, with one row per group."""
         if self.has_large:
             per_group = per_group.withColumn(PIECE, F.explode(self._pieces_of_key()))
-        return partitioned.join(per_group, list(self._partition)).drop(PIECE)
+        return partitioned.join(per_group.hint("shuffle_hash"), list(self._partition)).drop(PIECE)
 
     @property
     def _partition(self) -> tuple[str, ...]:

@@ -28,7 +28,7 @@ def with_market_probability(runners: DataFrame, races: Groups, odds: str = "sp_o
 def priced_runners(results: DataFrame) -> DataFrame:
     """One row per runner of a results or entries table, with the market's view of it."""
     races = races_of(results)
-    return with_market_probability(races.distinct(results, RUNNER_KEY), races)
+    return with_market_probability(races.distinct(results), races)
 
 
 def margin_removal(results: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def with_rank(rows: DataFrame, score: str, name: str, keys: Sequence[str] = ("ra
     fields = Groups.measure(rows, keys, ["_behind", "horse_id"])
     scored = F.col("_behind").isNotNull()
     return (
-        fields.up_to(fields.distinct(rows, [*keys, "horse_id"]), _rank=sum_of(scored.cast("int")))
+        fields.up_to(fields.distinct(rows), _rank=sum_of(scored.cast("int")))
         .withColumn(name, F.when(scored, F.col("_rank").cast("int")))
         .drop("_behind", "_rank")
     )
@@ -87,4 +87,4 @@ def with_softmax(runners: DataFrame, races: Groups, score: str) -> DataFrame:
 def probabilities_from_scores(scores: DataFrame, score: str = "score") -> DataFrame:
     """Win probabilities that sum to one in each race, from raw per-runner scores."""
     races = races_of(scores)
-    return with_softmax(races.distinct(scores, RUNNER_KEY), races, score).select(*RUNNER_KEY, "n_scored", "win_prob")
+    return with_softmax(races.distinct(scores), races, score).select(*RUNNER_KEY, "n_scored", "win_prob")

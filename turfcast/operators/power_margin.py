@@ -22,7 +22,7 @@ def remove_margin_by_power(results: DataFrame) -> DataFrame:
     """Power and proportional probabilities of the runners priced above 1, in races with at least two of them."""
     priced = results.where(usable_odds("sp_odds") > 1).select(*RUNNER_KEY, "sp_odds")
     races = races_of(results)
-    runners = races.distinct(priced, RUNNER_KEY)
+    runners = races.distinct(priced)
     solved = _solve_in_place(runners.where(~races.is_large()))
     if races.has_large:
         solved = solved.unionByName(_solve_by_passes(runners.where(races.is_large())))

@@ -22,7 +22,7 @@ def form_against_field(results: DataFrame, n_starts: int = FeatureSettings.recen
     A rate over a few starts takes only a few values, so a race of any size reduces to a few levels.
     """
     careers = careers_of(results)
-    rated = careers.recent_means(careers.distinct(results, RUNNER_KEY), {"form": ("place", n_starts)})
+    rated = careers.recent_means(careers.distinct(results), {"form": ("place", n_starts)})
     runners = rated.select(*RUNNER_KEY, F.col("form").isNull().cast("int").alias("debut"), or_zero("form").alias("form"))
 
     form, n = F.col("form"), F.col("n")
@@ -56,7 +56,7 @@ def record_against_rivals(results: DataFrame, ordinary_field: int = ORDINARY_FIE
     """Each runner's meetings with today's rivals on earlier dates, and how often it finished ahead or behind."""
     races = races_of(results)
     runners = checkpointed(
-        races.totals(races.distinct(results, RUNNER_KEY), day=min_of(F.unix_date("race_date")), size=row_count()).select(
+        races.totals(races.distinct(results), day=min_of(F.unix_date("race_date")), size=row_count()).select(
             *RUNNER_KEY, "day", "size", "finish_position"
         )
     )

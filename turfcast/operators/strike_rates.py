@@ -8,6 +8,8 @@ are joined back on person and date, which spreads a busy person over all their d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +28,9 @@ def by_person(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def daily_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``runs`` and ``wins`` per non-null key and date. A row without an outcome adds its date but no run."""
-    return (
-        runs.dropna(subset=list(keys))
-        .groupBy(*keys, "race_date")
-        .agg(F.count("win").alias("runs"), or_zero(F.sum("win")).alias("wins"))
-    )
+    """``runs`` and ``wins`` per key and date. A row without an outcome or with a null key adds its date but no run."""
+    outcome = F.when(reduce(and_, (F.col(key).isNotNull() for key in keys)), F.col("win"))
+    return runs.groupBy(*keys, "race_date").agg(F.count(outcome).alias("runs"), or_zero(F.sum(outcome)).alias("wins"))
 
 
 def trailing_count(column: str, keys: Sequence[str], days: int) -> Column:
@@ -56,21 +55,27 @@ def with_trailing_rates(rows: DataFrame, runs: DataFrame, keys: Sequence[str], s
 
     ``runs`` must hold a row, with or without an outcome, for every key and date that is looked up.
     """
+    day = {name: f"_rated_{name}" for name in (*keys, "race_date")}
     rates = daily_runs(runs, keys).select(
-        *keys, "race_date", *(trailing_rate(keys, days).alias(name) for name, days in spans.items())
+        *(F.col(name).alias(rated) for name, rated in day.items()),
+        *(trailing_rate(keys, days).alias(name) for name, days in spans.items()),
     )
-    return rows.join(rates, [*keys, "race_date"], "left")
+    # Null keys are allowed to find their null rates. A plain join would push a different null filter
+    # into `runs` for each key, and Spark could no longer share one shuffle of them.
+    same_day = [F.col(name).eqNullSafe(F.col(rated)) for name, rated in day.items()]
+    return rows.join(rates, same_day, "left").drop(*day.values())
 
 
 def distinct_runs(results: DataFrame) -> DataFrame:
-    """One narrow row per runner. Comparing whole rows lets every rate built on them share one shuffle."""
-    return results.select(*RUNNER_KEY, "race_date", *PEOPLE.values(), "win").distinct()
+    """One narrow row per runner. Comparing whole rows lets everything built on them share one shuffle."""
+    return results.select(*RUNNER_KEY, "race_date", *PEOPLE.values(), "field_size", "win").distinct()
 
 
 def strike_rate_lookup(results: DataFrame, days: int = FeatureSettings.strike_rate_days) -> DataFrame:
     """Every jockey's and trainer's trailing runs, wins and strike rate on each day they have a runner."""
     person = ["entity", "entity_id"]
-    return daily_runs(by_person(distinct_runs(results), "race_date", "win"), person).select(
+    runs = by_person(distinct_runs(results), "race_date", "win").dropna(subset=["entity_id"])
+    return daily_runs(runs, person).select(
         *person,
         "race_date",
         trailing_count("runs", person, days).alias("runs_90d"),

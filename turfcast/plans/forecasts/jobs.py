@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turfcast.operators import betting, comparisons, distributions, scorecards
 from turfcast.operators.folds import folds_of, validated
-from turfcast.operators.forecasts import card_of_race, outside_predictions, settled
+from turfcast.operators.forecasts import outside_cards, outside_predictions, settled
 from turfcast.operators.recalibration import recalibrate
 from turfcast.session import new_work_folder
 from turfcast.sources.csv_files import TIME_ORDER, Sheet, export_csv, read_export
@@ -19,7 +19,8 @@ def _forecasts_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the validated forecasts as CSV with their results, market probabilities and fair odds."""
-    predictions = outside_predictions(*_forecasts_and_results(spark, data_dir))
+    forecasts, results = _forecasts_and_results(spark, data_dir)
+    predictions = outside_predictions(forecasts, results, folds_of(results))
     folder = new_work_folder(spark, "predictions-export")
     export_csv(spark, folder, {"predictions": Sheet(predictions, ["model_name", *TIME_ORDER])})
     return read_export(spark, folder, "predictions")
@@ -27,7 +28,8 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_card(spark: SparkSession, data_dir: str, race_id: int | None = None) -> DataFrame:
     """Show every model's view of one race, best chance first; by default of its first validated race."""
-    return card_of_race(outside_predictions(*_forecasts_and_results(spark, data_dir)), ["model_name"], race_id)
+    forecasts, results = _forecasts_and_results(spark, data_dir)
+    return outside_cards(forecasts, results, folds_of(results), race_id)
 
 
 def fold_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

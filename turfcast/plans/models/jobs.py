@@ -8,6 +8,7 @@ from turfcast.models import alternatives, experiments
 from turfcast.models.backtest import Backtest, run_backtest
 from turfcast.models.boosting import fit_trees
 from turfcast.models.explanations import explain
+from turfcast.models.logistic import logistic_backtest
 from turfcast.models.splits import HOLDOUT_DAYS, Split
 from turfcast.models.tipster import CARDS_SHEET, Tipster, publish_cards
 from turfcast.plans.features.jobs import feature_table
@@ -92,7 +93,7 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest a ridge logistic regression on the same folds, to show whether the trees earn their keep."""
-    return alternatives.logistic_backtest(feature_table(spark, data_dir))
+    return logistic_backtest(feature_table(spark, data_dir))
 
 
 def place_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,59 +36,60 @@ def monthly_elo(results: DataFrame, listed_field: int = LISTED_FIELD) -> DataFra
     """
     finishers = staged(_finishers(results), "month_start")
     months = finishers.groupBy("month_start").agg(F.max("size").alias("largest")).orderBy("month_start").collect()
+    is_listed, opening = F.col("size") <= listed_field, F.coalesce("rating_after", F.lit(START))
+    listed, change = _listed_field(), _change().alias("change")
+    closing = [
+        F.count("change").alias("n_races"),
+        F.max("rating").alias("rating_before"),
+        (F.max("rating") + or_zero(F.sum("change"))).alias("rating_after"),
+    ]
+
     ratings = small_table(results.sparkSession, [], HISTORY_FIELDS)
     history = [ratings]
     for month, largest in months:
-        this_month = F.col("month_start") == month
-        held = ratings.select("horse_id", F.col("rating_after").alias("rating"))
-        rated = finishers.where(this_month).join(held, "horse_id", "left").fillna({"rating": START})
-        fields = _with_listed_field(rated.where(F.col("size") <= listed_field))
+        held = ratings.select("horse_id", "rating_after")
+        runners = finishers.where(F.col("month_start") == month)
+        rated = runners.join(held.hint("shuffle_hash"), "horse_id", "left").withColumn("rating", opening)
+        fields = rated.where(is_listed).withColumns(listed)
         if largest > listed_field:
-            fields = fields.unionByName(_with_gridded_field(rated.where(F.col("size") > listed_field)))
-        ratings = checkpointed(
-            fields.select("horse_id", "rating", _change().alias("change"))
-            .unionByName(held, allowMissingColumns=True)
-            .groupBy("horse_id")
-            .agg(
-                F.lit(month).alias("month_start"),
-                F.count("change").alias("n_races"),
-                F.max("rating").alias("rating_before"),
-                (F.max("rating") + or_zero(F.sum("change"))).alias("rating_after"),
-            )
-        )
-        history.append(ratings.where(F.col("n_races") > 0))
-    return reduce(DataFrame.union, history)
+            fields = fields.unionByName(_with_gridded_field(rated.where(~is_listed)))
+        moves = fields.select("horse_id", "rating", change).unionByName(held.toDF("horse_id", "rating"), allowMissingColumns=True)
+        ratings = checkpointed(moves.groupBy("horse_id").agg(*closing))
+        history.append(ratings.where("n_races > 0").withColumn("month_start", F.lit(month)))
+    return reduce(DataFrame.unionByName, history)
 
 
 def _finishers(results: DataFrame) -> DataFrame:
-    """Finishers of races with two or more, with the rivals each has ``beaten``, a dead heat counting half."""
+    """The finishers of races that have two or more, with that ``size`` and the month of the race's first date."""
     races = races_of(results)
-    finishers = races.distinct(results.dropna(subset=["finish_position"]), RUNNER_KEY)
-    beaten = F.col("n_total") - F.col("n_below") - (F.col("n") + 1) / 2
-    places = ranked_values(finishers, ["race_id"], "finish_position").withColumn("beaten", beaten)
+    finishers = races.distinct(results.dropna(subset=["finish_position"]))
     return (
         races.totals(finishers, first_date=min_of("race_date"), size=row_count())
         .where(F.col("size") >= 2)
-        .join(places, ["race_id", "finish_position"])
-        .select(*RUNNER_KEY, "size", "beaten", F.trunc("first_date", "month").alias("month_start"))
+        .select(*RUNNER_KEY, "size", "finish_position", F.trunc("first_date", "month").alias("month_start"))
         .hint("rebalance", "month_start")
     )
 
 
 def _change() -> Column:
-    """A runner's rating change, from a ``field`` of weighted ratings that includes its own."""
+    """A runner's rating change, from the rivals it has ``beaten`` and its ``field``'s weighted ratings."""
 
     def add(total: Column, rival: Column) -> Column:
         return total + rival["weight"] / (1 + F.pow(10.0, (rival["rating"] - F.col("rating")) / SCALE))
 
-    # Against itself a horse expects one half, which the starting value takes out again.
+    # The field includes the horse. Against itself it expects one half, which the starting value takes out again.
     expected = F.aggregate("field", F.lit(-0.5), add)
     return K_FACTOR * (F.col("beaten") - expected) / (F.col("size") - 1)
 
 
-def _with_listed_field(rated: DataFrame) -> DataFrame:
-    member = F.struct("rating", F.lit(1.0).alias("weight"))
-    return rated.withColumn("field", F.collect_list(member).over(Window.partitionBy("race_id")))
+def _listed_field() -> dict[str, Column]:
+    """``field`` and ``beaten`` in a race that is known to be small. A dead heat counts as half a rival beaten."""
+    by_finish = Window.partitionBy("race_id").orderBy("finish_position")
+    whole_race = by_finish.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "field": F.collect_list(F.struct("rating", F.lit(1.0).alias("weight"))).over(whole_race),
+        "beaten": F.col("size") - (F.rank().over(by_finish) + F.count("*").over(by_finish)) / 2,
+    }
 
 
 def _with_gridded_field(rated: DataFrame) -> DataFrame:
@@ -112,5 +113,8 @@ def _with_gridded_field(rated: DataFrame) -> DataFrame:
         .groupBy("race_id")
         .agg(F.collect_list(F.struct("rating", "weight")).alias("field"))
     )
+    beaten = F.col("n_total") - F.col("n_below") - (F.col("n") + 1) / 2
+    place = ["race_id", "finish_position"]
+    places = ranked_values(rated, ["race_id"], "finish_position").select(*place, beaten.alias("beaten"))
     races = races_of(rated)
-    return races.join(races.partitioned(rated), grids)
+    return races.join(races.partitioned(rated.join(places, place)), grids)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turfcast.operators.groups import Groups, min_of, races_of, row_count, sum_of
 from turfcast.operators.reshape import stacked
-from turfcast.session import checkpointed
+from turfcast.session import checkpointed, staged
 from turfcast.sources.schemas import RUNNER_KEY
 
 
@@ -18,7 +18,7 @@ def linked_groups(results: DataFrame) -> DataFrame:
     all of them with each other, with one link per row.
     """
     races = races_of(results)
-    linked = races.totals(races.distinct(results, RUNNER_KEY), anchor=min_of("horse_id"))
+    linked = races.totals(races.distinct(results), anchor=min_of("horse_id"))
     links = checkpointed(linked.select(F.col("horse_id").alias("node"), F.col("anchor").alias("neighbour")))
     horses = checkpointed(
         links.groupBy("node")
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = ("node", "neighbour")
         candidates = edges.select(stacked({"node": F.col(a), "label": F.col(b)} for a in ends for b in ends))
         lowest = F.min_by("label", F.xxhash64(F.lit(len(moves)), "label"))
-        moves.append(checkpointed(candidates.groupBy("node").agg(lowest.alias("label"))))
+        # A written table has a known size. A checkpoint inherits an estimate, which these joins would cube each time.
+        moves.append(staged(candidates.groupBy("node").agg(lowest.alias("label"))))
         for end in ends:
             edges = edges.join(moves[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         edges = _simple(edges)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import careers_of, races_of
+from turfcast.operators.groups import Groups, careers_of, races_of
 from turfcast.session import cached, checkpointed
 from turfcast.sources.schemas import RUNNER_KEY
 
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_CHECKPOINT = 4
 
 
 def horse_strengths(results: DataFrame, iterations: int = 20) -> DataFrame:
@@ -20,15 +20,18 @@ def horse_strengths(results: DataFrame, iterations: int = 20) -> DataFrame:
     shuffles only partial sums.
     """
     careers, races = careers_of(results), races_of(results)
-    starts = checkpointed(results.dropDuplicates(RUNNER_KEY).select(*RUNNER_KEY, "win"))
     record = [F.count("*").alias("starts"), F.sum("win").alias("wins")]
-    with cached(careers.partitioned(starts)) as by_horse, cached(races.partitioned(starts)) as by_race:
-        horses = checkpointed(by_horse.groupBy("horse_id").agg(*record, F.lit(1.0).alias("strength")))
-        for done in range(1, iterations + 1):
-            fields = careers.join(by_horse, horses.select("horse_id", "strength"))
-            loads = fields.groupBy("race_id").agg((F.sum("win") / F.sum("strength")).alias("load"))
-            strength = (1 + F.sum("win")) / (1 + F.sum("load"))
-            horses = races.join(by_race, loads).groupBy("horse_id").agg(*record, strength.alias("strength"))
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+    load = (F.sum("win") / F.sum("strength")).alias("load")
+    strength = ((1 + F.sum("win")) / (1 + F.sum("load"))).alias("strength")
+
+    def laid_out(groups: Groups) -> DataFrame:
+        return groups.partitioned(results.dropDuplicates(RUNNER_KEY)).drop(*set(results.columns) - {*RUNNER_KEY, "win"})
+
+    with cached(laid_out(careers)) as by_horse, cached(laid_out(races)) as by_race:
+        horses = by_horse.groupBy("horse_id").agg(*record, F.lit(1.0).alias("strength"))
+        for remaining in reversed(range(iterations)):
+            loads = careers.join(by_horse, horses.select("horse_id", "strength")).groupBy("race_id").agg(load)
+            horses = races.join(by_race, loads).groupBy("horse_id").agg(*record, strength)
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 horses = checkpointed(horses)
     return horses

@@ -14,24 +14,33 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MAX_BROADCAST_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these, so the jobs also run in a session that was set up elsewhere.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs leave a checkpoint behind at every step and run the same plans again and again.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Join without sorting wherever the partitions of one side turn out small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Streams accept rows however late they are, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Without ``master``, spark-submit decides where it runs."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.sql.streaming.stateStore.providerClass": ON_DISK_STATE,
-    }
-    builder = SparkSession.builder.appName("turfcast").config(map=defaults | (config or {}))
+    builder = SparkSession.builder.appName("turfcast").config(map=SESSION_DEFAULTS | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 # The columns the win model learns from, in the order it sees them.
 MODEL_INPUTS = (
@@ -74,7 +74,7 @@ class ModelSettings:
     lowered the loss on the watched rows, or at ``max_rounds``. A model that learns from all rows
     has none to watch and gets ``unwatched_rounds`` trees.
 
-    ``trees_per_pass`` trees are grown together from the same residuals, which divides the passes
+    Up to ``trees_per_pass`` trees are grown together from the same residuals, which divides the passes
     over the data by that number. With 1, residuals are renewed after every tree.
     """
 
@@ -116,7 +116,8 @@ class Settings:
     def from_dict(cls, sections: dict[str, dict]) -> Settings:
         """Build settings from plain data, such as a parsed JSON file. Anything left out keeps its default."""
         kinds = {"features": FeatureSettings, "folds": FoldSettings, "model": ModelSettings}
-        unknown = sorted(set(sections) - set(kinds))
-        if unknown:
-            raise ValueError(f"unknown settings sections: {', '.join(unknown)}")
-        return cls(**{name: kinds[name](**values) for name, values in sections.items()})
+        known = {f"{name}.{setting.name}" for name, kind in kinds.items() for setting in fields(kind)}
+        given = {f"{name}.{setting}" for name, values in sections.items() for setting in values}
+        if given - known:
+            raise ValueError(f"unknown settings: {', '.join(sorted(given - known))}")
+        return cls(**{name: kind(**sections.get(name, {})) for name, kind in kinds.items()})

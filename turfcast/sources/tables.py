@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from turfcast.sources.csv_files import read_csv
 from turfcast.sources.schemas import FLAG_COLUMNS, REQUIRED_COLUMNS, RUNNERS, TABLES, Layout, require_columns
 
+FILE_FORMATS = ("parquet", "csv")
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: a Parquet file or folder named after it."""
@@ -25,16 +27,25 @@ def load_results(spark: SparkSession, path: str, file_format: str = "parquet") -
     Raises ``ValueError`` if a column is missing, if a required value is null, or if a label is
     neither 0 nor 1. For files whose bad lines should be set aside instead, see ``result_files``.
     """
-    if file_format not in ("parquet", "csv"):
-        raise ValueError(f"file_format must be 'parquet' or 'csv', got {file_format!r}")
-    results = conform(read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path), RUNNERS)
-    faults = {f"{name} is null": F.col(name).isNull() for name in REQUIRED_COLUMNS}
-    faults |= {f"{name} is neither 0 nor 1": ~F.col(name).isin(0, 1) for name in FLAG_COLUMNS}
-    counts = results.agg(*map(F.count_if, faults.values())).first()
+    return _load_checked(spark, path, file_format, RUNNERS)
+
+
+def load_entries(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Race cards, which are results without their outcome, loaded and checked like :func:`load_results`."""
+    return _load_checked(spark, path, file_format, TABLES["race_entries"])
+
+
+def _load_checked(spark: SparkSession, path: str, file_format: str, layout: Layout) -> DataFrame:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format must be one of {FILE_FORMATS}, got {file_format!r}")
+    rows = conform(read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path), layout)
+    faults = {f"{name} is null": F.col(name).isNull() for name in REQUIRED_COLUMNS if name in layout}
+    faults |= {f"{name} is neither 0 nor 1": ~F.col(name).isin(0, 1) for name in FLAG_COLUMNS if name in layout}
+    counts = rows.agg(*map(F.count_if, faults.values())).first()
     found = [f"{fault} in {count} rows" for fault, count in zip(faults, counts) if count]
     if found:
-        raise ValueError(f"invalid results in {path}: {'; '.join(found)}")
-    return results
+        raise ValueError(f"invalid input in {path}: {'; '.join(found)}")
+    return rows
 
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
