@@ -45,15 +45,16 @@ def test_a_stopped_backtest_resumes_and_refits_only_what_changed(features, odd_d
     calendar = {row["fold"]: row for row in defined_result("fold_calendar", odd_dir).to_pylist()}
     count_splits = backtest.split_counts
 
-    def fail_in_last_fold(spark, path, inputs):
+    def fail_in_third_fold(spark, path, inputs):
         if "fold-3" in path:
             raise RuntimeError("stopped by the test")
         return count_splits(spark, path, inputs)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
-        patch.setattr(backtest, "split_counts", fail_in_last_fold)
+        patch.setattr(backtest, "split_counts", fail_in_third_fold)
         run_backtest(features, tmp_path, FEW_TREES)
-    assert sorted(fitted_sizes) == [calendar[1]["n_train"], calendar[3]["n_train"]]
+    assert calendar[2]["n_val"] == 0
+    assert sorted(fitted_sizes) == [calendar[fold]["n_train"] for fold in (1, 3, 4)]
 
     fitted_sizes.clear()
     finished = run_backtest(features, tmp_path, FEW_TREES)
@@ -63,9 +64,11 @@ def test_a_stopped_backtest_resumes_and_refits_only_what_changed(features, odd_d
     assert finished.last_model().rounds == finished.metrics().where("fold = 3").first().best_round
 
     fitted_sizes.clear()
-    later = F.col("race_date") >= calendar[1]["val_end"]
+    later = F.col("race_date") >= calendar[3]["val_end"]
     run_backtest(features.withColumn("age", F.when(later, 9).otherwise(F.col("age"))), tmp_path, FEW_TREES)
-    assert fitted_sizes == [calendar[3]["n_train"]]
+    assert fitted_sizes == [calendar[4]["n_train"]]
+
+    fitted_sizes.clear()
     run_backtest(features, tmp_path, Settings(model=replace(FEW_TREES.model, leaves=2)))
     assert len(fitted_sizes) == 3
 

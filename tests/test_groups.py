@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import PIECE, PIECE_ROWS_SETTING, Groups, max_of, min_of, row_count, sum_of
+from turfcast.operators.groups import PIECE, PIECE_ROWS_SETTING, Groups, earlier, overall, recent_mean, so_far
 
 SCHEMA = "key string, step int, context int, value int"
 
@@ -36,34 +36,39 @@ def test_every_calculation_matches_a_loop(spark, records, piece_rows):
     stored = spark.createDataFrame(records + [records[5]] * 200, SCHEMA).repartition(5)
     groups = Groups.measure(stored, ["key"], ["step"])
     assert groups.has_large == (piece_rows < 1000)
-    rows = groups.distinct(stored)
-    rows = groups.recent_means(rows, {"previous_3": ("value", 3), "previous_7": ("value", 7)})
-    rows = groups.recent_means(rows, {"latest_4": ("value", 4)}, inclusive=True)
-    rows = groups.totals(rows, total=sum_of("value"), lowest=min_of("value"))
-    rows = groups.before(rows, earlier=row_count(), best_before=max_of("value"))
-    rows = groups.before(rows, ["context"], in_context=sum_of("value"))
-    rows = groups.up_to(rows, so_far=sum_of("value"))
+    rows = groups.annotate(
+        groups.distinct(stored),
+        previous_3=recent_mean("value", 3),
+        previous_7=recent_mean("value", 7),
+        latest_4=recent_mean("value", 4, inclusive=True),
+        total=overall(F.sum, "value"),
+        lowest=overall(F.min, "value"),
+        n_before=earlier(F.sum, F.lit(1)),
+        best_before=earlier(F.max, "value"),
+        in_context=earlier(F.sum, "value", within="context"),
+        running=so_far(F.sum, "value"),
+    )
 
     found = sorted(rows.collect(), key=lambda row: row.step)
     assert len(found) == len(records)
     for row, (key, step, context, value) in zip(found, records):
         group = [record for record in records if record[0] == key]
-        earlier = [record for record in group if record[1] < step]
-        so_far = [record for record in group if record[1] <= step]
+        before = [record for record in group if record[1] < step]
+        up_to = [record for record in group if record[1] <= step]
         assert row.asDict() == {
             "key": key,
             "step": step,
             "context": context,
             "value": value,
-            "previous_3": summarise(fmean, earlier[-3:]),
-            "previous_7": summarise(fmean, earlier[-7:]),
-            "latest_4": summarise(fmean, so_far[-4:]),
+            "previous_3": summarise(fmean, before[-3:]),
+            "previous_7": summarise(fmean, before[-7:]),
+            "latest_4": summarise(fmean, up_to[-4:]),
             "total": summarise(sum, group),
             "lowest": summarise(min, group),
-            "earlier": len(earlier) or None,
-            "best_before": summarise(max, earlier),
-            "in_context": summarise(sum, [record for record in earlier if context and record[2] == context]),
-            "so_far": summarise(sum, so_far),
+            "n_before": len(before) or None,
+            "best_before": summarise(max, before),
+            "in_context": summarise(sum, [record for record in before if context and record[2] == context]),
+            "running": summarise(sum, up_to),
         }
 
 
@@ -88,4 +93,4 @@ def test_odd_doubles_in_the_order_keep_their_places(spark, tiny_pieces):
     rows = spark.createDataFrame(ordered, "key int, score double, place int").repartition(3)
     groups = Groups.measure(rows, ["key"], ["score", "place"])
     assert groups.has_large
-    assert all(row.rank == row.place + 1 for row in groups.up_to(rows, rank=row_count()).collect())
+    assert all(row.rank == row.place + 1 for row in groups.annotate(rows, rank=so_far(F.sum, F.lit(1))).collect())

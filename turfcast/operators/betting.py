@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turfcast.functions.odds import usable_odds
 from turfcast.operators.forecasts import FORECAST_KEY, settled, usable_forecasts
-from turfcast.operators.groups import Groups, max_of
+from turfcast.operators.groups import Groups, overall, so_far
 from turfcast.sources.schemas import RUNNER_KEY
 
 STAKE_CENTS = 100
@@ -60,7 +60,7 @@ def prices_at_issue(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
     runners = Groups.measure(quoted, RUNNER_KEY, ["moment", "is_forecast", "quote_id"])
     # Copies cannot change a maximum, so they are only worth removing if they may be what swells a group.
     timeline = issued.unionByName(quoted.distinct() if runners.has_large else quoted, allowMissingColumns=True)
-    timeline = runners.totals(runners.up_to(timeline, current=max_of("quote")), last=max_of("quote"))
+    timeline = runners.annotate(timeline, current=so_far(F.max, "quote"), last=overall(F.max, "quote"))
 
     at_issue, last = usable_odds("current.odds"), usable_odds("last.odds")
     return timeline.where(F.col("is_forecast") & F.col("last").isNotNull()).select(

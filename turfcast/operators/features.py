@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.operators.form import with_context_rates, with_form_from_history, with_recent_form
+from turfcast.operators.form import MODEL_CONTEXTS, with_form, with_form_from_history
 from turfcast.operators.groups import Groups, careers_of
 from turfcast.operators.markets import priced_runners
 from turfcast.operators.strike_rates import PEOPLE, distinct_runs, with_trailing_rates
@@ -30,7 +30,7 @@ FEATURES = (*HORSE_FEATURES, *PEOPLE_FEATURES, "market_implied_prob")
 
 def with_horse_features(starts: DataFrame, careers: Groups, settings: FeatureSettings) -> DataFrame:
     """Add ``HORSE_FEATURES`` to the distinct starts of whole careers."""
-    return with_context_rates(with_recent_form(starts, careers, settings.recent_starts), careers)
+    return with_form(starts, careers, settings.recent_starts, MODEL_CONTEXTS)
 
 
 def with_people_features(rows: DataFrame, runs: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -99,8 +99,8 @@ def with_history_features(entries: DataFrame, results: DataFrame, settings: Feat
     first_day = entries.agg(F.min("race_date")).first()[0]
     in_reach = F.col("race_date") >= F.date_sub(F.lit(first_day), settings.strike_rate_days)
     runs = distinct_runs(results.where(in_reach)).unionByName(race_days, allowMissingColumns=True)
-    with_form = with_form_from_history(entries, results, settings.recent_starts)
-    return fill_cold_start(with_people_features(with_form, runs, settings), cold_start_defaults(results, settings))
+    entries = with_form_from_history(entries, results, settings.recent_starts, MODEL_CONTEXTS)
+    return fill_cold_start(with_people_features(entries, runs, settings), cold_start_defaults(results, settings))
 
 
 def build_entry_features(

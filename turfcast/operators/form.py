@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import or_zero
-from turfcast.operators.groups import Groups, careers_of, max_of, row_count, sum_of
+from turfcast.operators.groups import Calculation, Groups, careers_of, earlier, recent_mean, so_far
 from turfcast.settings import FeatureSettings
 from turfcast.sources.schemas import OUTCOME_COLUMNS, RUNNER_KEY
 
@@ -18,56 +18,51 @@ RECENT_MEANS = {
 }
 FORM_COLUMNS = (*RECENT_MEANS, "horse_starts_count", "days_since_last_run")
 
-# Each career win rate that the model uses and the column that earlier starts must share.
-CONTEXT_RATES = {"horse_distance_win_rate": "distance_f", "horse_track_win_rate": "track"}
+# A context is a column whose value earlier starts must share. Under its name it gives the two
+# columns `<name>_starts` and `<name>_win_rate`.
+Contexts = dict[str, str]
+MODEL_CONTEXTS: Contexts = {"horse_distance": "distance_f", "horse_track": "track"}
 
 
-def with_recent_form(starts: DataFrame, careers: Groups, n_starts: int) -> DataFrame:
-    """Add ``FORM_COLUMNS`` to distinct starts. An earlier race on the same day is history."""
-    recent = careers.recent_means(starts, {name: (outcome, n_starts) for name, outcome in RECENT_MEANS.items()})
-    return (
-        careers.before(recent, horse_starts_count=row_count(), _last_run=max_of("race_date"))
-        .withColumns(
-            {
-                "horse_starts_count": or_zero("horse_starts_count"),
-                "days_since_last_run": F.datediff("race_date", "_last_run"),
-            }
-        )
-        .drop("_last_run")
-    )
+def _recent_means(n_starts: int, inclusive: bool = False) -> dict[str, Calculation]:
+    return {name: recent_mean(outcome, n_starts, inclusive) for name, outcome in RECENT_MEANS.items()}
 
 
-def with_context_record(rows: DataFrame, careers: Groups, context: str, starts: str, win_rate: str) -> DataFrame:
-    """Add the number and the win rate of the horse's earlier starts with the same value of ``context``.
+def _with_record(rows: DataFrame, careers: Groups, contexts: Contexts, **also: Calculation) -> DataFrame:
+    """Add career starts, days of rest and each context's record. A row without an outcome adds to none of them."""
+    ran = F.col("win").isNotNull()
+    calculations = {
+        "horse_starts_count": earlier(F.sum, ran.cast("int")),
+        "_last_run": earlier(F.max, F.when(ran, F.col("race_date"))),
+    }
+    finished = {
+        "horse_starts_count": or_zero("horse_starts_count"),
+        "days_since_last_run": F.datediff("race_date", "_last_run"),
+    }
+    for name, column in contexts.items():
+        starts, wins = f"{name}_starts", f"_{name}_wins"
+        calculations |= {starts: earlier(F.sum, ran.cast("int"), column), wins: earlier(F.sum, "win", column)}
+        finished |= {starts: or_zero(starts), f"{name}_win_rate": F.try_divide(wins, starts)}
+    return careers.annotate(rows, **calculations, **also).withColumns(finished).drop(*calculations.keys() - finished)
 
-    Rows without an outcome, such as entries for coming races, are given a record but add to none.
-    """
-    has_outcome = F.col("win").isNotNull().cast("int")
-    return careers.before(rows, [context], **{starts: sum_of(has_outcome), win_rate: sum_of("win")}).withColumns(
-        {starts: or_zero(starts), win_rate: F.try_divide(win_rate, starts)}
-    )
 
-
-def with_context_rates(rows: DataFrame, careers: Groups) -> DataFrame:
-    """Add ``CONTEXT_RATES``."""
-    for name, context in CONTEXT_RATES.items():
-        rows = with_context_record(rows, careers, context, "_starts", name).drop("_starts")
-    return rows
+def with_form(starts: DataFrame, careers: Groups, n_starts: int, contexts: Contexts) -> DataFrame:
+    """Add ``FORM_COLUMNS`` and the contexts' records to distinct starts. An earlier race of the day is history."""
+    return _with_record(starts, careers, contexts, **_recent_means(n_starts))
 
 
 def recent_form(results: DataFrame, n_starts: int = FeatureSettings.recent_starts) -> DataFrame:
     """Each runner's recent win rate, place rate and mean finish, its career starts and its days of rest."""
     careers = careers_of(results)
-    starts = careers.distinct(results)
-    return with_recent_form(starts, careers, n_starts).select(*RUNNER_KEY, *FORM_COLUMNS)
+    return with_form(careers.distinct(results), careers, n_starts, {}).select(*RUNNER_KEY, *FORM_COLUMNS)
 
 
 def morning_form(results: DataFrame, n_starts: int = FeatureSettings.recent_starts) -> DataFrame:
     """Recent form as known on the morning of the race, and how many same-day starts that leaves out."""
     careers = careers_of(results)
-    form = with_recent_form(careers.distinct(results), careers, n_starts)
-    first_of_day = ~F.col("days_since_last_run").eqNullSafe(0)
-    return careers.up_to(form, morning=max_of(F.when(first_of_day, F.struct("race_date", *FORM_COLUMNS)))).select(
+    form = with_form(careers.distinct(results), careers, n_starts, {})
+    first_of_day = F.when(~F.col("days_since_last_run").eqNullSafe(0), F.struct("race_date", *FORM_COLUMNS))
+    return careers.annotate(form, morning=so_far(F.max, first_of_day)).select(
         *RUNNER_KEY,
         *(f"morning.{name}" for name in FORM_COLUMNS),
         (F.col("horse_starts_count") - F.col("morning.horse_starts_count")).alias("same_day_starts"),
@@ -81,45 +76,32 @@ def ground_of(going: str) -> Column:
 
 def context_records(results: DataFrame) -> DataFrame:
     """Each runner's earlier starts and win rate at today's distance, track and ground."""
+    contexts = {"distance": "distance_f", "track": "track", "ground": "ground"}
     careers = careers_of(results)
     starts = careers.distinct(results.withColumn("ground", ground_of("going")))
-    added = []
-    for prefix, context in {"distance": "distance_f", "track": "track", "ground": "ground"}.items():
-        names = (f"{prefix}_starts", f"{prefix}_win_rate")
-        starts = with_context_record(starts, careers, context, *names)
-        added.extend(names)
-    return starts.select(*RUNNER_KEY, *added)
+    return _with_record(starts, careers, contexts).select(
+        *RUNNER_KEY, *(f"{name}_{figure}" for name in contexts for figure in ("starts", "win_rate"))
+    )
 
 
-def with_form_from_history(entries: DataFrame, results: DataFrame, n_starts: int) -> DataFrame:
-    """Add ``FORM_COLUMNS`` and ``CONTEXT_RATES`` to entries, from the results of strictly earlier dates.
+def with_form_from_history(entries: DataFrame, results: DataFrame, n_starts: int, contexts: Contexts) -> DataFrame:
+    """Add what :func:`with_form` adds to entries, from the results of strictly earlier dates.
 
     This is an as-of join. Entries are slotted into their horse's career ahead of the day's results,
     and each picks up the form that the latest start before it left behind.
     """
     slots = ["horse_id", "race_date", "_is_result", "race_id"]
     entries = entries.drop(*OUTCOME_COLUMNS).withColumn("_is_result", F.lit(False))
-    results = results.withColumn("_is_result", F.lit(True)).select(*slots, *CONTEXT_RATES.values(), *OUTCOME_COLUMNS)
+    results = results.withColumn("_is_result", F.lit(True)).select(*slots, *contexts.values(), *OUTCOME_COLUMNS)
     careers = Groups.measure(results.select(slots).union(entries.select(slots)), slots[:1], slots[1:])
 
     starts = careers.distinct(results.join(entries, "horse_id", "left_semi"))
-    means = {name: (outcome, n_starts) for name, outcome in RECENT_MEANS.items()}
-    timeline = entries.unionByName(careers.recent_means(starts, means, inclusive=True), allowMissingColumns=True)
-    is_result = F.col("_is_result")
-    timeline = careers.before(
-        timeline,
-        horse_starts_count=sum_of(is_result.cast("int")),
-        _latest=max_of(F.when(is_result, F.struct("race_date", "race_id", *RECENT_MEANS))),
-    )
+    left_behind = careers.annotate(starts, **_recent_means(n_starts, inclusive=True))
+    timeline = entries.unionByName(left_behind, allowMissingColumns=True)
+    latest = earlier(F.max, F.when(F.col("_is_result"), F.struct("race_date", "race_id", *RECENT_MEANS)))
     return (
-        with_context_rates(timeline, careers)
-        .where(~is_result)
-        .withColumns(
-            {
-                **{name: F.col("_latest")[name] for name in RECENT_MEANS},
-                "horse_starts_count": or_zero("horse_starts_count"),
-                "days_since_last_run": F.datediff("race_date", "_latest.race_date"),
-            }
-        )
+        _with_record(timeline, careers, contexts, _latest=latest)
+        .where(~F.col("_is_result"))
+        .withColumns({name: F.col("_latest")[name] for name in RECENT_MEANS})
         .drop("_is_result", "_latest", *OUTCOME_COLUMNS)
     )

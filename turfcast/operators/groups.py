@@ -3,8 +3,8 @@
 Spark gives each window partition to one task, and adaptive execution cannot split it. A
 placeholder horse id, or a key with few values such as a model name, would stall a job.
 
-:meth:`Groups.measure` samples the keys first. If every group is small, each calculation is one
-plain window. Otherwise the large groups are cut into consecutive pieces at sampled points of their
+:meth:`Groups.measure` samples the keys first. If every group is small, calculations are plain
+windows. Otherwise the large groups are cut into consecutive pieces at sampled points of their
 order. Windows then run per piece, and a summary of the other pieces is carried in. The sample only
 decides where the work runs: results are exact wherever the cuts fall.
 """
@@ -12,9 +12,10 @@ decides where the work runs: results are exact wherever the cuts fall.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,53 +24,78 @@ from pyspark.sql.types import StructType
 
 from turfcast.functions.arrays import constant_rows, count_leading
 from turfcast.functions.numeric import as_column
-from turfcast.session import spread
+from turfcast.session import broadcast_if_small, checkpointed, spread
 
 PIECE_ROWS_SETTING = "spark.turfcast.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
 
-# These two bound what is collected (their product) and what is broadcast (two rows per cut).
-MAX_CUTS = 20_000
+# These two bound what is collected (twice their product) and what is broadcast (a few rows per piece).
+MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 10
 
 PIECE = "_piece"
-WHOLE = -1
+UNCUT = -1
 
+Aggregate = Callable[[Column], Column]
 
-class Summary(NamedTuple):
-    """An aggregate of ``value`` that can be taken piece by piece and then merged."""
+# The aggregates that can be taken piece by piece, and how two of their results combine.
+MERGES: dict[Aggregate, Callable[[Column, Column], Column]] = {
+    F.sum: lambda a, b: F.coalesce(a + b, a, b),
+    F.max: F.greatest,
+    F.min: F.least,
+}
 
+
+class Calculation(NamedTuple):
+    """An aggregate of ``value`` over the rows ``first`` to ``last`` of a group, counted from the current row."""
+
+    aggregate: Aggregate
     value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    first: int
+    last: int
+    within: tuple[str, ...] = ()
 
+    @property
+    def slides(self) -> bool:
+        """Whether old rows drop out of the frame."""
+        return self.first != Window.unboundedPreceding
 
-def sum_of(value: Column | str) -> Summary:
-    """The sum of the non-null values; null if there are none."""
-    return Summary(as_column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    @property
+    def spans_group(self) -> bool:
+        """Whether later rows are in the frame too."""
+        return self.last == Window.unboundedFollowing
 
 
-def max_of(value: Column | str) -> Summary:
-    """The largest non-null value. Of a struct that starts with a time, this is the latest one."""
-    return Summary(as_column(value), F.max, F.greatest)
+def overall(aggregate: Aggregate, value: Column | str) -> Calculation:
+    """The sum, maximum or minimum over the whole group."""
+    return Calculation(aggregate, as_column(value), Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def min_of(value: Column | str) -> Summary:
-    """The smallest non-null value."""
-    return Summary(as_column(value), F.min, F.least)
+def so_far(aggregate: Aggregate, value: Column | str) -> Calculation:
+    """The same up to and including the row. The maximum of a struct that starts with a time is the latest one."""
+    return Calculation(aggregate, as_column(value), Window.unboundedPreceding, Window.currentRow)
 
 
-def row_count() -> Summary:
-    """The number of rows; null if there are none."""
-    return sum_of(F.lit(1))
+def earlier(aggregate: Aggregate, value: Column | str, within: str | None = None) -> Calculation:
+    """The same over the rows before this one, or over those that share its non-null value of ``within``."""
+    if within is None:
+        return Calculation(aggregate, as_column(value), Window.unboundedPreceding, -1)
+    return earlier(aggregate, F.when(F.col(within).isNotNull(), as_column(value)))._replace(within=(within,))
+
+
+def recent_mean(value: Column | str, n: int, inclusive: bool = False) -> Calculation:
+    """The mean over the ``n`` rows before this one, or with ``inclusive`` over the ``n`` that end with it."""
+    last = Window.currentRow if inclusive else -1
+    return Calculation(F.avg, as_column(value), last - n + 1, last)
 
 
 class _Cuts(NamedTuple):
-    """Constant, sorted arrays of the points at which groups are cut and of those points' keys."""
+    """Constant, sorted arrays of the points at which groups are cut and of their keys, and a test for those keys."""
 
     points: Column
     keys: Column
     size: int
+    has_key: Column
 
 
 @dataclass(frozen=True)
@@ -87,28 +113,7 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Groups:
         """Find the groups that are too large for one task. Counts ``rows`` and then samples them."""
-        keys, order = tuple(keys), tuple(order)
-        n_rows = rows.count()
-        piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        n_pieces = min(n_rows // piece_rows, MAX_CUTS)
-        if n_pieces < 2:
-            return cls(keys, order)
-
-        points = rows.select(*keys, *order)
-        sample = (
-            points.sample(min(1.0, n_pieces * SAMPLES_PER_PIECE / n_rows), seed=0)
-            .orderBy(*keys, *order)
-            .select(F.to_json(F.struct(*keys)).alias("key"), F.to_json(F.struct(*keys, *order)).alias("point"))
-            .take(2 * n_pieces * SAMPLES_PER_PIECE)
-        )
-        # Marks lie about one piece apart, so two in a row with the same key show a large group.
-        marks = sample[:: min(SAMPLES_PER_PIECE, piece_rows)]
-        cuts = [mark for previous, mark in pairwise(marks) if mark.key == previous.key]
-        if not cuts:
-            return cls(keys, order)
-        cut_points = _sorted_constant([cut.point for cut in cuts], points.schema)
-        cut_keys = _sorted_constant([cut.key for cut in cuts], points.schema[: len(keys)])
-        return cls(keys, order, _Cuts(cut_points, cut_keys, len(cuts)))
+        return cls(tuple(keys), tuple(order), _find_cuts(rows.select(*keys, *order), len(keys)))
 
     @property
     def has_large(self) -> bool:
@@ -117,63 +122,26 @@ class Groups:
 
     def is_large(self) -> Column:
         """Whether a row's group is one of those that had to be cut."""
-        return self._pieces_of_key()[0] != WHOLE if self.has_large else F.lit(False)
+        return self.cuts.has_key if self.has_large else F.lit(False)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that agree on the keys and the order, which are taken to be copies.
 
-        When all groups are small, copies are neighbours in the sort that the next window needs
-        anyway. Otherwise they are merged before the shuffle, since they may be what swells a group.
+        In a small group, copies are neighbours in the sort that the next window needs anyway. In a
+        large one they are merged before the shuffle, since they may be what makes it large.
         """
         if self.has_large:
-            return rows.dropDuplicates([*self.keys, *self.order])
+            small = replace(self, cuts=None).distinct(rows.where(~self.is_large()))
+            return small.union(rows.where(self.is_large()).dropDuplicates([*self.keys, *self.order]))
         place = F.struct(*self.order)
         marked = rows.withColumn("_is_copy", F.lag(place).over(self._window()).eqNullSafe(place))
         return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
-    def totals(self, rows: DataFrame, **summaries: Summary) -> DataFrame:
-        """Add summaries of each row's whole group."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        in_piece = _over(self._window().rowsBetween(*everything), summaries)
-        if not self.has_large:
-            return rows.withColumns(in_piece)
-        return (
-            self._with_carry(self._with_piece(rows), (), everything, summaries)
-            .withColumns({name: F.coalesce(_carried(name), own) for name, own in in_piece.items()})
-            .drop(PIECE, *map(_carried, summaries))
-        )
-
-    def before(self, rows: DataFrame, within: Sequence[str] = (), **summaries: Summary) -> DataFrame:
-        """Add summaries of the earlier rows of each row's group.
-
-        With ``within``, only earlier rows that agree on those columns count; null agrees with nothing.
-        """
-        return self._running(rows, tuple(within), -1, summaries)
-
-    def up_to(self, rows: DataFrame, **summaries: Summary) -> DataFrame:
-        """Add summaries of each row's group up to and including the row."""
-        return self._running(rows, (), Window.currentRow, summaries)
-
-    def recent_means(self, rows: DataFrame, means: dict[str, tuple[str, int]], inclusive: bool = False) -> DataFrame:
-        """Add, for each ``name: (column, n)``, the mean of the column over the group's previous ``n`` rows.
-
-        With ``inclusive``, the ``n`` rows end with the row itself.
-        """
-        last = 0 if inclusive else -1
-        columns = {
-            name: F.avg(column).over(self._window().rowsBetween(last - n + 1, last))
-            for name, (column, n) in means.items()
-        }
-        if not self.has_large:
-            return rows.withColumns(columns)
-        rows = self._with_piece(rows)
-        lead_in = self._lead_in(rows, {column for column, _ in means.values()}, max(n for _, n in means.values()))
-        return (
-            rows.unionByName(lead_in.withColumn("_lead_in", F.lit(True)), allowMissingColumns=True)
-            .withColumns(columns)
-            .where(F.col("_lead_in").isNull())
-            .drop(PIECE, "_lead_in")
-        )
+    def annotate(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
+        """Add a column for each calculation. One call shuffles the rows at most once."""
+        if self.has_large:
+            return self._annotate_in_pieces(rows, calculations)
+        return rows.withColumns({name: self._in_piece(each) for name, each in calculations.items()})
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """Lay ``rows`` out for repeated calls of :meth:`join`, large groups spread over several tasks."""
@@ -182,7 +150,11 @@ class Groups:
     def join(self, partitioned: DataFrame, per_group: DataFrame) -> DataFrame:
         """Inner-join rows from :meth:`partitioned`, which neither move nor get sorted, with one row per group."""
         if self.has_large:
-            per_group = per_group.withColumn(PIECE, F.explode(self._pieces_of_key()))
+            key = F.struct(*self.keys)
+            first = count_leading(self.cuts.keys, lambda cut: cut < key, self.cuts.size)
+            last = count_leading(self.cuts.keys, lambda cut: cut <= key, self.cuts.size)
+            pieces = F.when(self.is_large(), F.sequence(first, last)).otherwise(F.array(F.lit(UNCUT)))
+            per_group = per_group.withColumn(PIECE, F.explode(pieces))
         return partitioned.join(per_group.hint("shuffle_hash"), list(self._partition)).drop(PIECE)
 
     @property
@@ -193,65 +165,69 @@ class Groups:
         return Window.partitionBy(*self._partition, *within).orderBy(*self.order)
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Number each row's piece in ascending order, or mark its group as left whole."""
+        """Number each row's piece in ascending order, or mark its group as uncut."""
         if not self.has_large:
             return rows
-        key, point, piece = F.struct(*self.keys), F.struct(*self.keys, *self.order), F.col(PIECE)
-        borders_on_cut = (F.get(self.cuts.keys, piece - 1) == key) | (F.get(self.cuts.keys, piece) == key)
-        numbered = rows.withColumn(PIECE, count_leading(self.cuts.points, lambda cut: cut <= point, self.cuts.size))
-        return numbered.withColumn(PIECE, F.when(borders_on_cut, piece).otherwise(WHOLE))
-
-    def _pieces_of_key(self) -> Column:
-        key = F.struct(*self.keys)
-        first = count_leading(self.cuts.keys, lambda cut: cut < key, self.cuts.size)
-        last = count_leading(self.cuts.keys, lambda cut: cut <= key, self.cuts.size)
-        return F.when(last > first, F.sequence(first, last)).otherwise(F.array(F.lit(WHOLE)))
-
-    def _running(self, rows: DataFrame, within: tuple[str, ...], last: int, summaries: dict[str, Summary]) -> DataFrame:
-        for column in within:
-            known = F.col(column).isNotNull()
-            summaries = {name: each._replace(value=F.when(known, each.value)) for name, each in summaries.items()}
-        in_piece = _over(self._window(within).rowsBetween(Window.unboundedPreceding, last), summaries)
-        if not self.has_large:
-            return rows.withColumns(in_piece)
-        return (
-            self._with_carry(self._with_piece(rows), within, (Window.unboundedPreceding, -1), summaries)
-            .withColumns(in_piece)
-            .withColumns({name: each.merge(F.col(name), F.col(_carried(name))) for name, each in summaries.items()})
-            .drop(PIECE, *map(_carried, summaries))
-        )
-
-    def _with_carry(
-        self, rows: DataFrame, within: tuple[str, ...], frame: tuple[int, int], summaries: dict[str, Summary]
-    ) -> DataFrame:
-        """Give the rows of each piece the summaries of a frame of their group's pieces."""
-        per_piece = (
-            rows.where(F.col(PIECE) != WHOLE)
-            .groupBy(*self._partition, *within)
-            .agg(*(each.aggregate(each.value).alias(_carried(name)) for name, each in summaries.items()))
-        )
-        pieces = Window.partitionBy(*self.keys, *within).orderBy(PIECE).rowsBetween(*frame)
-        carry = per_piece.withColumns(
-            {_carried(name): each.aggregate(F.col(_carried(name))).over(pieces) for name, each in summaries.items()}
+        point = F.struct(*self.keys, *self.order)
+        number = count_leading(self.cuts.points, lambda cut: cut <= point, self.cuts.size)
+        return rows.withColumn(PIECE, F.coalesce(F.when(self.is_large(), number), F.lit(UNCUT)))
+
+    def _in_piece(self, each: Calculation) -> Column:
+        return each.aggregate(each.value).over(self._window(each.within).rowsBetween(each.first, each.last))
+
+    def _annotate_in_pieces(self, rows: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
+        """Cumulative frames merge with a carry from other pieces; sliding frames start on a lead-in of copied rows."""
+        output = list(dict.fromkeys([*rows.columns, *calculations]))
+        rows = self._with_piece(rows).withColumns({f"_value_{name}": each.value for name, each in calculations.items()})
+        calculations = {name: each._replace(value=F.col(f"_value_{name}")) for name, each in calculations.items()}
+        results = {name: self._in_piece(each) for name, each in calculations.items()}
+        sliding = [each for each in calculations.values() if each.slides]
+        cumulative: dict[tuple[str, ...], dict[str, Calculation]] = defaultdict(dict)
+        for name, each in calculations.items():
+            if not each.slides:
+                cumulative[each.within][name] = each
+                merge = F.coalesce if each.spans_group else MERGES[each.aggregate]
+                results[name] = merge(F.col(f"_carry_{name}"), results[name])
+
+        places = dict.fromkeys([*self._partition, *self.order, *chain.from_iterable(cumulative)])
+        large = rows.where(self.is_large()).select(*places, *(each.value for each in calculations.values()))
+        if len(cumulative) + bool(sliding) > 1:
+            large = checkpointed(large)
+        for within, carried in cumulative.items():
+            rows = rows.join(self._carry(large, within, carried), [*self._partition, *within], "left")
+        rows = rows.withColumn("_is_own", F.lit(True))
+        if sliding:
+            rows = rows.unionByName(self._lead_in(large, sliding), allowMissingColumns=True)
+        return rows.withColumns(results).where("_is_own").select(output)
+
+    def _carry(self, large: DataFrame, within: tuple[str, ...], calculations: dict[str, Calculation]) -> DataFrame:
+        """Per piece, each aggregate over the pieces before it, or over all pieces if it spans the group."""
+        pieces = Window.partitionBy(*self.keys, *within).orderBy(PIECE)
+
+        def over_pieces(each: Calculation) -> Column:
+            last = each.last if each.spans_group else -1
+            return each.aggregate(each.aggregate(each.value)).over(pieces.rowsBetween(each.first, last))
+
+        carry = large.groupBy(*self._partition, *within).agg(
+            *(over_pieces(each).alias(f"_carry_{name}") for name, each in calculations.items())
         )
-        # Without `within` there is one row per piece, which the number of cuts bounds.
-        return rows.join(carry if within else F.broadcast(carry), [*self._partition, *within], "left")
+        return broadcast_if_small(carry) if within else F.broadcast(carry)
 
-    def _lead_in(self, rows: DataFrame, columns: set[str], n: int) -> DataFrame:
-        """Copies of at least the ``n`` rows that precede each piece, numbered as part of that piece."""
+    def _lead_in(self, large: DataFrame, sliding: list[Calculation]) -> DataFrame:
+        """Copies of enough of the rows that precede each piece, numbered as part of that piece."""
+        n = max(1, *(-each.first for each in sliding))
         newest_first = Window.partitionBy(*self._partition).orderBy(*(F.desc(column) for column in self.order))
+        row = F.struct(*self.order, *(each.value for each in sliding))
         tails = (
-            rows.where(F.col(PIECE) != WHOLE)
-            .withColumn("_age", F.row_number().over(newest_first))
+            large.withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") <= n)
             .groupBy(*self._partition)
-            .agg(F.collect_list(F.struct(*self.order, *sorted(columns - set(self.order)))).alias("_tail"))
+            .agg(F.collect_list(row).alias("_tail"))
         )
         # A piece may hold a single row, so the rows needed can lie up to `n` pieces back.
         earlier_pieces = Window.partitionBy(*self.keys).orderBy(PIECE).rowsBetween(-n, -1)
-        return tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier_pieces))).select(
-            *self._partition, F.inline("_tail")
-        )
+        preceding = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier_pieces)))
+        return preceding.select(*self._partition, F.inline("_tail"))
 
 
 def races_of(rows: DataFrame) -> Groups:
@@ -264,13 +240,30 @@ def careers_of(rows: DataFrame) -> Groups:
     return Groups.measure(rows, ["horse_id"], ["race_date", "race_id"])
 
 
-def _over(window: WindowSpec, summaries: dict[str, Summary]) -> dict[str, Column]:
-    return {name: each.aggregate(each.value).over(window) for name, each in summaries.items()}
-
-
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
-
-
-def _sorted_constant(json_rows: list[str], row_type: StructType) -> Column:
-    return F.sort_array(constant_rows(map(json.loads, json_rows), row_type.toNullable().toDDL()))
+def _find_cuts(points: DataFrame, n_keys: int) -> _Cuts | None:
+    """Where to cut rows whose first ``n_keys`` columns are the keys and whose other columns are the order."""
+    n_rows = points.count()
+    piece_rows = int(points.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    n_pieces = min(n_rows // piece_rows, MAX_PIECES)
+    if n_pieces < 2:
+        return None
+
+    keys = points.columns[:n_keys]
+    key_hash = F.xxhash64(*keys)
+    sample = (
+        points.sample(min(1.0, n_pieces * SAMPLES_PER_PIECE / n_rows), seed=0)
+        .orderBy(points.columns)
+        .select(key_hash.alias("key_hash"), F.to_json(F.struct(points.columns)).alias("point"))
+        .take(2 * n_pieces * SAMPLES_PER_PIECE)
+    )
+    # Marks lie about one piece apart, so two in a row with the same key show a large group.
+    marks = sample[:: min(SAMPLES_PER_PIECE, piece_rows)]
+    cuts = [mark for previous, mark in pairwise(marks) if mark.key_hash == previous.key_hash]
+    if not cuts:
+        return None
+
+    def constant(fields: StructType) -> Column:
+        return F.sort_array(constant_rows((json.loads(cut.point) for cut in cuts), fields.toNullable().toDDL()))
+
+    has_key = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
+    return _Cuts(constant(points.schema), constant(points.schema[:n_keys]), len(cuts), has_key)

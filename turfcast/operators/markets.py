@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import finite, or_zero
 from turfcast.functions.odds import clip_market, inverse_odds, usable_odds
-from turfcast.operators.groups import Groups, max_of, races_of, sum_of
+from turfcast.operators.groups import Groups, overall, races_of, so_far
 from turfcast.sources.schemas import RUNNER_KEY
 
 PLACES = 3
@@ -20,7 +20,7 @@ def with_market_probability(runners: DataFrame, races: Groups, odds: str = "sp_o
 
     Odds that are not finite and positive become null and take no share of the race.
     """
-    return races.totals(runners, overround=sum_of(inverse_odds(odds))).withColumns(
+    return races.annotate(runners, overround=overall(F.sum, inverse_odds(odds))).withColumns(
         {odds: usable_odds(odds), "market_implied_prob": inverse_odds(odds) / F.col("overround")}
     )
 
@@ -52,7 +52,7 @@ def with_rank(rows: DataFrame, score: str, name: str, keys: Sequence[str] = ("ra
     fields = Groups.measure(rows, keys, ["_behind", "horse_id"])
     scored = F.col("_behind").isNotNull()
     return (
-        fields.up_to(fields.distinct(rows), _rank=sum_of(scored.cast("int")))
+        fields.annotate(fields.distinct(rows), _rank=so_far(F.sum, scored.cast("int")))
         .withColumn(name, F.when(scored, F.col("_rank").cast("int")))
         .drop("_behind", "_rank")
     )
@@ -76,9 +76,10 @@ def with_softmax(runners: DataFrame, races: Groups, score: str) -> DataFrame:
     """
     usable = finite(score)
     weight = F.exp(usable - F.col("_best"))
-    shifted = races.totals(runners, _best=max_of(usable), n_scored=sum_of(usable.isNotNull().cast("int")))
+    counted = usable.isNotNull().cast("int")
+    shifted = races.annotate(runners, _best=overall(F.max, usable), n_scored=overall(F.sum, counted))
     return (
-        races.totals(shifted, _weights=sum_of(weight))
+        races.annotate(shifted, _weights=overall(F.sum, weight))
         .withColumn("win_prob", weight / F.col("_weights"))
         .drop("_best", "_weights")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turfcast.operators.folds import folds_of, in_training, validated, with_every_fold
 from turfcast.operators.forecasts import FORECAST_KEY, settled
-from turfcast.operators.groups import PIECE, Groups, max_of
+from turfcast.operators.groups import PIECE, Groups, so_far
 from turfcast.session import checkpointed
 from turfcast.settings import FoldSettings
 
@@ -65,7 +65,7 @@ def recalibrate(forecasts: DataFrame, results: DataFrame, settings: FoldSettings
     curves = Groups.measure(probes, CURVE, ["prob", "race_id", "horse_id"])
     timeline = probes.unionByName(steps.unionByName(floors), allowMissingColumns=True)
     return (
-        curves.up_to(timeline, calibrated_prob=max_of("fitted"))
+        curves.annotate(timeline, calibrated_prob=so_far(F.max, "fitted"))
         .dropna(subset=["race_id", "calibrated_prob"])
         .select(*FORECAST_KEY, "fold", "prob", "calibrated_prob")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import or_zero
-from turfcast.operators.groups import careers_of, min_of, races_of, row_count
+from turfcast.operators.groups import careers_of, overall, races_of, recent_mean
 from turfcast.session import checkpointed
 from turfcast.settings import FeatureSettings
 from turfcast.sources.schemas import RUNNER_KEY
@@ -22,7 +22,7 @@ def form_against_field(results: DataFrame, n_starts: int = FeatureSettings.recen
     A rate over a few starts takes only a few values, so a race of any size reduces to a few levels.
     """
     careers = careers_of(results)
-    rated = careers.recent_means(careers.distinct(results), {"form": ("place", n_starts)})
+    rated = careers.annotate(careers.distinct(results), form=recent_mean("place", n_starts))
     runners = rated.select(*RUNNER_KEY, F.col("form").isNull().cast("int").alias("debut"), or_zero("form").alias("form"))
 
     form, n = F.col("form"), F.col("n")
@@ -55,11 +55,9 @@ def form_against_field(results: DataFrame, n_starts: int = FeatureSettings.recen
 def record_against_rivals(results: DataFrame, ordinary_field: int = ORDINARY_FIELD) -> DataFrame:
     """Each runner's meetings with today's rivals on earlier dates, and how often it finished ahead or behind."""
     races = races_of(results)
-    runners = checkpointed(
-        races.totals(races.distinct(results), day=min_of(F.unix_date("race_date")), size=row_count()).select(
-            *RUNNER_KEY, "day", "size", "finish_position"
-        )
-    )
+    day, size = overall(F.min, F.unix_date("race_date")), overall(F.sum, F.lit(1))
+    starts = races.distinct(results)
+    runners = checkpointed(races.annotate(starts, day=day, size=size).select(*RUNNER_KEY, "day", "size", "finish_position"))
     encounters = _encounters(runners, ordinary_field)
 
     pair, lead = ["first", "second"], F.col("lead")

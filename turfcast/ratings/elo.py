@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import or_zero
 from turfcast.operators.distributions import ranked_values
-from turfcast.operators.groups import min_of, races_of, row_count
+from turfcast.operators.groups import overall, races_of
 from turfcast.operators.reshape import small_table, stacked
 from turfcast.session import checkpointed, staged
 from turfcast.sources.schemas import RUNNER_KEY
@@ -64,7 +64,7 @@ def _finishers(results: DataFrame) -> DataFrame:
     races = races_of(results)
     finishers = races.distinct(results.dropna(subset=["finish_position"]))
     return (
-        races.totals(finishers, first_date=min_of("race_date"), size=row_count())
+        races.annotate(finishers, first_date=overall(F.min, "race_date"), size=overall(F.sum, F.lit(1)))
         .where(F.col("size") >= 2)
         .select(*RUNNER_KEY, "size", "finish_position", F.trunc("first_date", "month").alias("month_start"))
         .hint("rebalance", "month_start")

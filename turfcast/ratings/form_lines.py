@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import Groups, min_of, races_of, row_count, sum_of
+from turfcast.operators.groups import Groups, overall, races_of
 from turfcast.operators.reshape import stacked
 from turfcast.session import checkpointed, staged
 from turfcast.sources.schemas import RUNNER_KEY
@@ -18,7 +18,7 @@ def linked_groups(results: DataFrame) -> DataFrame:
     all of them with each other, with one link per row.
     """
     races = races_of(results)
-    linked = races.totals(races.distinct(results), anchor=min_of("horse_id"))
+    linked = races.annotate(races.distinct(results), anchor=overall(F.min, "horse_id"))
     links = checkpointed(linked.select(F.col("horse_id").alias("node"), F.col("anchor").alias("neighbour")))
     horses = checkpointed(
         links.groupBy("node")
@@ -26,11 +26,13 @@ def linked_groups(results: DataFrame) -> DataFrame:
         .join(connected_components(links), "node", "left")
         .select(F.col("node").alias("horse_id"), F.coalesce("label", "node").alias("label"), "races_anchored")
     )
-    return (
-        Groups.measure(horses, ["label"], ["horse_id"])
-        .totals(horses, group_id=min_of("horse_id"), group_horses=row_count(), group_races=sum_of("races_anchored"))
-        .drop("label", "races_anchored")
+    described = Groups.measure(horses, ["label"], ["horse_id"]).annotate(
+        horses,
+        group_id=overall(F.min, "horse_id"),
+        group_horses=overall(F.sum, F.lit(1)),
+        group_races=overall(F.sum, "races_anchored"),
     )
+    return described.drop("label", "races_anchored")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

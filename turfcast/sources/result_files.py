@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import finite
-from turfcast.operators.groups import Groups, min_of, row_count
+from turfcast.operators.groups import Groups, overall, so_far
 from turfcast.session import staged
 from turfcast.sources.schemas import FLAG_COLUMNS, REQUIRED_COLUMNS, RUNNER_KEY, RUNNERS, TABLES, require_columns
 from turfcast.sources.stored_table import StoredTable
@@ -38,9 +38,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    in_file = ["block", "place_in_block"]
-    numbered = Groups.measure(lines, ["file_name"], in_file).up_to(lines, line_no=row_count())
-    numbered = Groups.measure(lines, ["delivery"], ["file_name", *in_file]).up_to(numbered, line_id=row_count())
+    in_file, number = ["block", "place_in_block"], so_far(F.sum, F.lit(1))
+    numbered = Groups.measure(lines, ["file_name"], in_file).annotate(lines, line_no=number)
+    numbered = Groups.measure(lines, ["delivery"], ["file_name", *in_file]).annotate(numbered, line_id=number)
     return numbered.select("line_id", "file_name", F.col("line_no").cast("int"), "line_text")
 
 
@@ -135,7 +135,7 @@ class ResultFileLoader:
     def _with_keeper(self, sound: DataFrame) -> DataFrame:
         """Add the line that is kept for each line's runner, and whether it is stored already."""
         line = F.struct("line_id", *LINE_KEY)
-        sound = Groups.measure(sound, RUNNER_KEY, ["line_id"]).totals(sound, keeper=min_of(line))
+        sound = Groups.measure(sound, RUNNER_KEY, ["line_id"]).annotate(sound, keeper=overall(F.min, line))
         if not self._runners.exists():
             return sound.withColumn("is_stored", F.lit(False))
         stored = self._runners.read().select(*RUNNER_KEY, line.alias("stored"))
