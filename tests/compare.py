@@ -38,4 +38,4 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=field.name)
         elif not got.equals(wanted):
             row = next(i for i in range(len(got)) if got[i] != wanted[i])
-            raise AssertionError(f"got {actual.slice(row, 1).to_pylist()}, expected {expected.slice(row, 1).to_pylist()}")
+            raise AssertionError(f"got {actual.take([row]).to_pylist()}, not {expected.take([row]).to_pylist()}")

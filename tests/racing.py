@@ -183,9 +183,10 @@ def _odd_forecasts(rng: random.Random, runners: list[dict]) -> list[dict]:
 
 def _odd_quotes(rng: random.Random, results: list[dict]) -> list[dict]:
     quoted = rng.choices(results[-400:], k=700) + [results[-1]] * 300
+    prices = [*UNUSABLE, *range(2, 40)]
     return [
-        row | {"quote_id": i, "quoted_at": _before_race(row, rng.randrange(6)), "odds": rng.choice([*UNUSABLE, *[i] * 9])}
-        for i, row in zip(rng.sample(range(2, 5000), len(quoted)), quoted)
+        row | {"quote_id": quote_id, "quoted_at": _before_race(row, rng.randrange(6)), "odds": rng.choice(prices)}
+        for quote_id, row in zip(rng.sample(range(5000), len(quoted)), quoted)
     ]
 
 

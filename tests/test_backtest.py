@@ -41,7 +41,7 @@ def fitted_sizes(monkeypatch):
     return sizes
 
 
-def test_a_stopped_backtest_resumes_and_refits_only_what_changed(features, odd_dir, tmp_path, monkeypatch, fitted_sizes):
+def test_a_rerun_fits_only_unfinished_or_changed_folds(features, odd_dir, tmp_path, monkeypatch, fitted_sizes):
     calendar = {row["fold"]: row for row in defined_result("fold_calendar", odd_dir).to_pylist()}
     count_splits = backtest.split_counts
 
@@ -118,7 +118,8 @@ def test_the_command_line_reports_trains_and_scores(spark, odd_dir, tmp_path, ca
     cli.main(["score", results, f"{tmp_path}/model", f"{odd_dir}/race_entries.parquet", f"{tmp_path}/cards"])
     cards = read_export(spark, f"{tmp_path}/cards", CARDS_SHEET).toPandas()
     entries = defined_result("entry_features", odd_dir).to_pandas()
-    assert len(cards) == (entries.race_date > defined_result("dataset_profile", odd_dir)["last_date"][0].as_py()).sum() > 0
+    last_result = defined_result("dataset_profile", odd_dir)["last_date"][0].as_py()
+    assert len(cards) == (entries.race_date > last_result).sum() > 0
     best_first = cards.sort_values(["predicted_prob", "horse_id"], ascending=[False, True])
     assert (best_first.groupby("race_id").cumcount() + 1 == best_first.card_rank).all()
 

@@ -122,7 +122,8 @@ def test_a_saved_model_scores_the_same_and_its_splits_are_counted(spark, tmp_pat
 def test_contributions_add_up_and_blame_the_right_input(fit, held_out):
     parts = explain(held_out, fit.model).toPandas()
     runners = parts.groupby("horse_id")
-    model, market = (np.log(runners[p].first() / (1 - runners[p].first())) for p in ("predicted_prob", "market_implied_prob"))
+    probs = (runners.predicted_prob.first(), runners.market_implied_prob.first())
+    model, market = (np.log(prob / (1 - prob)) for prob in probs)
     np.testing.assert_allclose(runners.base_log_odds.first() + runners.contribution.sum(), model, atol=1e-9)
     np.testing.assert_allclose(runners.gap_contribution.sum(), model - market, atol=1e-9)
     assert (parts[parts.feature == "constant"].contribution == 0).all()

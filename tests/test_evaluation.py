@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ def test_auc_is_the_share_of_rightly_ordered_pairs(spark, either_grouping):
     rows = [("both", s, 1) for s in winners] + [("both", s, 0) for s in losers] + [("winners", 1, 1), ("losers", 1, 0)]
     areas = area_under_roc(spark.createDataFrame(rows, "model string, score int, win int"), ["model"], "score")
     share = np.mean([(won > lost) + (won == lost) / 2 for won, lost in product(winners, losers)])
-    assert dict(areas.select("model", "auc").collect()) == {"both": pytest.approx(share), "winners": None, "losers": None}
+    found = dict(areas.select("model", "auc").collect())
+    assert found == {"both": pytest.approx(share), "winners": None, "losers": None}
 
 
 @pytest.mark.parametrize(("values", "expected"), [([0.2, 0.3, 0.4, None], (3, 0.3, 0.1)), ([0.2], (1, 0.2, None))])
@@ -83,8 +85,9 @@ def test_the_column_audit_names_a_wrong_type(spark):
 def test_correlations_cope_with_large_offsets_and_with_columns_constant_only_where_shared(spark):
     rng = np.random.default_rng(1)
     x, noise = rng.normal(size=(2, 300))
-    rows = [(1e9 + a, a + b, 0.1 if i < 90 else a, b if i < 90 else None) for i, (a, b) in enumerate(zip(x, noise))]
-    table = spark.createDataFrame([[v and float(v) for v in row] for row in rows], "a double, b double, c double, d double")
+    shared = np.arange(300) < 90
+    columns = {"a": 1e9 + x, "b": x + noise, "c": np.where(shared, 0.1, x), "d": pa.array(noise, mask=~shared)}
+    table = spark.createDataFrame(pa.table(columns))
     found = {row[:2]: row[2:] for row in pairwise_correlations(table.repartition(7), table.columns).collect()}
     assert found["a", "b"] == (300, pytest.approx(np.corrcoef(x, x + noise)[0, 1], abs=1e-6))
     assert found["c", "d"] == (90, None)
@@ -103,7 +106,8 @@ def isotonic_by_min_max(training):
 
 def test_isotonic_recalibration_matches_the_min_max_formula(spark, odd_dir, either_grouping):
     matches, expected = defined_result("settled_forecasts", odd_dir).to_pandas(), {}
-    for fold, (model, rows) in product(defined_result("fold_dates", odd_dir).to_pylist(), matches.groupby("model_name")):
+    folds = defined_result("fold_dates", odd_dir).to_pylist()
+    for fold, (model, rows) in product(folds, matches.groupby("model_name")):
         training = rows[rows.race_date < fold["train_cutoff"]]
         if len(training):
             probs, fitted = isotonic_by_min_max(training)
@@ -177,4 +181,5 @@ def test_bootstrap_interval_is_repeatable_and_as_wide_as_real_resampling(spark,
         means = gaps[draws].sum(axis=1) / counts[draws].sum(axis=1)
         assert (row["n_races"], row["n"]) == (len(races), counts.sum())
         assert row["mean_gap"] == pytest.approx(gaps.sum() / counts.sum())
-        assert [row["gap_low"], row["gap_high"]] == pytest.approx(np.percentile(means, [2.5, 97.5]), abs=means.std() / 2)
+        bounds = np.percentile(means, [2.5, 97.5])
+        assert [row["gap_low"], row["gap_high"]] == pytest.approx(bounds, abs=means.std() / 2)

@@ -92,3 +92,11 @@ def test_reloading_after_a_stop_or_with_more_files_adds_no_row_twice(spark, tmp_
         ("b.csv", 2, "bad_odds"),
         ("b.csv", 4, "duplicate"),
     ]
+
+
+def test_a_mended_line_is_loaded_and_leaves_the_quarantine(spark, tmp_path):
+    loader = ResultFileLoader(spark, tmp_path)
+    for price in ("evens", 2.0):
+        loader.load(frame(spark, as_lines([line(sp_odds=price), "junk"]), "result_lines"))
+    assert [row.sp_odds for row in loader.runners().collect()] == [2.0]
+    assert [row.line_text for row in loader.quarantine().collect()] == ["junk"]

@@ -1,10 +1,18 @@
 """Settings reject what cannot work, and the shared folder is the one the session names."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from turfcast.session import SHARED_FOLDER_SETTING, checkpointed, new_work_folder, shared_folder, staged
+from turfcast.session import (
+    SHARED_FOLDER_SETTING,
+    checkpointed,
+    new_work_folder,
+    rolling_checkpoint,
+    shared_folder,
+    staged,
+)
 from turfcast.settings import FeatureSettings, FoldSettings, ModelSettings, Settings
 
 
@@ -40,6 +48,19 @@ def test_intermediate_results_go_to_the_sessions_folder(spark):
     assert new_work_folder(spark, "job") != new_work_folder(spark, "job")
 
 
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    def checkpoints():
+        return set(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/rdd-*"))
+
+    rows, others = spark.range(3), checkpoints()
+    with rolling_checkpoint(spark) as keep:
+        for _ in range(3):
+            rows = keep(rows.selectExpr("id + 1 AS id"))
+        assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
+        assert len(checkpoints() - others) == 1
+    assert not checkpoints() - others
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

@@ -122,3 +122,14 @@ def test_upserts_compact_and_remove_only_their_own_runs_files(spark, tmp_path):
     assert table.notes()["by"] == "me"
     assert of_earlier_run.exists()
     assert len(list(tmp_path.glob("v*"))) < 2 * MAX_LAYERS
+
+
+def test_small_changes_never_cause_a_large_snapshot_to_be_rewritten(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["id"])
+    table.replace(spark.range(100_000).selectExpr("id", "id AS value"))
+    snapshot = VersionedFolder(spark, tmp_path).current().path
+    for step in range(MAX_LAYERS):
+        table.upsert(spark.range(step, MAX_LAYERS, numPartitions=1).selectExpr("id", f"-{step}L AS value"))
+    assert VersionedFolder(spark, tmp_path).current().paths[:-1] == (snapshot,)
+    assert sorted(table.read().where("value <= 0").collect()) == [(key, -key) for key in range(MAX_LAYERS)]
+    assert table.read().count() == 100_000

@@ -82,8 +82,8 @@ def test_strike_rates_expire_and_take_late_rows_up_to_the_last_day_in_range(spar
         rates = LiveStrikeRates(spark, tmp_path / "live").catch_up(stream_table(spark, tmp_path, "runners"))
         return {row.entity_id: (str(row.as_of), row.runs_90d) for row in rates.where("entity = 'jockey'").collect()}
 
-    assert jockeys_after(runner(1, "2024-01-01", 1, jockey_id=1)) == {1: ("2024-01-02", 1)}
-    assert jockeys_after(runner(2, "2024-03-31", 1, jockey_id=None, trainer_id=None)) == {}
-    late = [runner(3, "2024-01-02", 1, jockey_id=3), runner(4, "2024-01-01", 1, jockey_id=4)]
-    assert jockeys_after(*late) == {3: ("2024-04-01", 1)}
-    assert jockeys_after(*late, runner(5, "2024-01-02", 1, jockey_id=3)) == {3: ("2024-04-01", 2)}
+    assert jockeys_after(runner(1, "1924-01-01", 1, jockey_id=1)) == {1: ("1924-01-02", 1)}
+    assert jockeys_after(runner(2, "1924-03-31", 1, jockey_id=None, trainer_id=None)) == {}
+    late = [runner(3, "1924-01-02", 1, jockey_id=3), runner(4, "1924-01-01", 1, jockey_id=4)]
+    assert jockeys_after(*late) == {3: ("1924-04-01", 1)}
+    assert jockeys_after(*late, runner(5, "1924-01-02", 1, jockey_id=3)) == {3: ("1924-04-01", 2)}

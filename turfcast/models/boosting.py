@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import chain
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.models.trees import VECTOR, BoostedTrees, as_ensemble, input_array
-from turfcast.session import checkpointed
+from turfcast.session import rolling_checkpoint
 from turfcast.settings import ModelSettings
 from turfcast.sources.schemas import RUNNER_KEY, require_columns
 
@@ -76,16 +77,19 @@ def fit_with_early_stopping(train: DataFrame, watched: DataFrame, settings: Mode
     if not n_watched:
         raise ValueError("there are no rows to watch for early stopping")
     trees: list[Tree] = []
-    for grown in _grow(train, settings, settings.max_rounds, binary_log_loss):
-        trees += grown
-        if len(trees) <= min(settings.patience + 1, settings.max_rounds):
-            continue
-        # MLlib reports twice the log loss, and its first entry is the constant tree alone.
-        doubled = _assemble(train, trees, settings).ensemble.evaluateEachIteration(watched)
-        losses = [loss / 2 for loss in doubled[1:]]
-        best, stop = stopping_point(losses, settings.patience)
-        if stop:
-            break
+    passes = _grow(train, settings, settings.max_rounds, binary_log_loss)
+    with rolling_checkpoint(train.sparkSession) as keep, closing(passes):
+        watched = keep(watched)
+        for grown in passes:
+            trees += grown
+            if len(trees) <= min(settings.patience + 1, settings.max_rounds):
+                continue
+            # MLlib reports twice the log loss, and its first entry is the constant tree alone.
+            doubled = _assemble(train, trees, settings).ensemble.evaluateEachIteration(watched)
+            losses = [loss / 2 for loss in doubled[1:]]
+            best, stop = stopping_point(losses, settings.patience)
+            if stop:
+                break
     return StoppedFit(_assemble(train, trees[: best + 1], settings), tuple(losses[:stop]))
 
 
@@ -113,7 +117,7 @@ def _labelled_vectors(rows: DataFrame, settings: ModelSettings) -> tuple[DataFra
             F.col(settings.label).cast("double").alias("label"),
         )
     )
-    return checkpointed(vectors), n_rows, n_positive
+    return vectors, n_rows, n_positive
 
 
 def _grow(train: DataFrame, settings: ModelSettings, n_trees: int, objective: Objective) -> Iterator[list[Tree]]:
@@ -127,15 +131,15 @@ def _grow(train: DataFrame, settings: ModelSettings, n_trees: int, objective: Ob
     rows = rows.withColumn("log_odds", prior)
     weight = F.greatest("curvature", F.lit(MIN_CURVATURE))
     per_pass = max(1, min(settings.trees_per_pass, round(MAX_PASS_STEP / settings.learning_rate)))
-    for n_grown in range(0, n_trees, per_pass):
-        n_new = min(per_pass, n_trees - n_grown)
-        # The weighted mean of residual / weight in a leaf is that leaf's Newton step.
-        steps = objective(rows).select(VECTOR, weight.alias("weight"), (F.col("residual") / weight).alias("label"))
-        forest = _tree_grower(settings, n_new, seed=settings.seed + n_grown).fit(steps)
-        yield forest.trees
-        if n_grown + n_new < n_trees:
+    with rolling_checkpoint(rows.sparkSession) as keep:
+        for n_grown in range(0, n_trees, per_pass):
+            rows, n_new = keep(rows), min(per_pass, n_trees - n_grown)
+            # The weighted mean of residual / weight in a leaf is that leaf's Newton step.
+            steps = objective(rows).select(VECTOR, weight.alias("weight"), (F.col("residual") / weight).alias("label"))
+            forest = _tree_grower(settings, n_new, seed=settings.seed + n_grown).fit(steps)
+            yield forest.trees
             advanced = F.col("log_odds") + settings.learning_rate * n_new * F.col("prediction")
-            rows = checkpointed(forest.transform(rows).withColumn("log_odds", advanced).drop("prediction"))
+            rows = forest.transform(rows).withColumn("log_odds", advanced).drop("prediction")
 
 
 def _constant_tree(spark: SparkSession, value: Column, n_inputs: int) -> Tree:

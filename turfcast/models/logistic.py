@@ -30,7 +30,7 @@ def logistic_backtest(features: DataFrame, settings: Settings = Settings(), pena
     """
     inputs, label = settings.model.inputs, settings.model.label
     folds = usable_folds(features, settings.folds)
-    values = features.select("race_date", *(finite(F.col(name).cast("double")).alias(name) for name in (*inputs, label)))
+    values = features.withColumns({name: finite(F.col(name).cast("double")) for name in (*inputs, label)})
     scales = _training_scales(values, [*inputs, label], folds)
     learner = {"labelCol": label, "regParam": 2 * penalty, "standardization": False, "tol": 1e-12, "maxIter": 500}
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfcast.functions.numeric import clip, nan_to_null, or_zero
+from turfcast.functions.numeric import clip, nan_to_null
 from turfcast.functions.scoring import EPSILON
 from turfcast.operators.reshape import small_table
 from turfcast.sources.schemas import require_columns
@@ -102,14 +102,17 @@ def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
 
 def split_counts(spark: SparkSession, path: str, inputs: Sequence[str]) -> DataFrame:
     """Every input of a saved model, ranked by the number of nodes that split on it."""
-    named = small_table(spark, ({"input": i, "feature": name} for i, name in enumerate(inputs)), "input int, feature string")
-    counted = named.join(saved_nodes(spark, path).groupBy("input").count(), "input", "left")
-    most_first = Window.orderBy(F.desc("importance"), "feature")
-    all_inputs = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counted.select("feature", or_zero("count").alias("importance")).withColumns(
-        {
-            "total_splits": F.sum("importance").over(all_inputs),
-            "importance_rank": F.row_number().over(most_first),
-            "in_top_10": F.row_number().over(most_first) <= TOP_INPUTS,
-        }
+    counted = dict(saved_nodes(spark, path).groupBy("input").count().collect())
+    splits = {name: counted.get(position, 0) for position, name in enumerate(inputs)}
+    total = sum(splits.values())
+    ranking = (
+        {"feature": name, "importance": splits[name], "total_splits": total, "importance_rank": rank}
+        for rank, name in ranked_inputs(splits)
     )
+    table = small_table(spark, ranking, "feature string, importance bigint, total_splits bigint, importance_rank int")
+    return table.withColumn("in_top_10", F.col("importance_rank") <= TOP_INPUTS)
+
+
+def ranked_inputs(importance: Mapping[str, float]) -> Iterator[tuple[int, str]]:
+    """Ranks from 1 and input names, the most important first and ties by name."""
+    return enumerate(sorted(importance, key=lambda name: (-importance[name], name)), start=1)

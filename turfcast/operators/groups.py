@@ -71,6 +71,11 @@ def overall(aggregate: Aggregate, value: Column | str) -> Calculation:
     return Calculation(aggregate, as_column(value), Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def group_size() -> Calculation:
+    """The number of rows in the group."""
+    return overall(F.sum, F.lit(1))
+
+
 def so_far(aggregate: Aggregate, value: Column | str) -> Calculation:
     """The same up to and including the row. The maximum of a struct that starts with a time is the latest one."""
     return Calculation(aggregate, as_column(value), Window.unboundedPreceding, Window.currentRow)

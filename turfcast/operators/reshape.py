@@ -1,8 +1,9 @@
-"""Turning columns into rows, and completing reports that promise a fixed set of rows."""
+"""Stacking columns and frames into rows, and completing reports that promise a fixed set of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def stacked(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames, matched by column name; a frame gets nulls for the columns it lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def small_table(spark: SparkSession, rows: Iterable[dict], fields: str) -> DataFrame:
     """A few plain Python rows as a DataFrame, without starting a Python worker to read them."""
     return spark.range(1, numPartitions=1).select(F.inline(constant_rows(rows, fields)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turfcast.operators import form, rivals, strike_rates
+from turfcast.operators import form, head_to_head, relative_form, strike_rates
 from turfcast.operators.features import FEATURES, build_entry_features
 from turfcast.session import new_work_folder
 from turfcast.sources.schemas import RUNNER_KEY
@@ -63,9 +63,9 @@ def runner_strike_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_relative_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each runner's recent place rate against those of the rest of its field."""
-    return rivals.form_against_field(read_table(spark, data_dir, "runners"))
+    return relative_form.form_against_field(read_table(spark, data_dir, "runners"))
 
 
 def head_to_head_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each runner has met today's rivals before, and who came out ahead."""
-    return rivals.record_against_rivals(read_table(spark, data_dir, "runners"))
+    return head_to_head.record_against_rivals(read_table(spark, data_dir, "runners"))

@@ -1,8 +1,10 @@
 WITH quotes AS (
-    SELECT *, {'quoted_at': quoted_at, 'id': quote_id, 'odds': CASE WHEN isfinite(odds) AND odds > 0 THEN odds END} AS quote
+    SELECT *,
+           {'at': quoted_at, 'id': quote_id, 'odds': CASE WHEN isfinite(odds) AND odds > 0 THEN odds END} AS quote
     FROM odds_quotes
 ), looked_up AS (
-    SELECT model_name, race_id, horse_id, prob, max(quote) FILTER (quoted_at <= issued_at) AS at_issue, max(quote) AS latest
+    SELECT model_name, race_id, horse_id, prob,
+           max(quote) FILTER (quoted_at <= issued_at) AS at_issue, max(quote) AS latest
     FROM forecasts JOIN quotes USING (race_id, horse_id)
     WHERE prob BETWEEN 0 AND 1
     GROUP BY ALL

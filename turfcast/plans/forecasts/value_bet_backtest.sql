@@ -6,5 +6,6 @@ WITH ledger AS (
     WHERE prob * sp_odds > 1
     GROUP BY model_name, race_date
 )
-SELECT *, greatest(0, max(total_cents) OVER (PARTITION BY model_name ORDER BY race_date)) - total_cents AS drawdown_cents
+SELECT *, greatest(0, max(total_cents) OVER so_far) - total_cents AS drawdown_cents
 FROM ledger
+WINDOW so_far AS (PARTITION BY model_name ORDER BY race_date)

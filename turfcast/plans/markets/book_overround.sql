@@ -1,5 +1,6 @@
 WITH books AS (
-    SELECT date_trunc('month', min(race_date))::DATE AS month_start, count(*)::INT AS n_runners, sum(1 / sp_odds) AS book
+    SELECT date_trunc('month', min(race_date))::DATE AS month_start, count(*)::INT AS n_runners,
+           sum(1 / sp_odds) AS book
     FROM {{priced_runners}}
     GROUP BY race_id HAVING count(sp_odds) = count(*)
 )

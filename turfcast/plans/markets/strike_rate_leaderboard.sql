@@ -5,7 +5,8 @@ WITH people AS (
     GROUP BY entity, quarter_start, entity_id HAVING runs >= 20
 )
 SELECT entity, quarter_start,
-       row_number() OVER (PARTITION BY entity, quarter_start ORDER BY strike_rate DESC, runs DESC, entity_id)::INT AS board_rank,
+       row_number() OVER (PARTITION BY entity, quarter_start
+                          ORDER BY strike_rate DESC, runs DESC, entity_id)::INT AS board_rank,
        entity_id, runs, wins, strike_rate, expected_wins
 FROM people
 QUALIFY board_rank <= 10

@@ -9,5 +9,6 @@ WITH races AS (
     FROM (SELECT *, count(*) AS copies FROM runners GROUP BY ALL)
     GROUP BY race_id
 )
-SELECT *, n_runners = declared AND n_winners = 1 AND n_unpriced = 0 AND n_shared_barriers = 0 AND n_bad_flags = 0 AS sound
+SELECT *, n_runners = declared AND n_winners = 1
+          AND n_unpriced = 0 AND n_shared_barriers = 0 AND n_bad_flags = 0 AS sound
 FROM races

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import or_zero
 from turfcast.operators.distributions import ranked_values
-from turfcast.operators.groups import overall, races_of
-from turfcast.operators.reshape import small_table, stacked
+from turfcast.operators.groups import group_size, overall, races_of
+from turfcast.operators.reshape import small_table, stacked, union_all
 from turfcast.session import checkpointed, staged
 from turfcast.sources.schemas import RUNNER_KEY
 
@@ -53,10 +52,10 @@ def monthly_elo(results: DataFrame, listed_field: int = LISTED_FIELD) -> DataFra
         fields = rated.where(is_listed).withColumns(listed)
         if largest > listed_field:
             fields = fields.unionByName(_with_gridded_field(rated.where(~is_listed)))
-        moves = fields.select("horse_id", "rating", change).unionByName(held.toDF("horse_id", "rating"), allowMissingColumns=True)
+        moves = union_all([fields.select("horse_id", "rating", change), held.toDF("horse_id", "rating")])
         ratings = checkpointed(moves.groupBy("horse_id").agg(*closing))
         history.append(ratings.where("n_races > 0").withColumn("month_start", F.lit(month)))
-    return reduce(DataFrame.unionByName, history)
+    return union_all(history)
 
 
 def _finishers(results: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def _finishers(results: DataFrame) -> DataFrame:
     races = races_of(results)
     finishers = races.distinct(results.dropna(subset=["finish_position"]))
     return (
-        races.annotate(finishers, first_date=overall(F.min, "race_date"), size=overall(F.sum, F.lit(1)))
+        races.annotate(finishers, first_date=overall(F.min, "race_date"), size=group_size())
         .where(F.col("size") >= 2)
         .select(*RUNNER_KEY, "size", "finish_position", F.trunc("first_date", "month").alias("month_start"))
         .hint("rebalance", "month_start")

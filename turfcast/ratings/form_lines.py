@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import Groups, overall, races_of
+from turfcast.operators.groups import Groups, group_size, overall, races_of
 from turfcast.operators.reshape import stacked
 from turfcast.session import checkpointed, staged
-from turfcast.sources.schemas import RUNNER_KEY
 
 
 def linked_groups(results: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def linked_groups(results: DataFrame) -> DataFrame:
     described = Groups.measure(horses, ["label"], ["horse_id"]).annotate(
         horses,
         group_id=overall(F.min, "horse_id"),
-        group_horses=overall(F.sum, F.lit(1)),
+        group_horses=group_size(),
         group_races=overall(F.sum, "races_anchored"),
     )
     return described.drop("label", "races_anchored")

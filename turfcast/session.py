@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -13,19 +15,22 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from turfcast.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these, so the jobs also run in a session that was set up elsewhere.
-SESSION_DEFAULTS = {
+# No result depends on these two sets, so the jobs also run in a session that was set up elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Iterative jobs leave a checkpoint behind at every step and run the same plans again and again.
+    # Iterative jobs make many checkpoints and run the same plans again and again.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     # Join without sorting wherever the partitions of one side turn out small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Streams accept rows however late they are, so their state belongs on disk.
@@ -40,8 +45,11 @@ Outcome = TypeVar("Outcome")
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("turfcast").config(map=SESSION_DEFAULTS | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("turfcast").config(map=STARTUP_SETTINGS | (config or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="turfcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -72,6 +81,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`checkpointed` for loops: each call removes the files of the one before, and the block's end the last."""
+    files, written = Files(spark), []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        rows = checkpointed(rows)
+        written.append(rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        if len(written) > 1:
+            files.remove(written.pop(0))
+        return rows
+
+    try:
+        yield advance
+    finally:
+        for path in written:
+            files.remove(path)
+
+
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, for rows whose readers want only some columns or dates."""
     spark = rows.sparkSession

@@ -121,7 +121,11 @@ class ResultFileLoader:
             {"reason": F.lit("duplicate"), "kept_line_id": F.col("keeper.line_id")}
         )
         rejected = records.where(F.col("reason").isNotNull()).unionByName(duplicates, allowMissingColumns=True)
-        self._quarantine.upsert(rejected.select(*QUARANTINE_COLUMNS))
+        verdicts = rejected.select(*QUARANTINE_COLUMNS)
+        if self._quarantine.exists():
+            mended = sound.where(is_keeper).join(self.quarantine(), LINE_KEY, "left_semi").select(LINE_KEY)
+            verdicts = verdicts.unionByName(mended, allowMissingColumns=True)
+        self._quarantine.upsert(verdicts)
         self._runners.upsert(sound.where(is_keeper & ~F.col("is_stored")).select(*RUNNERS, "line_id", *LINE_KEY))
 
     def runners(self) -> DataFrame:
@@ -129,8 +133,8 @@ class ResultFileLoader:
         return self._runners.read().select(*RUNNERS)
 
     def quarantine(self) -> DataFrame:
-        """The lines rejected so far, each with its place in the files and the reason."""
-        return self._quarantine.read()
+        """The rejected lines with their place in the files and the reason, until a mended file replaces them."""
+        return self._quarantine.read().where(F.col("reason").isNotNull())
 
     def _with_keeper(self, sound: DataFrame) -> DataFrame:
         """Add the line that is kept for each line's runner, and whether it is stored already."""

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turfcast.sources.versions import VersionedFolder
+from turfcast.sources.versions import Version, VersionedFolder
 
 MAX_LAYERS = 8
 
+# Changes are worked into the snapshot only once they amount to this share of it.
+REWRITE_SHARE = 0.25
+
 
 class StoredTable:
     """One row per ``key``, kept as a full snapshot plus a few layers of later changes.
 
-    An upsert writes only the changed rows. Once ``MAX_LAYERS`` have piled up, they are merged into
-    a new snapshot. Every write becomes visible whole or not at all.
+    An upsert writes only the changed rows, and layers are merged when ``MAX_LAYERS`` have piled
+    up. Every write becomes visible whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
@@ -37,17 +40,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not show through."""
-        version = self._versions.current()
-        schema = StructType.fromJson(version.notes["schema"])
-        snapshot, *layers = (self.spark.read.schema(schema).parquet(path) for path in version.paths)
+        snapshot, *layers = self._parts(self._versions.current())
         if not layers:
             return snapshot
-        changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)))
-        untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
-        if len(layers) > 1:
-            newest = F.max_by(F.struct(*schema.names), "_layer").alias("newest")
-            changes = changes.groupBy(self.key).agg(newest).select("newest.*")
-        return untouched.select(schema.names).union(changes.select(schema.names))
+        changed = reduce(DataFrame.union, layers).select(self.key)
+        return self._newest(layers).unionByName(snapshot.join(changed, self.key, "left_anti"))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -64,4 +61,26 @@ class StoredTable:
         with self._versions.publish(version.notes, on_top_of=version.paths) as path:
             rows.to(StructType.fromJson(version.notes["schema"]).toNullable()).write.parquet(path)
         if len(version.paths) >= MAX_LAYERS:
+            self._compact()
+
+    def _compact(self) -> None:
+        version = self._versions.current()
+        snapshot_size, *layer_sizes = map(self._versions.files.size, version.paths)
+        if sum(layer_sizes) >= REWRITE_SHARE * snapshot_size:
             self.replace(self.read(), **version.notes)
+            return
+        with self._versions.publish(version.notes, on_top_of=version.paths[:1]) as path:
+            self._newest(self._parts(version)[1:]).write.parquet(path)
+        self._versions.prune()
+
+    def _parts(self, version: Version) -> list[DataFrame]:
+        reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
+        return [reader.parquet(path) for path in version.paths]
+
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        """Each key's row from the last layer that has one."""
+        if len(layers) == 1:
+            return layers[0]
+        changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)))
+        newest = F.max_by(F.struct(layers[0].columns), "_layer").alias("newest")
+        return changes.groupBy(self.key).agg(newest).select("newest.*")

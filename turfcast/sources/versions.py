@@ -17,6 +17,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from turfcast.files import Files
+
 NOTES_FOLDER = "_published"
 
 
@@ -39,21 +41,13 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = str(folder).rstrip("/")
-        self._jvm = spark._jvm
-        self._files = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.files = Files(spark)
         self._own: list[Version] = []
 
     def latest(self) -> Version | None:
         """The current version, if one has been published."""
         number = self._latest_number()
-        if not number:
-            return None
-        stream = self._files.open(self._note_path(number))
-        try:
-            note = json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-        return self._version(number, note)
+        return self._version(number, json.loads(self.files.read_text(self._note_path(number)))) if number else None
 
     def current(self) -> Version:
         """The current version; raises ``FileNotFoundError`` if there is none."""
@@ -73,13 +67,9 @@ class VersionedFolder:
         yield f"{self.folder}/{name}"
 
         note = {"folders": [*(path.rpartition("/")[2] for path in on_top_of), name], "notes": notes or {}}
-        draft = self._path(f"{NOTES_FOLDER}/{name}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(note, indent=1).encode())
-        finally:
-            stream.close()
-        if self._files.exists(self._note_path(number)) or not self._files.rename(draft, self._note_path(number)):
+        draft = f"{self.folder}/{NOTES_FOLDER}/{name}.draft"
+        self.files.write_text(draft, json.dumps(note, indent=1))
+        if not self.files.rename(draft, self._note_path(number)):
             raise RuntimeError(f"another job published version {number} of {self.folder} first")
         self._own.append(self._version(number, note))
 
@@ -91,22 +81,16 @@ class VersionedFolder:
         in_use = {path for version in self._own[-2:] for path in version.paths}
         for version in self._own:
             if version.path not in in_use:
-                self._files.delete(self._note_path(version.number), False)
-                self._files.delete(self._jvm.org.apache.hadoop.fs.Path(version.path), True)
+                self.files.remove(self._note_path(version.number))
+                self.files.remove(version.path)
         self._own = [version for version in self._own if version.path in in_use]
 
     def _version(self, number: int, note: dict[str, Any]) -> Version:
         return Version(number, tuple(f"{self.folder}/{name}" for name in note["folders"]), note["notes"])
 
     def _latest_number(self) -> int:
-        notes = self._path(NOTES_FOLDER)
-        if not self._files.exists(notes):
-            return 0
-        names = (status.getPath().getName() for status in self._files.listStatus(notes))
+        names = self.files.names(f"{self.folder}/{NOTES_FOLDER}")
         return max((int(name.removesuffix(".json")) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
 
-    def _note_path(self, number: int) -> Any:
-        return self._path(f"{NOTES_FOLDER}/{number:06d}.json")
-
-    def _path(self, relative: str) -> Any:
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{relative}")
+    def _note_path(self, number: int) -> str:
+        return f"{self.folder}/{NOTES_FOLDER}/{number:06d}.json"

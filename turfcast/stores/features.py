@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from turfcast.operators.features import (
 )
 from turfcast.operators.groups import careers_of, races_of
 from turfcast.operators.markets import with_market_probability
+from turfcast.operators.reshape import union_all
 from turfcast.operators.strike_rates import PEOPLE, daily_runs, trailing_count, trailing_rate
 from turfcast.session import staged
 from turfcast.settings import FeatureSettings
@@ -76,29 +76,46 @@ class FeatureStore:
         touched = staged(leaving.select(footprint).union(arriving.select(footprint)))
         after = before.join(pending, RUNNER_KEY, "left_anti").unionByName(arriving, allowMissingColumns=True)
 
-        patches = {
-            "horse": with_horse_features(after.join(touched, "horse_id", "left_semi"), careers_of(after), settings),
-            "market": with_market_probability(after.join(touched, "race_id", "left_semi"), races_of(after)),
-        }
-        for feature, person in PEOPLE_FEATURES.items():
-            rates = _reached_rates(after, touched, person, feature, settings.strike_rate_days)
-            patches[person] = after.drop(feature).join(rates, [person, "race_date"])
-
+        patches = _recompute(after, touched, stored.select(footprint).union(touched), settings)
         patched = fill_cold_start(_patched(after, patches), cold_start_defaults(after, settings))
         changed = patched.where(~F.struct(*FEATURES).eqNullSafe(F.col("_stored"))).select(stored.columns)
         self._table.upsert(changed.unionByName(pending.where("voided"), allowMissingColumns=True))
 
 
-def _reached_rates(results: DataFrame, touched: DataFrame, person: str, feature: str, days: int) -> DataFrame:
-    """A person's strike rate on each day that has a touched row of theirs on it or in its window."""
-    touches = touched.groupBy(person, "race_date").agg(F.count("*").alias("touches")).dropna(subset=[person])
-    daily = daily_runs(results, [person]).join(touches, [person, "race_date"], "full")
+def _recompute(
+    results: DataFrame, touched: DataFrame, all_keys: DataFrame, settings: FeatureSettings
+) -> dict[str, DataFrame]:
+    """For each family, the rows of the updated ``results`` that ``touched`` rows reach, with fresh values."""
+    careers, races = results.join(touched, "horse_id", "left_semi"), results.join(touched, "race_id", "left_semi")
+    return {
+        "horse": with_horse_features(careers, careers_of(all_keys), settings),
+        "market": with_market_probability(races, races_of(all_keys)),
+        **{
+            person: _reached_runs(results.drop(feature), touched, person, feature, settings.strike_rate_days)
+            for feature, person in PEOPLE_FEATURES.items()
+        },
+    }
+
+
+def _reached_runs(results: DataFrame, touched: DataFrame, person: str, feature: str, days: int) -> DataFrame:
+    """A person's runs on or up to ``days`` after a touched row of theirs, with their strike rate.
+
+    Those runs and their windows lie within one window length of the touched row, so only the
+    neighbouring periods of that length are counted again.
+    """
+    day = [person, "race_date"]
+    period = F.floor(F.unix_date("race_date") / days)
+    touches = touched.dropna(subset=[person]).groupBy(day).agg(F.count("*").alias("touches"))
+    periods = touched.select(person, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    nearby = results.withColumn("period", period).join(periods, [person, "period"], "left_semi")
     reached = F.col("touches").isNotNull() | (trailing_count("touches", [person], days) > 0)
-    return (
-        daily.select(person, "race_date", trailing_rate([person], days).alias(feature), reached.alias("reached"))
+    rates = (
+        daily_runs(nearby, [person])
+        .join(touches, day, "full")
+        .select(*day, trailing_rate([person], days).alias(feature), reached.alias("reached"))
         .where("reached")
-        .drop("reached")
     )
+    return nearby.join(rates, day)
 
 
 def _patched(rows: DataFrame, patches: dict[str, DataFrame]) -> DataFrame:
@@ -107,7 +124,7 @@ def _patched(rows: DataFrame, patches: dict[str, DataFrame]) -> DataFrame:
         patch.select(*RUNNER_KEY, F.struct(*FAMILIES[family]).alias(f"_{family}")) for family, patch in patches.items()
     )
     per_runner = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        union_all(packed)
         .groupBy(RUNNER_KEY)
         .agg(*(F.first(f"_{family}", ignorenulls=True).alias(f"_{family}") for family in patches))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turfcast.operators.groups import races_of
 from turfcast.sources.schemas import RUNNER_KEY, RUNNERS, require_columns, without_nans
 from turfcast.sources.stored_table import StoredTable
 
@@ -41,7 +42,8 @@ class ResultStore:
     def replace(self, results: DataFrame) -> None:
         """Store the distinct rows of a results table."""
         require_columns(results, RUNNERS)
-        self._table.replace(as_first_version(without_nans(results.select(*RUNNERS).dropDuplicates(RUNNER_KEY))))
+        runners = races_of(results).distinct(results.select(*RUNNERS))
+        self._table.replace(as_first_version(without_nans(runners)))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and strike out runners as the feed says. Only the changed rows are written."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turfcast.session import checkpointed
+from turfcast.session import rolling_checkpoint
 from turfcast.sources.schemas import TABLES, ddl
 from turfcast.sources.stored_table import StoredTable
 from turfcast.sources.tables import table_path
@@ -54,13 +54,14 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Keep the table current in the background. ``trigger`` is passed to Spark, as in ``processingTime="1 minute"``."""
+        """Keep the table current in the background, on a trigger such as ``processingTime="1 minute"``."""
 
         def apply_once_computed(batch: DataFrame, batch_id: int) -> None:
             # Spark's state only advances when every partition of the batch has been computed.
-            batch = checkpointed(batch)
-            if not (batch.isEmpty() and self.table.exists()):
-                self.apply(batch, batch_id)
+            with rolling_checkpoint(self.spark) as keep:
+                batch = keep(batch)
+                if not (batch.isEmpty() and self.table.exists()):
+                    self.apply(batch, batch_id)
 
         writer = (
             self.changes(*streams)

@@ -15,6 +15,9 @@ from turfcast.sources.stored_table import StoredTable
 from turfcast.stores.results import newest_updates
 from turfcast.streaming.live_table import LiveTable
 
+# Spark's watermark starts at 1970 and would drop older results, so the clock it watches runs this far ahead.
+CLOCK_SHIFT_DAYS = 720_000
+
 
 class LiveResults(LiveTable):
     """The results table that a change feed describes.
@@ -106,9 +109,10 @@ class LiveStrikeRates(LiveTable):
         self._daily = StoredTable(spark, f"{folder}/daily", [*self.key, "race_date"])
 
     def changes(self, results: DataFrame) -> DataFrame:
+        shifted_day = F.unix_date("race_date").cast("bigint") + CLOCK_SHIFT_DAYS
         runs = (
             results.select(*RUNNER_KEY, "race_date", "jockey_id", "trainer_id", "win")
-            .withColumn("run_at", F.col("race_date").cast("timestamp"))
+            .withColumn("run_at", F.timestamp_seconds(shifted_day * 86_400))
             .withWatermark("run_at", f"{self.days + 1} days")
             .dropDuplicates([*RUNNER_KEY, "run_at"])
         )
