@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from turfcast.functions.arrays import count_leading
 from turfcast.functions.numeric import clip, finite, round_metric, round_price, without_noise
 from turfcast.functions.odds import clip_market, fair_odds, inverse_odds, offered_odds
 from turfcast.functions.scoring import brier, log_loss
@@ -45,10 +44,3 @@ def test_only_the_market_is_clipped_before_scoring(spark):
 def test_a_certain_but_wrong_forecast_is_costly_not_dropped(spark, win, prob):
     rows = spark.createDataFrame([(win, prob)], "win int, p double")
     assert rows.agg(log_loss("p")).first()[0] == pytest.approx(36.043653)
-
-
-@pytest.mark.parametrize("edges", [[2.0], [1.0, 2.0], [1.0, 2.0, 2.0, 3.0], [float(i) for i in range(9)]])
-def test_binary_search_agrees_with_counting(spark, edges):
-    values = [i / 2 for i in range(-1, 19)]
-    found = applied(spark, lambda x: count_leading(F.lit(edges), lambda edge: edge <= x, len(edges)), values)
-    assert found == [sum(edge <= value for edge in edges) for value in values]

@@ -1 +1 @@
-"""Column expressions: rounding, odds, scoring rules and lookups in sorted arrays."""
+"""Column expressions: rounding, odds and scoring rules."""

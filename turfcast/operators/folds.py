@@ -14,11 +14,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.functions.arrays import constant_rows
 from turfcast.functions.numeric import as_column, or_zero
 from turfcast.functions.odds import clip_market
 from turfcast.functions.scoring import surprise
 from turfcast.operators.markets import priced_runners
+from turfcast.operators.reshape import constant_rows
 from turfcast.settings import FoldSettings
 from turfcast.sources.schemas import RUNNER_KEY
 

@@ -20,10 +20,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from turfcast.functions.arrays import constant_rows, count_leading
 from turfcast.functions.numeric import as_column
+from turfcast.operators.reshape import constant_rows, small_table
 from turfcast.session import broadcast_if_small, checkpointed, spread
 
 PIECE_ROWS_SETTING = "spark.turfcast.pieceRows"
@@ -95,12 +94,11 @@ def recent_mean(value: Column | str, n: int, inclusive: bool = False) -> Calcula
 
 
 class _Cuts(NamedTuple):
-    """Constant, sorted arrays of the points at which groups are cut and of their keys, and a test for those keys."""
+    """The points at which groups are cut, ascending, with the hash of each one's key and the fields of a point."""
 
-    points: Column
-    keys: Column
-    size: int
-    has_key: Column
+    points: list[dict]
+    key_hashes: list[int]
+    fields: str
 
 
 @dataclass(frozen=True)
@@ -127,7 +125,7 @@ class Groups:
 
     def is_large(self) -> Column:
         """Whether a row's group is one of those that had to be cut."""
-        return self.cuts.has_key if self.has_large else F.lit(False)
+        return F.xxhash64(*self.keys).isin(sorted(set(self.cuts.key_hashes))) if self.has_large else F.lit(False)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that agree on the keys and the order, which are taken to be copies.
@@ -155,11 +153,11 @@ class Groups:
     def join(self, partitioned: DataFrame, per_group: DataFrame) -> DataFrame:
         """Inner-join rows from :meth:`partitioned`, which neither move nor get sorted, with one row per group."""
         if self.has_large:
-            key = F.struct(*self.keys)
-            first = count_leading(self.cuts.keys, lambda cut: cut < key, self.cuts.size)
-            last = count_leading(self.cuts.keys, lambda cut: cut <= key, self.cuts.size)
-            pieces = F.when(self.is_large(), F.sequence(first, last)).otherwise(F.array(F.lit(UNCUT)))
-            per_group = per_group.withColumn(PIECE, F.explode(pieces))
+            bordering = {(key, cut + side) for cut, key in enumerate(self.cuts.key_hashes) for side in (0, 1)}
+            listed = ({"_key": key, PIECE: piece} for key, piece in sorted(bordering))
+            pieces = small_table(per_group.sparkSession, listed, f"_key bigint, {PIECE} int")
+            copied = per_group.join(F.broadcast(pieces), F.xxhash64(*self.keys) == F.col("_key"), "left")
+            per_group = copied.fillna({PIECE: UNCUT}).drop("_key")
         return partitioned.join(per_group.hint("shuffle_hash"), list(self._partition)).drop(PIECE)
 
     @property
@@ -170,12 +168,20 @@ class Groups:
         return Window.partitionBy(*self._partition, *within).orderBy(*self.order)
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Number each row's piece in ascending order, or mark its group as uncut."""
+        """Number each row's piece by the cuts at or before it, or mark its group as uncut.
+
+        The binary search is one projection per step, which Spark compiles; a lambda would be interpreted.
+        """
         if not self.has_large:
             return rows
-        point = F.struct(*self.keys, *self.order)
-        number = count_leading(self.cuts.points, lambda cut: cut <= point, self.cuts.size)
-        return rows.withColumn(PIECE, F.coalesce(F.when(self.is_large(), number), F.lit(UNCUT)))
+        piece, point = F.col(PIECE), F.when(self.is_large(), F.struct(*self.keys, *self.order))
+        rows = rows.withColumns({"_point": point, PIECE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts.points).bit_length())):
+            stride = 1 << bit
+            midpoints = constant_rows(self.cuts.points[stride - 1 :: 2 * stride], self.cuts.fields)
+            is_beyond = F.get(midpoints, F.shiftright(piece, bit + 1)) <= F.col("_point")
+            rows = rows.withColumn(PIECE, F.when(is_beyond, piece + stride).otherwise(piece))
+        return rows.withColumn(PIECE, F.when(F.col("_point").isNull(), UNCUT).otherwise(piece)).drop("_point")
 
     def _in_piece(self, each: Calculation) -> Column:
         return each.aggregate(each.value).over(self._window(each.within).rowsBetween(each.first, each.last))
@@ -253,8 +259,7 @@ def _find_cuts(points: DataFrame, n_keys: int) -> _Cuts | None:
     if n_pieces < 2:
         return None
 
-    keys = points.columns[:n_keys]
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*points.columns[:n_keys])
     sample = (
         points.sample(min(1.0, n_pieces * SAMPLES_PER_PIECE / n_rows), seed=0)
         .orderBy(points.columns)
@@ -266,9 +271,5 @@ def _find_cuts(points: DataFrame, n_keys: int) -> _Cuts | None:
     cuts = [mark for previous, mark in pairwise(marks) if mark.key_hash == previous.key_hash]
     if not cuts:
         return None
-
-    def constant(fields: StructType) -> Column:
-        return F.sort_array(constant_rows((json.loads(cut.point) for cut in cuts), fields.toNullable().toDDL()))
-
-    has_key = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-    return _Cuts(constant(points.schema), constant(points.schema[:n_keys]), len(cuts), has_key)
+    fields = points.schema.toNullable().toDDL()
+    return _Cuts([json.loads(cut.point) for cut in cuts], [cut.key_hash for cut in cuts], fields)

@@ -1,7 +1,7 @@
 """Removing a race's margin with an exponent, which takes more from long shots than from favourites.
 
 The exponent ``k`` solves ``log(sum(odds ** -k)) = 0``. That function is convex and falling, so
-Newton's method started at 0 climbs to the root without ever passing it.
+after its first step Newton's method climbs to the root without ever passing it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from turfcast.session import checkpointed
 from turfcast.sources.schemas import RUNNER_KEY
 
 MAX_STEPS = 100
-TOLERANCE = 1e-13
+
+# Each step doubles the correct digits, so after one this small only rounding error is left.
+TOLERANCE = 1e-8
 
 
 def remove_margin_by_power(results: DataFrame) -> DataFrame:
@@ -38,22 +40,22 @@ def remove_margin_by_power(results: DataFrame) -> DataFrame:
 def _newton_step(k: Column, total: Column, slope: Column) -> Column:
     """The next estimate, given ``sum(odds ** -k)`` and ``sum(odds ** -k * log(odds))``."""
     step = F.log(total) * total / slope
-    return F.struct((k + step).alias("k"), (step <= TOLERANCE * k).alias("settled"))
+    return F.struct(F.greatest(k + step, F.lit(0.0)).alias("k"), (F.abs(step) <= TOLERANCE * k).alias("settled"))
 
 
 def _first_estimate() -> Column:
-    return F.struct(F.lit(0.0).alias("k"), F.lit(False).alias("settled"))
+    return F.struct(F.lit(1.0).alias("k"), F.lit(False).alias("settled"))
 
 
 def _solve_in_place(runners: DataFrame) -> DataFrame:
     """Solve races that are known to be small, each within one row and with no further shuffle."""
 
     def refine(estimate: Column, _: Column) -> Column:
-        def add(sums: Column, runner: Column) -> Column:
-            term = F.pow(runner["sp_odds"], -estimate["k"])
-            return F.array(sums[0] + term, sums[1] + term * F.log(runner["sp_odds"]))
+        def add(sums: Column, log_odds: Column) -> Column:
+            term = F.exp(-estimate["k"] * log_odds)
+            return F.array(sums[0] + term, sums[1] + term * log_odds)
 
-        refined = F.aggregate("field", F.lit([0.0, 0.0]), add, lambda s: _newton_step(estimate["k"], s[0], s[1]))
+        refined = F.aggregate("logs", F.lit([0.0, 0.0]), add, lambda s: _newton_step(estimate["k"], s[0], s[1]))
         return F.when(estimate["settled"], estimate).otherwise(refined)
 
     exponent = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), _first_estimate(), refine)["k"]
@@ -61,6 +63,7 @@ def _solve_in_place(runners: DataFrame) -> DataFrame:
         runners.groupBy("race_id")
         .agg(
             F.collect_list(F.struct("horse_id", "sp_odds")).alias("field"),
+            F.collect_list(F.log("sp_odds")).alias("logs"),
             F.sum(1 / F.col("sp_odds")).alias("overround"),
         )
         .where(F.size("field") >= 2)

@@ -23,14 +23,10 @@ def _pool_violators(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def pool(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("prob")
-        firsts, counts, wins = [], [], []
-        for first, (n, won) in enumerate(zip(group["n"].tolist(), group["wins"].tolist())):
-            while firsts and wins[-1] * n >= won * counts[-1]:
-                first, n, won = firsts.pop(), n + counts.pop(), won + wins.pop()
-            firsts.append(first)
-            counts.append(n)
-            wins.append(won)
-        return group.iloc[firsts].assign(n=np.array(counts), wins=np.array(wins))
+        firsts, n, wins = np.arange(len(group)), group["n"].to_numpy(), group["wins"].to_numpy()
+        while len(rises := np.flatnonzero(np.diff(wins / n, prepend=-1) > 0)) < len(firsts):
+            firsts, n, wins = firsts[rises], np.add.reduceat(n, rises), np.add.reduceat(wins, rises)
+        return group.iloc[firsts].assign(n=n, wins=wins)
 
     return blocks.groupBy(*keys).applyInPandas(pool, blocks.schema)
 

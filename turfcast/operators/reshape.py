@@ -1,15 +1,14 @@
-"""Stacking columns and frames into rows, and completing reports that promise a fixed set of rows."""
+"""Stacking columns and frames into rows, and bringing a few constant rows into a plan."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfcast.functions.arrays import constant_rows
-
 
 def stacked(variants: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that gives each input row one output row per variant. All variants name the same columns."""
@@ -22,6 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def constant_rows(rows: Iterable[dict], fields: str) -> Column:
+    """An array of structs as a single literal, which keeps a plan small however long the array is."""
+    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{fields}>>")
+
+
 def small_table(spark: SparkSession, rows: Iterable[dict], fields: str) -> DataFrame:
     """A few plain Python rows as a DataFrame, without starting a Python worker to read them."""
     return spark.range(1, numPartitions=1).select(F.inline(constant_rows(rows, fields)))
