@@ -42,11 +42,25 @@ def odd_dir(tmp_path_factory, odd_tables) -> str:
 
 
 @pytest.fixture
-def tiny_pieces(spark):
-    """Make groups of a few dozen rows count as too large for one task."""
-    spark.conf.set(PIECE_ROWS_SETTING, "25")
-    yield
-    spark.conf.unset(PIECE_ROWS_SETTING)
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_pieces(configure):
+    configure(PIECE_ROWS_SETTING, racing.TINY_PIECE_ROWS)
 
 
 @pytest.fixture(params=["whole groups", "cut groups"])

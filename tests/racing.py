@@ -28,6 +28,9 @@ UNUSABLE = [None, math.nan, math.inf, 0.0, -1.0]
 TRACKS = ["Ashby", "ASHBY", " Ashby ", 'Brook, "Old"', "Żółć", "ŻÓŁĆ", "霧野", "", None]
 GOINGS = ["good", "good (watered)", "soft", 'soft "very"\\\nrail out', " firm", "", None]
 
+# A piece size at which the busy horse and the huge races count as too large for one task.
+TINY_PIECE_ROWS = 25
+
 BUSY_HORSE = 7
 HUGE_RACES = (9_000_000_001, 9_000_000_002)
 FIRST_DAY = date(2021, 11, 23)

@@ -21,10 +21,9 @@ def records():
 
 
 @pytest.fixture(params=[2, 30, 10_000], ids=lambda size: f"pieces of {size}")
-def piece_rows(request, spark):
-    spark.conf.set(PIECE_ROWS_SETTING, str(request.param))
-    yield request.param
-    spark.conf.unset(PIECE_ROWS_SETTING)
+def piece_rows(request, configure):
+    configure(PIECE_ROWS_SETTING, request.param)
+    return request.param
 
 
 def summarise(function, rows):

@@ -54,15 +54,12 @@ def test_values_are_read_as_written(spark):
     ]
 
 
-def test_a_folder_is_numbered_by_file_and_line_even_when_files_are_split(spark, tmp_path, either_grouping):
+def test_a_folder_is_numbered_by_file_and_line_even_when_files_are_split(spark, tmp_path, configure, either_grouping):
     files = {"a+b c.csv": [f"first {i}" for i in range(300)], "b.csv": ["x", "", "y"]}
     for name, texts in files.items():
         (tmp_path / name).write_text("\r\n".join(texts))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
-        lines = sorted(read_lines(spark, str(tmp_path)).collect())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    lines = sorted(read_lines(spark, str(tmp_path)).collect())
     expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     assert lines == [(line_id, *place) for line_id, place in enumerate(expected, 1)]
 

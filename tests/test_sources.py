@@ -37,12 +37,9 @@ def test_any_text_and_any_double_survive_an_export(spark, tmp_path):
     assert_same_rows(read_export(spark, tmp_path, "runners"), frame(spark, rows), tolerance=0)
 
 
-def test_files_in_name_order_are_plain_csv_in_time_order(spark, tmp_path, odd_tables):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        folder = exported(spark, tmp_path, odd_tables["runners"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_files_in_name_order_are_plain_csv_in_time_order(spark, tmp_path, odd_tables, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    folder = exported(spark, tmp_path, odd_tables["runners"])
     files, keys = sorted(Path(folder, "runners").glob("*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as text:

@@ -15,6 +15,11 @@ from turfcast.streaming.markets import LiveMarket, LiveScores
 from turfcast.streaming.results import LiveHorseForm, LiveResults, LiveStrikeRates
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure("spark.sql.shuffle.partitions", 2)
+
+
 def deliver(folder, table, rows):
     files = folder / f"{table}.parquet"
     files.mkdir(exist_ok=True)

@@ -12,14 +12,13 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfcast.models.trees import VECTOR, BoostedTrees, as_ensemble, input_array
+from turfcast.models.trees import VECTOR, BoostedTrees, Tree, input_array, loss_after_each
 from turfcast.session import rolling_checkpoint
 from turfcast.settings import ModelSettings
 from turfcast.sources.schemas import RUNNER_KEY, require_columns
@@ -34,8 +33,6 @@ MIN_CURVATURE = 0.02
 # Trees of one pass do not see each other, so together they may take only this much of a full step.
 MAX_PASS_STEP = 0.5
 
-Tree = DecisionTreeRegressionModel
-
 # Given rows with `label` and `log_odds`, adds the `residual` (minus the loss's slope) and its `curvature`.
 Objective = Callable[[DataFrame], DataFrame]
 
@@ -68,7 +65,8 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | N
 def fit_trees(train: DataFrame, settings: ModelSettings, objective: Objective = binary_log_loss) -> BoostedTrees:
     """Fit ``settings.unwatched_rounds`` trees on all of ``train``."""
     n_trees = min(settings.unwatched_rounds, settings.max_rounds)
-    return _assemble(train, list(chain.from_iterable(_grow(train, settings, n_trees, objective))), settings)
+    trees = [tree for grown in _grow(train, settings, n_trees, objective) for tree in grown]
+    return BoostedTrees.of(train.sparkSession, trees, settings)
 
 
 def fit_with_early_stopping(train: DataFrame, watched: DataFrame, settings: ModelSettings) -> StoppedFit:
@@ -84,18 +82,11 @@ def fit_with_early_stopping(train: DataFrame, watched: DataFrame, settings: Mode
             trees += grown
             if len(trees) <= min(settings.patience + 1, settings.max_rounds):
                 continue
-            # MLlib reports twice the log loss, and its first entry is the constant tree alone.
-            doubled = _assemble(train, trees, settings).ensemble.evaluateEachIteration(watched)
-            losses = [loss / 2 for loss in doubled[1:]]
+            losses = loss_after_each(trees, settings.learning_rate, watched)
             best, stop = stopping_point(losses, settings.patience)
             if stop:
                 break
-    return StoppedFit(_assemble(train, trees[: best + 1], settings), tuple(losses[:stop]))
-
-
-def _assemble(train: DataFrame, trees: list[Tree], settings: ModelSettings) -> BoostedTrees:
-    weights = [1.0] + [settings.learning_rate] * (len(trees) - 1)
-    return BoostedTrees(as_ensemble(train.sparkSession, trees, weights), settings.inputs)
+    return StoppedFit(BoostedTrees.of(train.sparkSession, trees[: best + 1], settings), tuple(losses[:stop]))
 
 
 def _labelled_vectors(rows: DataFrame, settings: ModelSettings) -> tuple[DataFrame, int, int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from turfcast.functions.numeric import clip, nan_to_null
 from turfcast.functions.scoring import EPSILON
 from turfcast.operators.reshape import small_table
+from turfcast.settings import ModelSettings
 from turfcast.sources.schemas import require_columns
 
+Tree = DecisionTreeRegressionModel
+
 VECTOR = "features"
 TOP_INPUTS = 10
 
@@ -31,20 +35,24 @@ def input_array(inputs: Sequence[str]) -> Column:
     return F.array(*(F.coalesce(value, F.lit(MISSING)) for value in values))
 
 
-def as_ensemble(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTClassificationModel:
-    """MLlib's own boosted classifier for a weighted sum of trees that predict log odds.
+def _ensemble_of(spark: SparkSession, trees: Sequence[Tree], learning_rate: float) -> JavaObject:
+    """MLlib's own boosted classifier for a constant tree followed by trees that correct its log odds.
 
     Its constructor is public but has no Python wrapper. It doubles its sum before applying the
     logistic function, so the weights are halved.
     """
     gateway, ml = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml
     members = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
-    halves = gateway.new_array(gateway.jvm.double, len(trees))
-    for i, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        members[i], halves[i] = tree._java_obj, weight / 2
-    return GBTClassificationModel._from_java(ml.classification.GBTClassificationModel("boosted_trees", members, halves))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i], weights[i] = tree._java_obj, (learning_rate if i else 1.0) / 2
+    return ml.classification.GBTClassificationModel("boosted_trees", members, weights)
+
+
+def loss_after_each(trees: Sequence[Tree], learning_rate: float, labelled: DataFrame) -> list[float]:
+    """The log loss on labelled vectors after each of the trees that follow the constant one."""
+    doubled = _ensemble_of(labelled.sparkSession, trees, learning_rate).evaluateEachIteration(labelled._jdf)
+    return [loss / 2 for loss in doubled][1:]
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,11 @@ class BoostedTrees:
     ensemble: GBTClassificationModel
     inputs: tuple[str, ...]
 
+    @classmethod
+    def of(cls, spark: SparkSession, trees: Sequence[Tree], settings: ModelSettings) -> BoostedTrees:
+        """Put the trees that boosting with these settings grew together."""
+        return cls(GBTClassificationModel(_ensemble_of(spark, trees, settings.learning_rate)), settings.inputs)
+
     @classmethod
     def load(cls, path: str, inputs: Sequence[str]) -> BoostedTrees:
         """Read what :meth:`save` wrote."""

@@ -111,12 +111,14 @@ class Groups:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: _Cuts | None = None
+    n_rows: int
+    cuts: _Cuts | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Groups:
         """Find the groups that are too large for one task. Counts ``rows`` and then samples them."""
-        return cls(tuple(keys), tuple(order), _find_cuts(rows.select(*keys, *order), len(keys)))
+        n_rows = rows.count()
+        return cls(tuple(keys), tuple(order), n_rows, _find_cuts(rows.select(*keys, *order), len(keys), n_rows))
 
     @property
     def has_large(self) -> bool:
@@ -148,7 +150,7 @@ class Groups:
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """Lay ``rows`` out for repeated calls of :meth:`join`, large groups spread over several tasks."""
-        return spread(self._with_piece(rows), *self._partition)
+        return spread(self._with_piece(rows), *self._partition, n_rows=self.n_rows)
 
     def join(self, partitioned: DataFrame, per_group: DataFrame) -> DataFrame:
         """Inner-join rows from :meth:`partitioned`, which neither move nor get sorted, with one row per group."""
@@ -251,9 +253,8 @@ def careers_of(rows: DataFrame) -> Groups:
     return Groups.measure(rows, ["horse_id"], ["race_date", "race_id"])
 
 
-def _find_cuts(points: DataFrame, n_keys: int) -> _Cuts | None:
+def _find_cuts(points: DataFrame, n_keys: int, n_rows: int) -> _Cuts | None:
     """Where to cut rows whose first ``n_keys`` columns are the keys and whose other columns are the order."""
-    n_rows = points.count()
     piece_rows = int(points.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     n_pieces = min(n_rows // piece_rows, MAX_PIECES)
     if n_pieces < 2:

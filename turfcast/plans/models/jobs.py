@@ -46,6 +46,11 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, folder, "predictions")
 
 
+def backtest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check in ten quantile bins whether the backtest's probabilities come true, beside the market's."""
+    return _backtest(spark, data_dir).calibration()
+
+
 def holdout_stopping_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest with early stopping on the last 90 training days, so the scored rows decide nothing."""
     metrics = _backtest(spark, data_dir, HOLDOUT_DAYS).metrics()

@@ -20,6 +20,7 @@ from turfcast.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
+MIN_SPREAD_ROWS = 50_000
 
 # No result depends on these two sets, so the jobs also run in a session that was set up elsewhere.
 STARTUP_SETTINGS = {
@@ -124,9 +125,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for rows that are few but costly, which adaptive execution would bunch up."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` in a way that adaptive execution leaves alone, less finely if ``n_rows`` are few."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(n_tasks if n_rows is None else min(n_tasks, 1 + n_rows // MIN_SPREAD_ROWS), *keys)
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]) -> list[Outcome]:
