@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined_result
-from tests.racing import frame
+from tests.racing import frame, runner
 from turfcast.functions.scoring import METRICS
 from turfcast.operators.audits import audit_columns
 from turfcast.operators.correlations import pairwise_correlations
 from turfcast.operators.distributions import area_under_roc, pooled_calibration
 from turfcast.operators.markets import outcomes_from_scores, probabilities_from_scores
+from turfcast.operators.power_margin import remove_margin_by_power
 from turfcast.operators.scorecards import summarise_folds
 from turfcast.plans.diagnostics.jobs import approx_feature_quantiles
 from turfcast.plans.forecasts import jobs
 from turfcast.plans.quality.jobs import approx_activity_profile
+from turfcast.sources.tables import read_table
 
 
 def scored(spark, scores):
@@ -36,6 +38,18 @@ def test_softmax_takes_scores_of_any_size(spark):
     assert [row.win_prob for row in shares.collect()] == pytest.approx([0.422319, 0.422319, 0.155362], abs=1e-6)
 
 
+def test_crowded_races_get_the_same_exponent_from_passes_over_their_rows(spark, odd_dir):
+    by_passes = remove_margin_by_power(read_table(spark, odd_dir, "runners"), listed_rows=6)
+    assert_same_rows(by_passes, defined_result("power_margin_removal", odd_dir))
+
+
+def test_the_exponent_is_found_for_extreme_books(spark):
+    books = [[2.0, 2.0], [1.01, 1.01, 1.01], [1 + 1e-7, 5.0], [1e300, 1e200], [1.0001, 1.0002, 1e9]]
+    rows = [runner(r, "2024-01-01", h, sp_odds=odds) for r, book in enumerate(books) for h, odds in enumerate(book)]
+    totals = remove_margin_by_power(frame(spark, rows)).groupBy("race_id").sum("power_prob")
+    assert [total for _, total in totals.collect()] == pytest.approx([1] * len(books), abs=1e-11)
+
+
 def test_a_value_on_a_bin_edge_goes_to_the_lower_bin(spark):
     rows = spark.createDataFrame(zip([0.1, 0.2, 0.2, 0.2, 0.9], [0, 0, 1, 0, 1]), "prob double, win int")
     bins = sorted(pooled_calibration(rows, "prob", n_bins=2).collect())

@@ -76,7 +76,7 @@ def test_loading_drops_a_time_of_day_and_accepts_whole_floats(spark, tmp_path):
 @pytest.mark.parametrize(
     ("changes", "complaint"), [({"horse_id": None}, "horse_id is null in 1 rows"), ({"win": 2}, "win is neither")]
 )
-def test_loading_rejects_rows_that_break_the_contract(spark, tmp_path, changes, complaint):
+def test_loading_rejects_missing_keys_and_bad_labels(spark, tmp_path, changes, complaint):
     with pytest.raises(ValueError, match=complaint):
         load_one(spark, tmp_path, **changes)
 

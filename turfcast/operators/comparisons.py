@@ -26,8 +26,8 @@ POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(1
 def compare_model_pairs(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Every two models side by side, on only the runners that both forecast.
 
-    A runner has one distinct forecast per model, so it adds at most once to each output row, and
-    those contributions are summed per race before they are shuffled.
+    A runner has one distinct forecast per model, so the join grows with the number of models and
+    never with the size of a race or of a model's output.
     """
     matches = settled(forecasts, results).select(*RUNNER_KEY, "win", "model_name", "prob")
     first, second = (

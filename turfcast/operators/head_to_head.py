@@ -59,7 +59,7 @@ def _as(side: str, runners: DataFrame) -> DataFrame:
 
 
 def _paired(runners: DataFrame) -> DataFrame:
-    return _as("first", runners).join(_as("second", runners).hint("shuffle_hash"), RACE).where("first < second")
+    return _as("first", runners).join(_as("second", runners).hint("merge"), RACE).where("first < second")
 
 
 def _records_from_pairs(encounters: DataFrame, pairs: Groups) -> DataFrame:

@@ -10,24 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfcast.functions.odds import usable_odds
-from turfcast.operators.groups import races_of
-from turfcast.session import checkpointed
+from turfcast.session import broadcast_if_small, checkpointed
 from turfcast.sources.schemas import RUNNER_KEY
 
+# A race of up to this many rows is gathered into an array.
+LISTED_ROWS = 1_000
+
 MAX_STEPS = 100
 
 # Each step doubles the correct digits, so after one this small only rounding error is left.
 TOLERANCE = 1e-8
 
 
-def remove_margin_by_power(results: DataFrame) -> DataFrame:
+def remove_margin_by_power(results: DataFrame, listed_rows: int = LISTED_ROWS) -> DataFrame:
     """Power and proportional probabilities of the runners priced above 1, in races with at least two of them."""
     priced = results.where(usable_odds("sp_odds") > 1).select(*RUNNER_KEY, "sp_odds")
-    races = races_of(results)
-    runners = races.distinct(priced)
-    solved = _solve_in_place(runners.where(~races.is_large()))
-    if races.has_large:
-        solved = solved.unionByName(_solve_by_passes(runners.where(races.is_large())))
+    crowded = broadcast_if_small(priced.groupBy("race_id").count().where(F.col("count") > listed_rows))
+    if crowded.isEmpty():
+        solved = _solve_in_place(priced)
+    else:
+        small, large = (priced.join(crowded, "race_id", kind) for kind in ("left_anti", "left_semi"))
+        solved = _solve_in_place(small).unionByName(_solve_by_passes(large))
     chance = 1 / F.col("sp_odds")
     return solved.select(
         *RUNNER_KEY,
@@ -48,7 +51,7 @@ def _first_estimate() -> Column:
 
 
 def _solve_in_place(runners: DataFrame) -> DataFrame:
-    """Solve races that are known to be small, each within one row and with no further shuffle."""
+    """Solve races that are known to be small, each within one row."""
 
     def refine(estimate: Column, _: Column) -> Column:
         def add(sums: Column, log_odds: Column) -> Column:
@@ -59,23 +62,21 @@ def _solve_in_place(runners: DataFrame) -> DataFrame:
         return F.when(estimate["settled"], estimate).otherwise(refined)
 
     exponent = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), _first_estimate(), refine)["k"]
+    overround = F.aggregate("field.sp_odds", F.lit(0.0), lambda total, odds: total + 1 / odds)
     return (
         runners.groupBy("race_id")
-        .agg(
-            F.collect_list(F.struct("horse_id", "sp_odds")).alias("field"),
-            F.collect_list(F.log("sp_odds")).alias("logs"),
-            F.sum(1 / F.col("sp_odds")).alias("overround"),
-        )
+        .agg(F.sort_array(F.collect_set(F.struct("horse_id", "sp_odds"))).alias("field"))
         .where(F.size("field") >= 2)
-        .withColumn("exponent", exponent)
+        .withColumn("logs", F.transform("field.sp_odds", lambda odds: F.log(odds)))
+        .withColumns({"exponent": exponent, "overround": overround})
         .select("race_id", "overround", "exponent", F.inline("field"))
     )
 
 
 def _solve_by_passes(runners: DataFrame) -> DataFrame:
-    """Solve the few races too large for one task, with one aggregation over their rows per step."""
-    runners = checkpointed(runners)
-    races = checkpointed(
+    """Solve races of any size, with one aggregation over their rows per step."""
+    runners = checkpointed(runners.distinct())
+    races = broadcast_if_small(
         runners.groupBy("race_id")
         .agg(F.count("*").alias("n"), F.sum(1 / F.col("sp_odds")).alias("overround"))
         .where(F.col("n") >= 2)
@@ -86,7 +87,6 @@ def _solve_by_passes(runners: DataFrame) -> DataFrame:
     for _ in range(MAX_STEPS):
         if races.where(~F.col("estimate.settled")).isEmpty():
             break
-        with_estimate = runners.join(F.broadcast(races), "race_id")
-        races = checkpointed(with_estimate.groupBy("race_id", "overround").agg(refined.alias("estimate")))
-    exponents = races.select("race_id", "overround", F.col("estimate.k").alias("exponent"))
-    return runners.join(F.broadcast(exponents), "race_id")
+        with_estimate = runners.join(races, "race_id")
+        races = broadcast_if_small(with_estimate.groupBy("race_id", "overround").agg(refined.alias("estimate")))
+    return runners.join(races, "race_id").withColumn("exponent", F.col("estimate.k")).drop("estimate")

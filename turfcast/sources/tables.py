@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_results(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A results table from Parquet or from CSV with a header, checked against the input contract.
+    """A results table from Parquet or from CSV with a header, checked before anything is built on it.
 
     Raises ``ValueError`` if a column is missing, if a required value is null, or if a label is
     neither 0 nor 1. For files whose bad lines should be set aside instead, see ``result_files``.
