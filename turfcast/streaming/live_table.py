@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turfcast.session import rolling_checkpoint
+from turfcast.files import Files
+from turfcast.session import new_work_folder
 from turfcast.sources.schemas import TABLES, ddl
 from turfcast.sources.stored_table import StoredTable
 from turfcast.sources.tables import table_path
@@ -55,19 +56,11 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Keep the table current in the background, on a trigger such as ``processingTime="1 minute"``."""
-
-        def apply_once_computed(batch: DataFrame, batch_id: int) -> None:
-            # Spark's state only advances when every partition of the batch has been computed.
-            with rolling_checkpoint(self.spark) as keep:
-                batch = keep(batch)
-                if not (batch.isEmpty() and self.table.exists()):
-                    self.apply(batch, batch_id)
-
         writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(apply_once_computed)
+            .foreachBatch(self._take_in)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -76,15 +69,30 @@ class LiveTable(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.read()
 
-    def with_stored_totals(self, additions: DataFrame, batch_id: int) -> DataFrame:
-        """One batch's ``additions``, one row per key, stacked on the stored rows they must be added to.
+    def with_stored_totals(self, additions: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's ``additions``, one row per key, stacked on the stored rows they must be added to.
 
         Totals cannot be added twice, so each stored row carries the ``batch_id`` that last changed
-        it, and keys that have seen this batch are left out.
+        it, and keys that have seen this batch get no addition.
         """
         additions = additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if not self.table.exists():
             return additions
-        key, stored = list(self.key), self.table.read()
-        due = additions.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
-        return due.unionByName(stored.join(due, key, "left_semi"))
+        key = list(self.key)
+        stored = self.table.read().join(batch.select(key).distinct(), key, "left_semi")
+        return stored.unionByName(additions.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti"))
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch out and apply the written copy.
+
+        That computes the batch exactly once, as Spark's state requires. The copy also has a known
+        size and belongs to the ordinary session, in which adaptive execution is not switched off.
+        """
+        folder = new_work_folder(self.spark, "batch")
+        try:
+            batch.write.parquet(folder)
+            copy = self.spark.read.schema(batch.schema).parquet(folder)
+            if not (copy.isEmpty() and self.table.exists()):
+                self.apply(copy, batch_id)
+        finally:
+            Files(self.spark).remove(folder)

@@ -66,7 +66,7 @@ class LiveHorseForm(LiveTable):
         )
         totals = batch.groupBy("horse_id").agg(F.count("*").alias("starts"), F.sum("win").alias("wins"))
         self.table.upsert(
-            self.with_stored_totals(totals.join(latest, "horse_id"), batch_id)
+            self.with_stored_totals(totals.join(latest, "horse_id"), batch, batch_id)
             .groupBy("horse_id")
             .agg(
                 F.sum("starts").alias("starts"),
