@@ -92,8 +92,8 @@ def fit_with_early_stopping(train: DataFrame, watched: DataFrame, settings: Mode
 def _labelled_vectors(rows: DataFrame, settings: ModelSettings) -> tuple[DataFrame, int, int]:
     """The rows as MLlib takes them, their number and how many are positive.
 
-    Rows are placed and ordered by their key. MLlib samples by position, so this makes a fit depend
-    on the seed alone, not on the input's order or on a task being retried.
+    Rows are placed and ordered by their key. MLlib samples by position, so this keeps a fit from
+    depending on the input's order or on a task being retried.
     """
     require_columns(rows, [*RUNNER_KEY, *settings.inputs, settings.label])
     n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col(settings.label) == 1)).first()
@@ -136,8 +136,8 @@ def _grow(train: DataFrame, settings: ModelSettings, n_trees: int, objective: Ob
 def _constant_tree(spark: SparkSession, value: Column, n_inputs: int) -> Tree:
     """A single leaf, since an MLlib ensemble has no other place for an intercept."""
     anything = array_to_vector(F.array_repeat(F.lit(0.0), n_inputs))
-    example = spark.range(1, numPartitions=1).select(anything.alias(VECTOR), value.alias("label"))
-    return DecisionTreeRegressor(maxDepth=0).fit(example)
+    examples = spark.range(2, numPartitions=1).select(anything.alias(VECTOR), value.alias("label"))
+    return DecisionTreeRegressor(maxDepth=0, maxBins=2).fit(examples)
 
 
 def _tree_grower(settings: ModelSettings, n_trees: int, seed: int) -> RandomForestRegressor:

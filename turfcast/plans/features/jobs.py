@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from turfcast.operators import form, head_to_head, relative_form, strike_rates
 from turfcast.operators.features import FEATURES, build_entry_features
 from turfcast.session import new_work_folder
+from turfcast.settings import FeatureSettings
 from turfcast.sources.schemas import RUNNER_KEY
 from turfcast.sources.tables import read_table
 from turfcast.stores.features import FeatureStore
 
 
-def _built_store(spark: SparkSession, data_dir: str) -> FeatureStore:
+def _built_store(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> FeatureStore:
     store = FeatureStore(spark, new_work_folder(spark, "features"))
-    store.replace(read_table(spark, data_dir, "runners"))
+    store.replace(read_table(spark, data_dir, "runners"), settings)
     return store
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Build and store every runner's ten form, strike-rate and market features, with cold-start defaults."""
-    return _built_store(spark, data_dir).read()
+    return _built_store(spark, data_dir, settings).read()
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

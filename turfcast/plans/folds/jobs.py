@@ -19,10 +19,10 @@ from turfcast.sources.tables import read_table
 SWEPT_SCHEMES = tuple(FoldSettings(*spans) for spans in product((6, 12, 24), (1, 3, 6), (0, 7)))
 
 
-def fold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_calendar(spark: SparkSession, data_dir: str, settings: FoldSettings = FoldSettings()) -> DataFrame:
     """List the expanding walk-forward folds that fit the results, with the runners in each part."""
     results = read_table(spark, data_dir, "runners")
-    return folds.fold_sizes(results, folds.folds_of(results))
+    return folds.fold_sizes(results, folds.folds_of(results, settings))
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,29 +14,32 @@ from turfcast.models.tipster import CARDS_SHEET, Tipster, publish_cards
 from turfcast.plans.features.jobs import feature_table
 from turfcast.report import run_report, summarise_report
 from turfcast.session import new_work_folder
-from turfcast.settings import ModelSettings
+from turfcast.settings import ModelSettings, Settings
 from turfcast.sources.csv_files import TIME_ORDER, Sheet, export_csv, read_export
 from turfcast.sources.tables import read_table, table_path
 
 
-def _backtest(spark: SparkSession, data_dir: str, holdout_days: int | None = None) -> Backtest:
-    return run_backtest(feature_table(spark, data_dir), new_work_folder(spark, "backtest"), holdout_days=holdout_days)
+def _backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), holdout_days: int | None = None
+) -> Backtest:
+    features = feature_table(spark, data_dir, settings.features)
+    return run_backtest(features, new_work_folder(spark, "backtest"), settings, holdout_days)
 
 
 def _latest_split(spark: SparkSession, data_dir: str) -> Split:
     return Split.latest(feature_table(spark, data_dir))
 
 
-def full_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run_report(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Go from results to features, backtest and CSV reports in one run, and return its headline figures."""
     output_folder = new_work_folder(spark, "full-run")
-    run_report(spark, table_path(data_dir, "runners"), output_folder)
+    run_report(spark, table_path(data_dir, "runners"), output_folder, settings)
     return summarise_report(spark, output_folder)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit boosted trees afresh on each fold's past and compare them with the market on its future."""
-    return _backtest(spark, data_dir).scorecard()
+    return _backtest(spark, data_dir, settings).scorecard()
 
 
 def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def backtest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_stopping_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest with early stopping on the last 90 training days, so the scored rows decide nothing."""
-    metrics = _backtest(spark, data_dir, HOLDOUT_DAYS).metrics()
+    metrics = _backtest(spark, data_dir, holdout_days=HOLDOUT_DAYS).metrics()
     return metrics.select("fold", "n_fit", "n_stop", "n_val", "best_round", "model_log_loss", "market_log_loss")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import Groups, careers_of, races_of
+from turfcast.operators.groups import careers_of, races_of
 from turfcast.session import cached, checkpointed
 from turfcast.sources.schemas import RUNNER_KEY
 
@@ -24,10 +24,8 @@ def horse_strengths(results: DataFrame, iterations: int = 20) -> DataFrame:
     load = (F.sum("win") / F.sum("strength")).alias("load")
     strength = ((1 + F.sum("win")) / (1 + F.sum("load"))).alias("strength")
 
-    def laid_out(groups: Groups) -> DataFrame:
-        return groups.partitioned(results.dropDuplicates(RUNNER_KEY)).drop(*set(results.columns) - {*RUNNER_KEY, "win"})
-
-    with cached(laid_out(careers)) as by_horse, cached(laid_out(races)) as by_race:
+    starts = results.select(*RUNNER_KEY, "race_date", "win").distinct()
+    with cached(careers.partitioned(starts)) as by_horse, cached(races.partitioned(starts)) as by_race:
         horses = by_horse.groupBy("horse_id").agg(*record, F.lit(1.0).alias("strength"))
         for remaining in reversed(range(iterations)):
             loads = careers.join(by_horse, horses.select("horse_id", "strength")).groupBy("race_id").agg(load)

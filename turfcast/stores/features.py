@@ -49,7 +49,8 @@ class FeatureStore:
         """Build the features of a whole results table and store them in place of any earlier ones."""
         require_columns(results, RUNNERS)
         settings = pin_defaults(results, settings)
-        features = build_features(results.select(*RUNNERS), settings)
+        # Files in date order let a fold skip the pages of other dates, and need no further shuffle.
+        features = build_features(results.select(*RUNNERS), settings).sortWithinPartitions("race_date")
         self._table.replace(as_first_version(features), settings=asdict(settings))
 
     def settings(self) -> FeatureSettings:
