@@ -8,10 +8,11 @@ import pytest
 
 from tests.compare import assert_same_rows, defined_result
 from tests.racing import frame, runner
+from turfcast.operators.components import connected_components
 from turfcast.operators.head_to_head import record_against_rivals
 from turfcast.plans.ratings.jobs import form_line_components
 from turfcast.ratings.elo import monthly_elo
-from turfcast.ratings.form_lines import connected_components, linked_groups
+from turfcast.ratings.form_lines import linked_groups
 from turfcast.sources.tables import read_table
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turfcast.operators.components import connected_components
 from turfcast.operators.groups import Groups, group_size, overall, races_of
-from turfcast.operators.reshape import stacked
-from turfcast.session import checkpointed, staged
+from turfcast.session import checkpointed
 
 
 def linked_groups(results: DataFrame) -> DataFrame:
@@ -32,35 +32,3 @@ def linked_groups(results: DataFrame) -> DataFrame:
         group_races=overall(F.sum, "races_anchored"),
     )
     return described.drop("label", "races_anchored")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` with a ``neighbour`` other than itself a ``label``: one node of its component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to whichever
-    of itself and its neighbours hashes lowest. The graph shrinks by a constant factor each time, so
-    even a long chain needs only a logarithmic number of steps.
-    """
-    moves = []
-    edges = _simple(edges)
-    while not edges.isEmpty():
-        ends = ("node", "neighbour")
-        candidates = edges.select(stacked({"node": F.col(a), "label": F.col(b)} for a in ends for b in ends))
-        lowest = F.min_by("label", F.xxhash64(F.lit(len(moves)), "label"))
-        # A written table has a known size. A checkpoint inherits an estimate, which these joins would cube each time.
-        moves.append(staged(candidates.groupBy("node").agg(lowest.alias("label"))))
-        for end in ends:
-            edges = edges.join(moves[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-        edges = _simple(edges)
-
-    labels = moves.pop() if moves else edges.toDF("node", "label")
-    for move in reversed(moves):
-        followed = move.join(labels.toDF("label", "final"), "label", "left")
-        labels = checkpointed(followed.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ordered = [F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")]
-    return checkpointed(edges.where(F.col("node") != F.col("neighbour")).select(ordered).distinct())

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from turfcast.files import Files
@@ -102,17 +102,39 @@ def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
 
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, for rows whose readers want only some columns or dates."""
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, "staged")
+    """Like :func:`checkpointed`, but as Parquet, for rows whose readers want only some columns or dates.
+
+    The copy stays, since the result may be read at any later time. See :func:`scratch_tables` otherwise.
+    """
+    return _written(rows, new_work_folder(rows.sparkSession, "staged"), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A :func:`staged` whose copies are removed at the end of the block."""
+    folders = []
+
+    def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+        folder = new_work_folder(spark, "staged")
+        folders.append(folder)
+        return _written(rows, folder, partition_by)
+
+    try:
+        yield stage
+    finally:
+        for folder in folders:
+            Files(spark).remove(folder)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Iterable[str]) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are computed again."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
