@@ -65,10 +65,10 @@ def scan_licences(
 
     def findings(words: Column) -> Column:
         def proposals(at: Column) -> Column:
-            return F.transform(
-                index[words[at]],
-                lambda posting: F.struct((at - posting["offset"]).alias("start"), posting["template"].alias("template")),
-            )
+            def proposal(posting: Column) -> Column:
+                return F.struct((at - posting["offset"]).alias("start"), posting["template"].alias("template"))
+
+            return F.transform(index[words[at]], proposal)
 
         def summary(notices: Column) -> Column:
             return F.struct(

@@ -35,7 +35,8 @@ NOTICES = (
         "bsd", "[Redistribution and use in source and binary forms], with or without modification, [are permitted]"
     ),
     Template(
-        "isc", "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"
+        "isc",
+        "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]",
     ),
     Template("gpl-2", "under the [GNU General Public License], [version 2]"),
     Template("gpl-3", "under the [GNU General Public License], [version 3]"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 MESSAGE = "to long, sender long, kind string, parts array<binary>, amount double"
 _ARROW_MESSAGE = pa.schema(
-    {"to": pa.int64(), "sender": pa.int64(), "kind": pa.string(), "parts": pa.list_(pa.binary()), "amount": pa.float64()}
+    dict(to=pa.int64(), sender=pa.int64(), kind=pa.string(), parts=pa.list_(pa.binary()), amount=pa.float64())
 )
 _WORDS = "w"
 

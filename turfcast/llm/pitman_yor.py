@@ -217,7 +217,8 @@ class _Sampler:
     def count_pairs(self, cell: int, inbox: pa.Table) -> Iterator[dict]:
         """Tell the ledgers each word's totals here, and keep the repeated pairs, whose seating alone can vary."""
         pairs = self._merge_requests(inbox)
-        customers, n_pairs = (_per_word(pairs.ends, each, len(pairs.words)) for each in (pairs.counts, pairs.counts > 0))
+        customers = _per_word(pairs.ends, pairs.counts, len(pairs.words))
+        n_pairs = _per_word(pairs.ends, pairs.counts > 0, len(pairs.words))
         repeated = pairs.counts > 1
         varies = _per_word(pairs.ends, repeated, len(pairs.words)) > 0
         for ledger, at in split_by(pairs.ledger_of_word):

@@ -157,7 +157,8 @@ def decode(lists: pa.ListArray, model: PieceModel) -> pa.Array:
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words and their number per text. A word is a run of spaces and what follows; no piece spans two."""
-    spaced = [b" " + text if text else b"" for text in pc.replace_substring(texts, SPACE_MARK, " ").cast("binary").tolist()]
+    plain = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary())
+    spaced = [b" " + text if text else b"" for text in plain.to_pylist()]
     data, text_starts = b"".join(spaced), offsets_of([len(text) for text in spaced])
     is_space = np.frombuffer(data + b" ", np.uint8) == ord(" ")
     starts_word = np.concatenate([[True], is_space[1:] & ~is_space[:-1]])
@@ -172,7 +173,8 @@ def _encode_words(words: pa.Array, model: PieceModel) -> pa.ListArray:
     letters = pc.binary_join(list_array(np.array([len(words)]), words), pa.scalar("", words.type))[0].as_py()
     symbols = model.symbol_of_point[np.frombuffer(letters.encode("utf-32-le"), np.uint32)]
     is_flat, offsets = lengths <= MAX_FLAT_WORD, offsets_of(lengths)
-    numbers, merged = _merge_in_rounds(np.flatnonzero(is_flat), lengths[is_flat], symbols[is_flat.repeat(lengths)], model)
+    flat_symbols = symbols[is_flat.repeat(lengths)]
+    numbers, merged = _merge_in_rounds(np.flatnonzero(is_flat), lengths[is_flat], flat_symbols, model)
     for number in np.flatnonzero(~is_flat):
         numbers.append([number])
         merged.append(pa.array([_merge_from_heap(symbols[offsets[number] : offsets[number + 1]], model)]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,12 +74,13 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     A URL that is null or has no ``://`` has an empty host and path. Of equally long rules a block
     wins. Where no rule fits, the last two are null. Other columns stay, except any of these four names.
     """
-    listed = ({"host": rule.host.encode().lower().decode(), "path": rule.path, "verdict": rule.verdict} for rule in rules)
+    listed = (asdict(rule) | {"host": rule.host.encode().lower().decode()} for rule in rules)
     table = constant_rows(listed, "host string, path string, verdict string")
 
     def ruling(host: Column, path: Column) -> Column:
         def fits(rule: Column) -> Column:
-            return F.concat(F.lit("."), host).endswith(F.concat(F.lit("."), rule["host"])) & path.startswith(rule["path"])
+            in_domain = F.concat(F.lit("."), host).endswith(F.concat(F.lit("."), rule["host"]))
+            return in_domain & path.startswith(rule["path"])
 
         def ranked(rule: Column) -> Column:
             name = F.concat(rule["host"], rule["path"])
@@ -101,10 +102,10 @@ def fit_url_model(examples: DataFrame, settings: UrlModelSettings = UrlModelSett
     A URL counts once per verdict however often it repeats, and null is the empty URL. Unless both
     verdicts occur among the URLs kept for calibration, the model gives every URL 0.5.
     """
-    judged = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
+    judged, rejected = examples.where(F.col("verdict").isin(ALLOW, BLOCK)), F.col("verdict") == BLOCK
     calibrates = F.pmod(F.xxhash64("url"), F.lit(settings.calibrate_every)) == 0
     with scratch_tables(examples.sparkSession) as keep:
-        urls = keep(judged.select(or_empty("url").alias("url"), (F.col("verdict") == BLOCK).alias("rejected")).distinct())
+        urls = keep(judged.select(or_empty("url").alias("url"), rejected.alias("rejected")).distinct())
         grams = keep(_count_grams(urls.where(~calibrates), settings))
         model = UrlModel(staged(_weight_differences(grams)), settings.max_order)
         held = urls.where(calibrates).withColumn("url_key", _url_key())
@@ -206,9 +207,8 @@ def _weight_differences(grams: DataFrame) -> DataFrame:
         return F.aggregate(levels, F.lit(1 / ALPHABET), interpolate)
 
     length, levels = F.length("substring"), F.col("levels")
-    suffixes = grams.select("rejected", "substring", F.explode(F.sequence(F.lit(1), length)).alias("length")).withColumn(
-        "suffix", F.struct("rejected", F.right("substring", "length").alias("substring"))
-    )
+    suffixes = grams.select("rejected", "substring", F.explode(F.sequence(F.lit(1), length)).alias("length"))
+    suffixes = suffixes.withColumn("suffix", F.struct("rejected", F.right("substring", "length").alias("substring")))
     known = grams.select(F.struct("rejected", "substring").alias("suffix"), "count", "total", "variety")
     own = levels[length - 1]
     passed_down = own["variety"] / (own["total"] + own["variety"]) * smoothed(F.slice(levels, 1, length - 1))
@@ -221,7 +221,8 @@ def _weight_differences(grams: DataFrame) -> DataFrame:
     share = F.col("variety") / (F.col("total") + F.col("variety"))
     as_context = grams.select("rejected", "context", F.log(share), "total").distinct()
     signed = F.when(F.col("rejected"), F.col("weight")).otherwise(-F.col("weight"))
-    return as_continuation.union(as_context).groupBy("substring").agg(F.sum(signed).alias("weight"), F.sum("n").alias("n"))
+    either_role = as_continuation.union(as_context)
+    return either_role.groupBy("substring").agg(F.sum(signed).alias("weight"), F.sum("n").alias("n"))
 
 
 def _ratios(pages: DataFrame, model: UrlModel) -> DataFrame:
