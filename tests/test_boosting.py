@@ -6,10 +6,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from turfcast import session
 from turfcast.functions.scoring import log_loss
+from turfcast.models import boosting
 from turfcast.models.boosting import fit_trees, fit_with_early_stopping, stopping_point
 from turfcast.models.experiments import with_donor
 from turfcast.models.explanations import explain
@@ -77,14 +80,15 @@ def test_the_model_comes_close_to_the_truth_and_holds_only_its_best_trees(fit, h
     assert fit.model.rounds == fit.losses.index(min(fit.losses)) + 1 == len(fit.losses) - SETTINGS.patience
 
 
-def test_one_tree_per_pass_is_textbook_newton_boosting(train):
+@pytest.mark.parametrize(("learning_rate", "n_trees"), [(0.05, 23), (0.10, 3)])
+def test_every_tree_takes_one_textbook_newton_step_at_the_given_rate(train, learning_rate, n_trees):
     two_kinds = train.withColumn("kind", (F.col("truth") > 0.3).cast("int"))
-    settings = ModelSettings(("kind",), unwatched_rounds=3, row_fraction=1, input_fraction=1, trees_per_pass=1)
+    settings = ModelSettings(("kind",), unwatched_rounds=n_trees, learning_rate=learning_rate, row_fraction=1)
     scored = fit_trees(two_kinds, settings).score(two_kinds)
     overall = train.agg(F.avg("win")).first()[0]
     for _, rate, found in scored.groupBy("kind").agg(F.avg("win"), F.max("log_odds")).collect():
         log_odds = math.log(overall / (1 - overall))
-        for _ in range(3):
+        for _ in range(n_trees):
             prob = 1 / (1 + math.exp(-log_odds))
             log_odds += settings.learning_rate * (rate - prob) / (prob * (1 - prob))
         assert found == pytest.approx(log_odds, abs=1e-3)
@@ -98,6 +102,23 @@ def test_a_fit_depends_on_the_seed_but_not_on_the_order_of_rows(train, held_out)
     assert fit_with_early_stopping(train, held_out, replace(short, seed=1)).losses != losses
 
 
+def test_a_fit_in_several_tasks_does_not_depend_on_the_size_of_the_cluster(train, held_out, configure, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 2_000)
+    curves = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        curves.append(fit_with_early_stopping(train, held_out, replace(SETTINGS, max_rounds=3)).losses)
+    assert curves[0] == pytest.approx(curves[1], rel=1e-12)
+
+
+def test_the_training_rows_are_written_once_per_twenty_trees(train, monkeypatch):
+    written, write = [], session.checkpointed
+    monkeypatch.setattr(session, "checkpointed", lambda rows: written.append(rows) or write(rows))
+    assert fit_trees(train, replace(SETTINGS, unwatched_rounds=21, leaves=2)).rounds == 21
+    assert len(written) == 2
+
+
 def test_rows_with_one_label_still_give_probabilities_and_no_rows_a_clear_error(train):
     short = replace(SETTINGS, unwatched_rounds=2)
     scored = fit_trees(train.where("win = 0"), short).score(train)

@@ -1,9 +1,8 @@
 """Gradient boosting with early stopping, on top of MLlib's distributed regression trees.
 
-``GBTClassifier`` cannot be continued or given a patience, so it would have to grow every tree
-before the best one is known, and it reads the data once per level of every single tree. Here each
-pass asks MLlib for several trees at once, fitted to the Newton residuals of the model so far, and
-training ends as soon as the patience runs out. Rows stay on the executors throughout.
+``GBTClassifier`` cannot be continued or given a patience, and adds its first tree at full weight. Here
+each boosting round asks MLlib for one tree, fitted to the Newton residuals that all earlier trees left,
+and training ends as soon as the patience runs out. Rows stay on the executors throughout.
 """
 
 from __future__ import annotations
@@ -12,35 +11,38 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfcast.models.trees import VECTOR, BoostedTrees, Tree, input_array, loss_after_each
-from turfcast.session import rolling_checkpoint
+from turfcast.models.trees import VECTOR, BoostedTrees, Tree, input_array, with_trees_added
+from turfcast.session import cached, rolling_checkpoint
 from turfcast.settings import ModelSettings
 from turfcast.sources.schemas import RUNNER_KEY, require_columns
 
-# A task of fewer rows costs more to schedule than to run; one of more no longer fits in memory.
+# A task of fewer rows costs more to schedule than to run; one of more no longer fits in memory. Between
+# the two, rows are spread over a fixed number of tasks, since the cluster's size must not shape a model.
 MIN_TASK_ROWS = 60_000
 MAX_TASK_ROWS = 1_000_000
+PREFERRED_TASKS = 64
+
+# The training rows are written out with their log odds once per this many trees, and kept in memory between.
+TREES_PER_CHECKPOINT = 20
 
 # A Newton step divides by p(1 - p). The floor keeps one surprise among long shots from swinging a leaf.
 MIN_CURVATURE = 0.02
 
-# Trees of one pass do not see each other, so together they may take only this much of a full step.
-MAX_PASS_STEP = 0.5
-
 # Given rows with `label` and `log_odds`, adds the `residual` (minus the loss's slope) and its `curvature`.
 Objective = Callable[[DataFrame], DataFrame]
 
 
 def binary_log_loss(rows: DataFrame) -> DataFrame:
     """The objective that treats every runner as a yes-or-no question of its own."""
-    prob = 1 / (1 + F.exp(-F.col("log_odds")))
-    return rows.withColumns({"residual": F.col("label") - prob, "curvature": prob * (1 - prob)})
+    chances = rows.selectExpr("*", "1 / (1 + exp(-log_odds)) AS prob")
+    return chances.selectExpr("*", "label - prob AS residual", "prob * (1 - prob) AS curvature")
 
 
 @dataclass(frozen=True)
@@ -64,41 +66,49 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | N
 
 def fit_trees(train: DataFrame, settings: ModelSettings, objective: Objective = binary_log_loss) -> BoostedTrees:
     """Fit ``settings.unwatched_rounds`` trees on all of ``train``."""
-    n_trees = min(settings.unwatched_rounds, settings.max_rounds)
-    trees = [tree for grown in _grow(train, settings, n_trees, objective) for tree in grown]
+    with closing(_grow(train, settings, objective)) as growing:
+        trees = list(islice(growing, 1 + min(settings.unwatched_rounds, settings.max_rounds)))
     return BoostedTrees.of(train.sparkSession, trees, settings)
 
 
 def fit_with_early_stopping(train: DataFrame, watched: DataFrame, settings: ModelSettings) -> StoppedFit:
-    """Add trees until the log loss on ``watched`` has not fallen for ``settings.patience`` of them."""
+    """Add trees until the log loss on ``watched`` has not fallen for ``settings.patience`` of them.
+
+    The watched rows keep their log odds, and meet each tree once. They are not read until the earliest
+    point at which the patience could run out, and then for all trees grown since.
+    """
     watched, n_watched, _ = _labelled_vectors(watched, settings)
     if not n_watched:
         raise ValueError("there are no rows to watch for early stopping")
-    trees: list[Tree] = []
-    passes = _grow(train, settings, settings.max_rounds, binary_log_loss)
-    with rolling_checkpoint(train.sparkSession) as keep, closing(passes):
-        watched = keep(watched)
-        for grown in passes:
-            trees += grown
-            if len(trees) <= min(settings.patience + 1, settings.max_rounds):
-                continue
-            losses = loss_after_each(trees, settings.learning_rate, watched)
-            best, stop = stopping_point(losses, settings.patience)
-            if stop:
-                break
-    return StoppedFit(BoostedTrees.of(train.sparkSession, trees[: best + 1], settings), tuple(losses[:stop]))
+    with rolling_checkpoint(train.sparkSession) as keep, closing(_grow(train, settings, binary_log_loss)) as growing:
+        trees, losses, best = [next(growing)], [], 1
+        watched = with_trees_added(watched, trees, 1.0)
+        while n_due := min(best + settings.patience, settings.max_rounds) - len(losses):
+            trees += islice(growing, n_due)
+            watched, more_losses = _watch(keep(watched), trees[-n_due:], settings.learning_rate)
+            losses += more_losses
+            best, _ = stopping_point(losses, settings.patience)
+    return StoppedFit(BoostedTrees.of(train.sparkSession, trees[: best + 1], settings), tuple(losses))
+
+
+def _watch(rows: DataFrame, trees: Sequence[Tree], learning_rate: float) -> tuple[DataFrame, list[float]]:
+    """The rows with all ``trees`` added to their log odds, and the log loss after each."""
+    names, columns = [f"loss_{number}" for number in range(len(trees))], rows.columns
+    surprise = F.expr("log1p(exp(-abs(log_odds))) + greatest(log_odds, 0D) - label * log_odds")
+    for name, tree in zip(names, trees):
+        rows = with_trees_added(rows, [tree], learning_rate).withColumn(name, surprise)
+    return rows.select(columns), list(rows.agg(*map(F.avg, names)).first())
 
 
 def _labelled_vectors(rows: DataFrame, settings: ModelSettings) -> tuple[DataFrame, int, int]:
-    """The rows as MLlib takes them, their number and how many are positive.
+    """The rows as MLlib takes them with log odds of zero, their number and how many are positive.
 
     Rows are placed and ordered by their key. MLlib samples by position, so this keeps a fit from
-    depending on the input's order or on a task being retried.
+    depending on the input's order, on the cluster or on a task being retried.
     """
     require_columns(rows, [*RUNNER_KEY, *settings.inputs, settings.label])
     n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col(settings.label) == 1)).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_rows // MIN_TASK_ROWS, cores), math.ceil(n_rows / MAX_TASK_ROWS))
+    n_tasks = max(1, min(n_rows // MIN_TASK_ROWS, PREFERRED_TASKS), math.ceil(n_rows / MAX_TASK_ROWS))
     vectors = (
         rows.repartition(n_tasks, *RUNNER_KEY)
         .sortWithinPartitions(RUNNER_KEY)
@@ -106,31 +116,32 @@ def _labelled_vectors(rows: DataFrame, settings: ModelSettings) -> tuple[DataFra
             *RUNNER_KEY,
             array_to_vector(input_array(settings.inputs)).alias(VECTOR),
             F.col(settings.label).cast("double").alias("label"),
+            F.lit(0.0).alias("log_odds"),
         )
     )
     return vectors, n_rows, n_positive
 
 
-def _grow(train: DataFrame, settings: ModelSettings, n_trees: int, objective: Objective) -> Iterator[list[Tree]]:
-    """Yield the constant tree, and then the trees of one pass at a time for as long as the caller asks."""
+def _grow(train: DataFrame, settings: ModelSettings, objective: Objective) -> Iterator[Tree]:
+    """Yield the constant tree, and then one tree per boosting round for as long as the caller asks."""
     rows, n_rows, n_positive = _labelled_vectors(train, settings)
     if not n_rows:
         raise ValueError("there are no rows to train on")
     prior = F.lit(math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5)))
-    yield [_constant_tree(rows.sparkSession, prior, len(settings.inputs))]
+    yield _constant_tree(rows.sparkSession, prior, len(settings.inputs))
 
-    rows = rows.withColumn("log_odds", prior)
+    rows, grower, seeds = rows.withColumn("log_odds", prior), _tree_grower(settings), count(settings.seed)
+    # The weighted mean of residual / weight in a leaf is that leaf's Newton step.
     weight = F.greatest("curvature", F.lit(MIN_CURVATURE))
-    per_pass = max(1, min(settings.trees_per_pass, round(MAX_PASS_STEP / settings.learning_rate)))
+    steps = [VECTOR, weight.alias("weight"), (F.col("residual") / weight).alias("label")]
     with rolling_checkpoint(rows.sparkSession) as keep:
-        for n_grown in range(0, n_trees, per_pass):
-            rows, n_new = keep(rows), min(per_pass, n_trees - n_grown)
-            # The weighted mean of residual / weight in a leaf is that leaf's Newton step.
-            steps = objective(rows).select(VECTOR, weight.alias("weight"), (F.col("residual") / weight).alias("label"))
-            forest = _tree_grower(settings, n_new, seed=settings.seed + n_grown).fit(steps)
-            yield forest.trees
-            advanced = F.col("log_odds") + settings.learning_rate * n_new * F.col("prediction")
-            rows = forest.transform(rows).withColumn("log_odds", advanced).drop("prediction")
+        while True:
+            with cached(keep(rows)) as saved:
+                rows, recent = saved, []
+                for seed in islice(seeds, TREES_PER_CHECKPOINT):
+                    recent += grower.setSeed(seed).fit(objective(rows).select(steps)).trees
+                    yield recent[-1]
+                    rows = with_trees_added(saved, recent, settings.learning_rate)
 
 
 def _constant_tree(spark: SparkSession, value: Column, n_inputs: int) -> Tree:
@@ -140,10 +151,13 @@ def _constant_tree(spark: SparkSession, value: Column, n_inputs: int) -> Tree:
     return DecisionTreeRegressor(maxDepth=0, maxBins=2).fit(examples)
 
 
-def _tree_grower(settings: ModelSettings, n_trees: int, seed: int) -> RandomForestRegressor:
-    """Trees grow level by level, so ``leaves`` is rounded to the nearest power of two."""
+def _tree_grower(settings: ModelSettings) -> RandomForestRegressor:
+    """A forest of one, since only forests sample rows and inputs.
+
+    Trees grow level by level, so ``leaves`` is rounded to the nearest power of two.
+    """
     return RandomForestRegressor(
-        numTrees=n_trees,
+        numTrees=1,
         maxDepth=round(math.log2(settings.leaves)),
         bootstrap=False,
         subsamplingRate=settings.row_fraction,
@@ -151,5 +165,4 @@ def _tree_grower(settings: ModelSettings, n_trees: int, seed: int) -> RandomFore
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
         weightCol="weight",
-        seed=seed,
     )

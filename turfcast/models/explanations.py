@@ -6,8 +6,6 @@ to the input that was split on, so the credits add up to the prediction exactly.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
@@ -16,9 +14,8 @@ from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import nan_to_null
 from turfcast.functions.odds import clip_market
-from turfcast.models.trees import BoostedTrees, saved_nodes
+from turfcast.models.trees import BoostedTrees
 from turfcast.operators.reshape import stacked
-from turfcast.session import new_work_folder
 from turfcast.sources.schemas import RUNNER_KEY
 
 MARKET = "market_implied_prob"
@@ -26,22 +23,15 @@ MARKET = "market_implied_prob"
 
 def _leaf_credits(spark: SparkSession, model: BoostedTrees) -> tuple[float, list[np.ndarray]]:
     """The log odds before any split, and for each tree a matrix of every leaf's credit to every input."""
-    path = new_work_folder(spark, "explained-model")
-    model.save(path)
-    weights = model.weights
-    trees = defaultdict(list)
-    for node in sorted(saved_nodes(spark, path).collect()):
-        trees[node.tree].append(node)
-
-    tables = []
-    for number, nodes in trees.items():
+    trees, weights, tables = model.nodes(spark), model.weights, []
+    for number, nodes in enumerate(trees):
         credits = np.zeros((len(nodes), len(model.inputs)))
         for parent in nodes:
             for child in (parent.left, parent.right) if parent.left >= 0 else ():
                 credits[child] = credits[parent.node]
                 credits[child, parent.input] += weights[number] * (nodes[child].value - parent.value)
         tables.append(credits[[node.left < 0 for node in nodes]])
-    return sum(weights[number] * nodes[0].value for number, nodes in trees.items()), tables
+    return sum(weights[number] * nodes[0].value for number, nodes in enumerate(trees)), tables
 
 
 def explain(rows: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from py4j.java_gateway import JavaObject
+from py4j.java_collections import JavaArray
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from turfcast.files import Files
 from turfcast.functions.numeric import clip, nan_to_null
 from turfcast.functions.scoring import EPSILON
 from turfcast.operators.reshape import small_table
+from turfcast.session import new_work_folder
 from turfcast.settings import ModelSettings
 from turfcast.sources.schemas import require_columns
 
 Tree = DecisionTreeRegressionModel
 
+ML = "org.apache.spark.ml"
 VECTOR = "features"
 TOP_INPUTS = 10
 
@@ -35,24 +39,23 @@ def input_array(inputs: Sequence[str]) -> Column:
     return F.array(*(F.coalesce(value, F.lit(MISSING)) for value in values))
 
 
-def _ensemble_of(spark: SparkSession, trees: Sequence[Tree], learning_rate: float) -> JavaObject:
-    """MLlib's own boosted classifier for a constant tree followed by trees that correct its log odds.
+def _members(spark: SparkSession, trees: Sequence[Tree], weights: Sequence[float]) -> tuple[JavaArray, JavaArray]:
+    """The arguments of MLlib's ensemble constructors, which are public but have no Python wrapper."""
+    gateway = spark.sparkContext._gateway
+    java_trees = gateway.new_array(getattr(gateway.jvm, f"{ML}.regression.DecisionTreeRegressionModel"), len(trees))
+    java_weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        java_trees[i], java_weights[i] = tree._java_obj, weight
+    return java_trees, java_weights
 
-    Its constructor is public but has no Python wrapper. It doubles its sum before applying the
-    logistic function, so the weights are halved.
-    """
-    gateway, ml = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml
-    members = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for i, tree in enumerate(trees):
-        members[i], weights[i] = tree._java_obj, (learning_rate if i else 1.0) / 2
-    return ml.classification.GBTClassificationModel("boosted_trees", members, weights)
 
-
-def loss_after_each(trees: Sequence[Tree], learning_rate: float, labelled: DataFrame) -> list[float]:
-    """The log loss on labelled vectors after each of the trees that follow the constant one."""
-    doubled = _ensemble_of(labelled.sparkSession, trees, learning_rate).evaluateEachIteration(labelled._jdf)
-    return [loss / 2 for loss in doubled][1:]
+def with_trees_added(rows: DataFrame, trees: Sequence[Tree], weight: float) -> DataFrame:
+    """Add ``weight`` times the value of each tree to the ``log_odds`` of rows that have the input vector."""
+    spark = rows.sparkSession
+    members = _members(spark, trees, [float(weight)] * len(trees))
+    summed = getattr(spark._jvm, f"{ML}.regression.GBTRegressionModel")("added_trees", *members)
+    scored = DataFrame(summed.transform(rows._jdf), spark)
+    return scored.selectExpr("* EXCEPT (log_odds, prediction)", "log_odds + prediction AS log_odds")
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,13 @@ class BoostedTrees:
 
     @classmethod
     def of(cls, spark: SparkSession, trees: Sequence[Tree], settings: ModelSettings) -> BoostedTrees:
-        """Put the trees that boosting with these settings grew together."""
-        return cls(GBTClassificationModel(_ensemble_of(spark, trees, settings.learning_rate)), settings.inputs)
+        """Put a constant tree and the trees that correct its log odds together.
+
+        MLlib doubles the sum before it applies the logistic function, so the weights are halved.
+        """
+        members = _members(spark, trees, [0.5] + [settings.learning_rate / 2] * (len(trees) - 1))
+        ensemble = getattr(spark._jvm, f"{ML}.classification.GBTClassificationModel")("boosted_trees", *members)
+        return cls(GBTClassificationModel(ensemble), settings.inputs)
 
     @classmethod
     def load(cls, path: str, inputs: Sequence[str]) -> BoostedTrees:
@@ -86,6 +94,16 @@ class BoostedTrees:
         """Write the trees to a new folder in MLlib's format."""
         self.ensemble.write().save(path)
 
+    def nodes(self, spark: SparkSession) -> list[list[Row]]:
+        """For each tree, its rows of :func:`saved_nodes` in node order."""
+        path = new_work_folder(spark, "model")
+        try:
+            self.save(path)
+            listed = sorted(saved_nodes(spark, path).collect())
+        finally:
+            Files(spark).remove(path)
+        return [list(nodes) for _, nodes in groupby(listed, key=lambda node: node.tree)]
+
     def score(self, rows: DataFrame, leaves: str = "") -> DataFrame:
         """Add ``log_odds`` and ``predicted_prob``, strictly between 0 and 1.
 
@@ -110,6 +128,7 @@ def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("input"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
     )
 
 

@@ -70,12 +70,9 @@ class FoldSettings:
 class ModelSettings:
     """What the boosted trees learn and how.
 
-    Each boosting round adds one tree. Training stops once ``patience`` trees in a row have not
-    lowered the loss on the watched rows, or at ``max_rounds``. A model that learns from all rows
-    has none to watch and gets ``unwatched_rounds`` trees.
-
-    Up to ``trees_per_pass`` trees are grown together from the same residuals, which divides the passes
-    over the data by that number. With 1, residuals are renewed after every tree.
+    Each boosting round fits one tree to the errors that the earlier ones left. Training stops once
+    ``patience`` trees in a row have not lowered the loss on the watched rows, or at ``max_rounds``.
+    A model that learns from all rows has none to watch and gets ``unwatched_rounds`` trees.
     """
 
     inputs: tuple[str, ...] = MODEL_INPUTS
@@ -88,13 +85,12 @@ class ModelSettings:
     row_fraction: float = 0.8
     input_fraction: float = 0.8
     min_leaf_rows: int = 20
-    max_bins: int = 64
-    trees_per_pass: int = 10
+    max_bins: int = 255
     seed: int = 42
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "inputs", tuple(self.inputs))
-        _require_positive(self, "max_rounds", "patience", "unwatched_rounds", "min_leaf_rows", "trees_per_pass")
+        _require_positive(self, "max_rounds", "patience", "unwatched_rounds", "min_leaf_rows")
         for name in ("learning_rate", "row_fraction", "input_fraction"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie in (0, 1], got {getattr(self, name)}")
