@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfcast.operators.form import MODEL_CONTEXTS, with_form, with_form_from_history
-from turfcast.operators.groups import Groups, careers_of
-from turfcast.operators.markets import priced_runners
+from turfcast.operators.groups import Groups, careers_of, races_of
+from turfcast.operators.markets import priced_runners, with_market_probability
 from turfcast.operators.strike_rates import PEOPLE, distinct_runs, with_trailing_rates
 from turfcast.session import checkpointed
 from turfcast.settings import FeatureSettings
-from turfcast.sources.schemas import RUNNERS, TABLES, require_columns
+from turfcast.sources.schemas import RUNNER_KEY, RUNNERS, TABLES, require_columns
 
 HORSE_FEATURES = (
     "horse_win_rate_last10",
@@ -41,11 +41,25 @@ def with_people_features(rows: DataFrame, runs: DataFrame, settings: FeatureSett
 
 
 def unfilled_features(results: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """One row per runner with its own columns and ``FEATURES``, which are null where history is missing."""
+    """One row per runner with its own columns and ``FEATURES``, which are null where history is missing.
+
+    History is worked out on the few columns that it needs. The whole rows, with their long texts, are
+    shuffled once: by race, where they lose their copies, meet their history and get their market.
+    """
     require_columns(results, RUNNERS)
     results = results.drop(*FEATURES)
-    runners = with_horse_features(priced_runners(results), careers_of(results), settings)
-    return with_people_features(runners, distinct_runs(results), settings).select(*results.columns, *FEATURES)
+    races = races_of(results)
+    careers = careers_of(results, races.n_rows)
+    starts = with_horse_features(careers.distinct(results), careers, settings)
+    history = with_people_features(starts, distinct_runs(results), settings)
+    runners = races.distinct_with(results, history.select(*RUNNER_KEY, *HORSE_FEATURES, *PEOPLE_FEATURES))
+    return with_market_probability(runners, races).select(*results.columns, *FEATURES)
+
+
+def same_horse_or_race(results: DataFrame, runners: DataFrame, or_else: Column | bool = False) -> DataFrame:
+    """The results on which the horse and market features of ``runners`` depend, and those that meet ``or_else``."""
+    horses, races = (F.col(name).isin(runners.select(name).distinct()) for name in ("horse_id", "race_id"))
+    return results.where(horses | races | or_else)
 
 
 def _midfield_finish(results: DataFrame) -> DataFrame:

@@ -115,9 +115,9 @@ class Groups:
     cuts: _Cuts | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Groups:
-        """Find the groups that are too large for one task. Counts ``rows`` and then samples them."""
-        n_rows = rows.count()
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Groups:
+        """Find the groups that are too large for one task. Counts ``rows``, unless told, and then samples them."""
+        n_rows = rows.count() if n_rows is None else n_rows
         return cls(tuple(keys), tuple(order), n_rows, _find_cuts(rows.select(*keys, *order), len(keys), n_rows))
 
     @property
@@ -142,6 +142,27 @@ class Groups:
         marked = rows.withColumn("_is_copy", F.lag(place).over(self._window()).eqNullSafe(place))
         return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
+    def distinct_with(self, rows: DataFrame, extras: DataFrame) -> DataFrame:
+        """:meth:`distinct`, left-joined with ``extras``, which has at most one row per keys and order.
+
+        In small groups an extra row is sorted in just ahead of its partner, so the join adds no shuffle
+        of ``rows`` to the one that the next window needs.
+        """
+        place = [*self.keys, *self.order]
+        if self.has_large:
+            return rows.dropDuplicates(place).join(extras, place, "left")
+        packed = extras.select(*place, F.struct(*extras.drop(*place).columns).alias("_extra"))
+        extra_first = Window.partitionBy(*self.keys).orderBy(*self.order, "_is_own")
+        before = F.lag(F.struct(F.struct(*self.order).alias("place"), "_is_own", "_extra")).over(extra_first)
+        return (
+            rows.unionByName(packed, allowMissingColumns=True)
+            .withColumn("_is_own", F.col("_extra").isNull())
+            .withColumn("_before", before)
+            .withColumn("_before", F.when(F.col("_before.place") == F.struct(*self.order), F.col("_before")))
+            .where("_is_own AND _before._is_own IS NOT TRUE")
+            .select(*rows.columns, "_before._extra.*")
+        )
+
     def annotate(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """Add a column for each calculation. One call shuffles the rows at most once."""
         if self.has_large:
@@ -243,14 +264,14 @@ class Groups:
         return preceding.select(*self._partition, F.inline("_tail"))
 
 
-def races_of(rows: DataFrame) -> Groups:
+def races_of(rows: DataFrame, n_rows: int | None = None) -> Groups:
     """The runners of each race."""
-    return Groups.measure(rows, ["race_id"], ["horse_id"])
+    return Groups.measure(rows, ["race_id"], ["horse_id"], n_rows)
 
 
-def careers_of(rows: DataFrame) -> Groups:
+def careers_of(rows: DataFrame, n_rows: int | None = None) -> Groups:
     """The starts of each horse in time order; on one day, the lower race id is the earlier."""
-    return Groups.measure(rows, ["horse_id"], ["race_date", "race_id"])
+    return Groups.measure(rows, ["horse_id"], ["race_date", "race_id"], n_rows)
 
 
 def _find_cuts(points: DataFrame, n_keys: int, n_rows: int) -> _Cuts | None:

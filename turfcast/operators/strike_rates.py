@@ -55,8 +55,13 @@ def with_trailing_rates(rows: DataFrame, runs: DataFrame, keys: Sequence[str], s
 
     ``runs`` must hold a row, with or without an outcome, for every key and date that is looked up.
     """
+    return with_rates_from_daily(rows, daily_runs(runs, keys), keys, spans)
+
+
+def with_rates_from_daily(rows: DataFrame, daily: DataFrame, keys: Sequence[str], spans: dict[str, int]) -> DataFrame:
+    """:func:`with_trailing_rates` for runs that are already counted as by :func:`daily_runs`."""
     day = {name: f"_rated_{name}" for name in (*keys, "race_date")}
-    rates = daily_runs(runs, keys).select(
+    rates = daily.select(
         *(F.col(name).alias(rated) for name, rated in day.items()),
         *(trailing_rate(keys, days).alias(name) for name, days in spans.items()),
     )
