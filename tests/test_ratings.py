@@ -2,8 +2,9 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, defined_result
@@ -27,17 +28,59 @@ def test_elo_by_hand(spark):
     )
 
 
-def test_elo_on_a_grid_equals_elo_over_all_rivals(spark, odd_dir, either_grouping):
-    gridded = monthly_elo(read_table(spark, odd_dir, "runners"), listed_field=50)
-    assert_same_rows(gridded, defined_result("monthly_elo_ratings", odd_dir), tolerance=1e-12)
+def test_elo_does_not_depend_on_the_size_of_blocks(spark, odd_dir, tiny_pieces):
+    tiled = monthly_elo(read_table(spark, odd_dir, "runners"), block_runners=5)
+    assert_same_rows(tiled, defined_result("monthly_elo_ratings", odd_dir), tolerance=1e-12)
 
 
-@pytest.mark.parametrize("ordinary_field", [2, 6, 1000])
-def test_rival_records_do_not_depend_on_what_counts_as_outsize(spark, odd_dir, ordinary_field):
-    records = record_against_rivals(read_table(spark, odd_dir, "runners"), ordinary_field)
+@pytest.mark.parametrize("block_runners", [2, 6, 1000])
+def test_rival_records_do_not_depend_on_the_size_of_blocks(spark, odd_dir, block_runners):
+    records = record_against_rivals(read_table(spark, odd_dir, "runners"), block_runners)
     assert_same_rows(records, defined_result("head_to_head_record", odd_dir))
 
 
+@pytest.fixture(scope="module")
+def huge_races():
+    """Four races of 550 out of the same 700 horses, two on one day, as (month, horses, positions)."""
+    rng = np.random.default_rng(0)
+    return [(month, rng.permutation(700)[:550], rng.integers(1, 300, 550)) for month in (1, 2, 2, 4)]
+
+
+@pytest.fixture(scope="module")
+def huge_results(spark, huge_races):
+    rows = [
+        runner(race_id, f"2024-0{month}-01", int(horse), int(position))
+        for race_id, (month, horses, positions) in enumerate(huge_races)
+        for horse, position in zip(horses, positions)
+    ]
+    return frame(spark, rows)
+
+
+def test_elo_in_overlapping_huge_races_equals_summing_over_all_rivals(huge_races, huge_results):
+    ratings, expected = np.full(700, 1500.0), {}
+    for month, races in groupby(huge_races, key=lambda race: race[0]):
+        opening = ratings.copy()
+        for _, horses, positions in races:
+            scores = (1 + np.sign(positions - positions[:, None])) / 2
+            expectations = 1 / (1 + 10 ** ((opening[horses] - opening[horses, None]) / 400))
+            ratings[horses] += 32 * (scores - expectations).sum(axis=1) / (len(horses) - 1)
+            expected |= {(horse, month): ratings[horse] for horse in horses}
+    found = {(row.horse_id, row.month_start.month): row.rating_after for row in monthly_elo(huge_results).collect()}
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_rival_records_in_overlapping_huge_races_equal_a_table_of_all_pairs(huge_races, huge_results):
+    expected = []
+    for race_id, (month, field, _) in enumerate(huge_races):
+        met, ahead = np.zeros((2, 700, 700), int)
+        for _, horses, positions in (race for race in huge_races if race[0] < month):
+            met[np.ix_(horses, horses)] += horses != horses[:, None]
+            ahead[np.ix_(horses, horses)] += positions[:, None] < positions
+        counts = (pairs[np.ix_(field, field)].sum(axis=1) for pairs in (met > 0, met, ahead, ahead.T))
+        expected += [(race_id, *record) for record in zip(field, *counts)]
+    assert sorted(record_against_rivals(huge_results).collect()) == sorted(expected)
+
+
 def test_linked_groups_match_merging_fields_one_by_one(spark, odd_dir, odd_tables, either_grouping):
     fields = defaultdict(set)
     for row in odd_tables["runners"]:

@@ -1,9 +1,7 @@
 """Each runner's earlier record against the horses it faces in a race.
 
-The record is about pairs of horses, and pairing a whole field costs the square of its size. Only
-ordinary fields are paired, which keeps the work proportional to the rows. An outsize field, usually
-a placeholder race id, is never paired: pairs known from ordinary races are looked up in it, and
-what outsize races share with each other follows from counts and ranks. The result is exact either way.
+The record is about pairs of horses, so a race costs the square of its size. Fields are paired tile by
+tile, which spreads an outsize race over many tasks.
 """
 
 from __future__ import annotations
@@ -12,61 +10,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import or_zero
-from turfcast.operators.distributions import ranked_values
 from turfcast.operators.groups import Groups, careers_of, earlier, group_size, overall, races_of
 from turfcast.operators.reshape import stacked, union_all
-from turfcast.session import checkpointed
+from turfcast.operators.tiles import BLOCK_RUNNERS, TILE, in_tiles
+from turfcast.session import checkpointed, spread
 from turfcast.sources.schemas import RUNNER_KEY
 
-# Far more runners than any real race has.
-ORDINARY_FIELD = 100
-
 PAIR = ["first", "second"]
-RACE = ["race_id", "day", "outsize"]
 RECORD_COLUMNS = ("n_rivals_met", "n_meetings", "n_ahead", "n_behind")
 
 
-def record_against_rivals(results: DataFrame, ordinary_field: int = ORDINARY_FIELD) -> DataFrame:
+def record_against_rivals(results: DataFrame, block_runners: int = BLOCK_RUNNERS) -> DataFrame:
     """Each runner's meetings with today's rivals, and how often it finished ahead of or behind them.
 
     A meeting is a race on an earlier date that both finished. A race's date is that of its first row.
     """
-    races, careers = races_of(results), careers_of(results)
+    races = races_of(results)
+    careers = careers_of(results, races.n_rows)
     dated = races.annotate(races.distinct(results), day=overall(F.min, "race_date"), size=group_size())
-    runners = checkpointed(
-        dated.select(*RUNNER_KEY, "day", (F.col("size") > ordinary_field).alias("outsize"), "finish_position")
-    )
-    ordinary, outsize = runners.where(~F.col("outsize")), runners.where("outsize")
-    encounters, parts = _paired(ordinary), [runners.select(RUNNER_KEY)]
-    if not outsize.isEmpty():
-        acquainted = encounters.select(PAIR).distinct()
-        looked_up = acquainted.join(_as("first", outsize), "first").join(_as("second", outsize), ["second", *RACE])
-        encounters = encounters.unionByName(looked_up)
-        parts.append(_records_among_outsize_races(outsize))
+    runners = checkpointed(dated.select(*RUNNER_KEY, "day", "size", "finish_position"))
 
     # Two horses can only have met very often if both have run very often.
-    busiest = _paired(ordinary.where(careers.is_large()))
-    parts.append(_records_from_pairs(encounters, Groups.measure(busiest, PAIR, ["day", "race_id"])))
+    pairs = Groups.measure(_paired(runners.where(careers.is_large()), block_runners), PAIR, ["day", "race_id"])
     return (
-        union_all(parts)
+        union_all([runners.select(RUNNER_KEY), _records(_paired(runners, block_runners), pairs)])
         .groupBy(RUNNER_KEY)
         .agg(*(or_zero(F.sum(name)).alias(name) for name in RECORD_COLUMNS))
     )
 
 
-def _as(side: str, runners: DataFrame) -> DataFrame:
-    return runners.withColumnsRenamed({"horse_id": side, "finish_position": f"{side}_position"})
-
-
-def _paired(runners: DataFrame) -> DataFrame:
-    return _as("first", runners).join(_as("second", runners).hint("merge"), RACE).where("first < second")
+def _paired(runners: DataFrame, block_runners: int) -> DataFrame:
+    """Each two runners of a race once, the lower horse id first, with how many places ahead that one finished."""
+    tiles = spread(in_tiles(runners, block_runners), *TILE)
+    runner = F.struct("horse_id", "finish_position", "block", "day")
+    one, other = (tiles.select(*TILE, runner.alias(side)) for side in ("one", "other"))
+    return (
+        one.join(other.hint("merge"), TILE)
+        .where("one.horse_id < other.horse_id AND one.block + other.block = low_block + high_block")
+        .selectExpr(
+            "race_id",
+            "one.day",
+            "one.horse_id AS first",
+            "other.horse_id AS second",
+            "bigint(other.finish_position) - one.finish_position AS lead",
+        )
+    )
 
 
-def _records_from_pairs(encounters: DataFrame, pairs: Groups) -> DataFrame:
-    """What each encounter's two horses bring to it, leaving out meetings between one outsize race and another."""
-    first, second = F.col("first_position"), F.col("second_position")
-    outcomes = {"met": first.isNotNull() & second.isNotNull(), "first": first < second, "second": second < first}
-    outcomes |= {f"outsize_{name}": happened & F.col("outsize") for name, happened in outcomes.items()}
+def _records(encounters: DataFrame, pairs: Groups) -> DataFrame:
+    """What each encounter's two horses bring to it from earlier days."""
+    outcomes = {"met": F.col("lead").isNotNull(), "first": F.col("lead") > 0, "second": F.col("lead") < 0}
     repeated = pairs.annotate(encounters, n=group_size()).where(F.col("n") > 1)
     tallied = pairs.annotate(
         repeated,
@@ -74,56 +67,11 @@ def _records_from_pairs(encounters: DataFrame, pairs: Groups) -> DataFrame:
         **{f"{name}_today": earlier(F.sum, happened.cast("int"), "day") for name, happened in outcomes.items()},
     )
 
-    def in_all(name: str) -> Column:
+    def before(name: str) -> Column:
         return or_zero(f"{name}_ever") - or_zero(f"{name}_today")
 
-    def left_out(name: str) -> Column:
-        return F.when(F.col("outsize"), in_all(f"outsize_{name}")).otherwise(0)
-
     sides = (
-        {
-            "horse_id": F.col(own),
-            "n_rivals_met": (left_out("met") == 0).cast("bigint"),
-            "n_meetings": in_all("met") - left_out("met"),
-            "n_ahead": in_all(own) - left_out(own),
-            "n_behind": in_all(rival) - left_out(rival),
-        }
+        dict(zip(["horse_id", *RECORD_COLUMNS], [F.col(own), F.lit(1), before("met"), before(own), before(rival)]))
         for own, rival in (PAIR, PAIR[::-1])
     )
-    return tallied.where(in_all("met") > 0).select("race_id", stacked(sides))
-
-
-def _records_among_outsize_races(runners: DataFrame) -> DataFrame:
-    """What runners of outsize races bring from earlier outsize races.
-
-    The horses of today's race that finished a given earlier one have all met there, and their
-    order in it says who beat whom. Horses that come from the same earlier races have met the same
-    rivals, so distinct rivals are counted once per such background.
-    """
-    past = runners.dropna(subset=["finish_position"]).select(
-        "horse_id", F.col("race_id").alias("past_race"), F.col("day").alias("past_day"), "finish_position"
-    )
-    returning = checkpointed(runners.select(*RUNNER_KEY, "day").join(past, "horse_id").where("past_day < day"))
-
-    reunion, n_below, n_total = ["race_id", "past_race"], F.col("n_below"), F.col("n_total")
-    places = ranked_values(returning, reunion, "finish_position")
-    meetings = returning.join(places, [*reunion, "finish_position"]).select(
-        *RUNNER_KEY,
-        (n_total - 1).alias("n_meetings"),
-        (n_total - n_below - F.col("n")).alias("n_ahead"),
-        n_below.alias("n_behind"),
-    )
-
-    kind = ["race_id", "background"]
-    background = F.sort_array(F.collect_list("past_race")).alias("background")
-    horses = checkpointed(returning.groupBy(RUNNER_KEY).agg(background))
-    kinds = horses.groupBy(kind).count().withColumn("past_race", F.explode("background"))
-    rivals = checkpointed(
-        kinds.drop("count")
-        .join(kinds.withColumnRenamed("background", "rival_background"), reunion)
-        .drop("past_race")
-        .distinct()
-        .groupBy(kind)
-        .agg((F.sum("count") - 1).alias("n_rivals_met"))
-    )
-    return meetings.unionByName(horses.join(rivals, kind).drop("background"), allowMissingColumns=True)
+    return tallied.where(before("met") > 0).select("race_id", stacked(sides))

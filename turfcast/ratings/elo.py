@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turfcast.functions.numeric import or_zero
-from turfcast.operators.distributions import ranked_values
 from turfcast.operators.groups import group_size, overall, races_of
-from turfcast.operators.reshape import small_table, stacked, union_all
-from turfcast.session import checkpointed, staged
+from turfcast.operators.reshape import small_table
+from turfcast.operators.tiles import BLOCK_RUNNERS, TILE, in_tiles
+from turfcast.session import new_work_folder, scratch_tables, spread
 from turfcast.sources.schemas import RUNNER_KEY
 
 # The usual Elo constants: the first rating, the lead that makes the odds ten to one, the most a race can move.
@@ -19,43 +16,32 @@ START = 1500.0
 SCALE = 400.0
 K_FACTOR = 32.0
 
-# Fields above this size are summarised on a grid of ratings instead of being listed.
-LISTED_FIELD = 500
-GRID_STEP = 4.0
-GRID_OFFSETS = range(-3, 5)
-
-HISTORY_FIELDS = "horse_id bigint, month_start date, n_races bigint, rating_before double, rating_after double"
+HORSE_MONTH = ["horse_id", "month_start"]
+HISTORY_FIELDS = (
+    "horse_id bigint, month_start date, next_month date, n_races bigint, rating_before double, rating_after double"
+)
 
 
-def monthly_elo(results: DataFrame, listed_field: int = LISTED_FIELD) -> DataFrame:
+def monthly_elo(results: DataFrame, block_runners: int = BLOCK_RUNNERS) -> DataFrame:
     """One row per horse and month in which it finished a contested race, with its rating before and after.
 
     A race moves a horse by ``K_FACTOR`` times the share of its rivals that it beat, less the share
     that the opening ratings expected it to beat.
-    """
-    finishers = staged(_finishers(results), "month_start")
-    months = finishers.groupBy("month_start").agg(F.max("size").alias("largest")).orderBy("month_start").collect()
-    is_listed, opening = F.col("size") <= listed_field, F.coalesce("rating_after", F.lit(START))
-    listed, change = _listed_field(), _change().alias("change")
-    closing = [
-        F.count("change").alias("n_races"),
-        F.max("rating").alias("rating_before"),
-        (F.max("rating") + or_zero(F.sum("change"))).alias("rating_after"),
-    ]
 
-    ratings = small_table(results.sparkSession, [], HISTORY_FIELDS)
-    history = [ratings]
-    for month, largest in months:
-        held = ratings.select("horse_id", "rating_after")
-        runners = finishers.where(F.col("month_start") == month)
-        rated = runners.join(held.hint("shuffle_hash"), "horse_id", "left").withColumn("rating", opening)
-        fields = rated.where(is_listed).withColumns(listed)
-        if largest > listed_field:
-            fields = fields.unionByName(_with_gridded_field(rated.where(~is_listed)))
-        moves = union_all([fields.select("horse_id", "rating", change), held.toDF("horse_id", "rating")])
-        ratings = checkpointed(moves.groupBy("horse_id").agg(*closing))
-        history.append(ratings.where("n_races > 0").withColumn("month_start", F.lit(month)))
-    return union_all(history)
+    A row is written once, marked with the horse's next active month, and looked up by that month alone.
+    Horses that are idle are neither read nor written.
+    """
+    spark = results.sparkSession
+    folder, history = new_work_folder(spark, "elo"), small_table(spark, [], HISTORY_FIELDS)
+    with scratch_tables(spark) as stage:
+        finishers = stage(_with_next_month(stage(_finishers(results))), "month_start")
+        for month, n_pairs in sorted(finishers.groupBy("month_start").sum("size").collect()):
+            opening = history.where(F.col("next_month") == month).selectExpr("horse_id", "rating_after AS rating")
+            rated = finishers.where(F.col("month_start") == month).join(opening, "horse_id", "left")
+            tiles = spread(in_tiles(rated.fillna({"rating": START}), block_runners), *TILE, n_rows=n_pairs)
+            _closing_ratings(tiles).sortWithinPartitions("next_month").write.parquet(folder, mode="append")
+            history = spark.read.schema(HISTORY_FIELDS).parquet(folder)
+    return history.drop("next_month")
 
 
 def _finishers(results: DataFrame) -> DataFrame:
@@ -66,54 +52,28 @@ def _finishers(results: DataFrame) -> DataFrame:
         races.annotate(finishers, first_date=overall(F.min, "race_date"), size=group_size())
         .where(F.col("size") >= 2)
         .select(*RUNNER_KEY, "size", "finish_position", F.trunc("first_date", "month").alias("month_start"))
-        .hint("rebalance", "month_start")
     )
 
 
-def _change() -> Column:
-    """A runner's rating change, from the rivals it has ``beaten`` and its ``field``'s weighted ratings."""
-
-    def add(total: Column, rival: Column) -> Column:
-        return total + rival["weight"] / (1 + F.pow(10.0, (rival["rating"] - F.col("rating")) / SCALE))
-
-    # The field includes the horse. Against itself it expects one half, which the starting value takes out again.
-    expected = F.aggregate("field", F.lit(-0.5), add)
-    return K_FACTOR * (F.col("beaten") - expected) / (F.col("size") - 1)
-
+def _with_next_month(finishers: DataFrame) -> DataFrame:
+    next_month = F.lead("month_start").over(Window.partitionBy("horse_id").orderBy("month_start"))
+    active = finishers.select(HORSE_MONTH).distinct().withColumn("next_month", next_month)
+    return finishers.join(active, HORSE_MONTH).hint("rebalance", "month_start")
 
-def _listed_field() -> dict[str, Column]:
-    """``field`` and ``beaten`` in a race that is known to be small. A dead heat counts as half a rival beaten."""
-    by_finish = Window.partitionBy("race_id").orderBy("finish_position")
-    whole_race = by_finish.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {
-        "field": F.collect_list(F.struct("rating", F.lit(1.0).alias("weight"))).over(whole_race),
-        "beaten": F.col("size") - (F.rank().over(by_finish) + F.count("*").over(by_finish)) / 2,
-    }
 
-
-def _with_gridded_field(rated: DataFrame) -> DataFrame:
-    """Stand a grid of weighted ratings in for a huge field, which makes its cost linear in its size.
-
-    Each rating is shared among its eight nearest grid points by their Lagrange weights. The
-    expected score is so smooth in the rival's rating that the sum is the same to rounding error.
-    """
-    position = F.col("rating") / GRID_STEP
-    cell = F.floor(position)
-
-    def share(point: int) -> dict[str, Column]:
-        weight = math.prod((position - cell - other) / (point - other) for other in GRID_OFFSETS if other != point)
-        return {"rating": (cell + point) * GRID_STEP, "weight": weight}
-
-    rated = checkpointed(rated)
-    grids = (
-        rated.select("race_id", stacked(map(share, GRID_OFFSETS)))
-        .groupBy("race_id", "rating")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("race_id")
-        .agg(F.collect_list(F.struct("rating", "weight")).alias("field"))
+def _closing_ratings(tiles: DataFrame) -> DataFrame:
+    """Add up, per horse, its score less its expectation against each rival. Against itself the two cancel."""
+    field = f"collect_list(struct(block, finish_position, rating)) OVER (PARTITION BY {', '.join(TILE)})"
+    score = "(1 + sign(bigint(rival.finish_position) - finish_position)) / 2"
+    expected = f"1 / (1 + pow(10, (rival.rating - rating) / {SCALE}))"
+    rivals = "filter(field, rival -> rival.block + block = low_block + high_block)"
+    change = f"{K_FACTOR} * aggregate({rivals}, 0D, (total, rival) -> total + {score} - {expected}) / (size - 1)"
+    return (
+        tiles.withColumn("field", F.expr(field))
+        .groupBy(*HORSE_MONTH, "next_month")
+        .agg(
+            F.expr("count_if(low_block = high_block) AS n_races"),
+            F.expr("max(rating) AS rating_before"),
+            F.expr(f"max(rating) + sum({change}) AS rating_after"),
+        )
     )
-    beaten = F.col("n_total") - F.col("n_below") - (F.col("n") + 1) / 2
-    place = ["race_id", "finish_position"]
-    places = ranked_values(rated, ["race_id"], "finish_position").select(*place, beaten.alias("beaten"))
-    races = races_of(rated)
-    return races.join(races.partitioned(rated.join(places, place)), grids)
