@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, defined_result
 from tests.racing import frame, runner
 from turfcast.functions.scoring import METRICS
+from turfcast.operators.audits import activity_by_period
 from turfcast.operators.audits import audit_columns
 from turfcast.operators.correlations import pairwise_correlations
 from turfcast.operators.distributions import area_under_roc, pooled_calibration
@@ -197,3 +198,15 @@ def test_bootstrap_interval_is_repeatable_and_as_wide_as_real_resampling(spark,
         assert row["mean_gap"] == pytest.approx(gaps.sum() / counts.sum())
         bounds = np.percentile(means, [2.5, 97.5])
         assert [row["gap_low"], row["gap_high"]] == pytest.approx(bounds, abs=means.std() / 2)
+
+
+def test_an_empty_table_still_has_its_overall_activity(spark):
+    assert activity_by_period(frame(spark, [])).collect() == [("all", 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("listed_rows", [1, 1000])
+def test_an_exponent_that_does_not_settle_fails_the_job(spark, monkeypatch, listed_rows):
+    monkeypatch.setattr("turfcast.operators.power_margin.MAX_STEPS", 1)
+    rows = [runner(77, "2024-01-01", horse, sp_odds=odds) for horse, odds in enumerate([1.1, 2.0, 50.0])]
+    with pytest.raises(Exception, match="race 77 has not settled"):
+        remove_margin_by_power(frame(spark, rows), listed_rows).collect()

@@ -23,7 +23,10 @@ TOLERANCE = 1e-8
 
 
 def remove_margin_by_power(results: DataFrame, listed_rows: int = LISTED_ROWS) -> DataFrame:
-    """Power and proportional probabilities of the runners priced above 1, in races with at least two of them."""
+    """Power and proportional probabilities of the runners priced above 1, in races with at least two of them.
+
+    The job fails, naming the race, if an exponent has not settled after ``MAX_STEPS``.
+    """
     priced = results.where(usable_odds("sp_odds") > 1).select(*RUNNER_KEY, "sp_odds")
     crowded = broadcast_if_small(priced.groupBy("race_id").count().where(F.col("count") > listed_rows))
     if crowded.isEmpty():
@@ -50,6 +53,11 @@ def _first_estimate() -> Column:
     return F.struct(F.lit(1.0).alias("k"), F.lit(False).alias("settled"))
 
 
+def _exponent(estimate: Column) -> Column:
+    complaint = F.format_string(f"the exponent of race %s has not settled after {MAX_STEPS} steps", "race_id")
+    return F.when(estimate["settled"], estimate["k"]).otherwise(F.raise_error(complaint))
+
+
 def _solve_in_place(runners: DataFrame) -> DataFrame:
     """Solve races that are known to be small, each within one row."""
 
@@ -61,7 +69,7 @@ def _solve_in_place(runners: DataFrame) -> DataFrame:
         refined = F.aggregate("logs", F.lit([0.0, 0.0]), add, lambda s: _newton_step(estimate["k"], s[0], s[1]))
         return F.when(estimate["settled"], estimate).otherwise(refined)
 
-    exponent = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), _first_estimate(), refine)["k"]
+    exponent = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), _first_estimate(), refine, _exponent)
     overround = F.aggregate("field.sp_odds", F.lit(0.0), lambda total, odds: total + 1 / odds)
     return (
         runners.groupBy("race_id")
@@ -89,4 +97,4 @@ def _solve_by_passes(runners: DataFrame) -> DataFrame:
             break
         with_estimate = runners.join(races, "race_id")
         races = broadcast_if_small(with_estimate.groupBy("race_id", "overround").agg(refined.alias("estimate")))
-    return runners.join(races, "race_id").withColumn("exponent", F.col("estimate.k")).drop("estimate")
+    return runners.join(races, "race_id").withColumn("exponent", _exponent(F.col("estimate"))).drop("estimate")
