@@ -130,3 +130,14 @@ def test_small_changes_never_cause_a_large_snapshot_to_be_rewritten(spark, tmp_p
     assert VersionedFolder(spark, tmp_path).current().paths[:-1] == (snapshot,)
     assert sorted(table.read().where("value <= 0").collect()) == [(key, -key) for key in range(MAX_LAYERS)]
     assert table.read().count() == 100_000
+
+
+def test_rows_for_one_runner_must_be_copies(spark, tmp_path):
+    row = runner(5, "2024-01-01", 9, age=None, barrier=4, weight_carried=None)
+    twins = {"copy": {"weight_carried": float("nan")}, "win": {"win": 1}, "moved": {"age": 4, "barrier": None}}
+    for name, changes in twins.items():
+        frame(spark, [row, row | changes]).write.parquet(f"{tmp_path}/{name}")
+    assert load_results(spark, f"{tmp_path}/copy").count() == 2
+    for name in ("win", "moved"):
+        with pytest.raises(ValueError, match="rows that differ, such as horse 9 in race 5"):
+            load_results(spark, f"{tmp_path}/{name}")

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.sources.csv_files import read_csv
-from turfcast.sources.schemas import FLAG_COLUMNS, REQUIRED_COLUMNS, RUNNERS, TABLES, Layout, require_columns
+from turfcast.sources.schemas import (
+    FLAG_COLUMNS,
+    REQUIRED_COLUMNS,
+    RUNNER_KEY,
+    RUNNERS,
+    TABLES,
+    Layout,
+    require_columns,
+    without_nans,
+)
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -24,8 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def load_results(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """A results table from Parquet or from CSV with a header, checked before anything is built on it.
 
-    Raises ``ValueError`` if a column is missing, if a required value is null, or if a label is
-    neither 0 nor 1. For files whose bad lines should be set aside instead, see ``result_files``.
+    Raises ``ValueError`` if a column is missing, if a required value is null, if a label is neither
+    0 nor 1, or if two rows for one runner differ. For files whose bad lines should be set aside
+    instead, see ``result_files``.
     """
     return _load_checked(spark, path, file_format, RUNNERS)
 
@@ -41,8 +51,17 @@ def _load_checked(spark: SparkSession, path: str, file_format: str, layout: Layo
     rows = conform(read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path), layout)
     faults = {f"{name} is null": F.col(name).isNull() for name in REQUIRED_COLUMNS if name in layout}
     faults |= {f"{name} is neither 0 nor 1": ~F.col(name).isin(0, 1) for name in FLAG_COLUMNS if name in layout}
-    counts = rows.agg(*map(F.count_if, faults.values())).first()
+    # A hash skips nulls, so it is also told which columns are null.
+    content = F.xxhash64(*layout, *(F.col(name).isNull() for name in layout))
+    runners = without_nans(rows).groupBy(RUNNER_KEY).agg(
+        (F.min(content) != F.max(content)).alias("differs"),
+        *(F.count_if(is_faulty).alias(fault) for fault, is_faulty in faults.items()),
+    )
+    example = F.min(F.when(F.col("differs"), F.struct(RUNNER_KEY)))
+    n_conflicts, first, *counts = runners.agg(F.count_if("differs"), example, *map(F.sum, faults)).first()
     found = [f"{fault} in {count} rows" for fault, count in zip(faults, counts) if count]
+    if n_conflicts:
+        found.append(f"{n_conflicts} runners have rows that differ, such as horse {first[1]} in race {first[0]}")
     if found:
         raise ValueError(f"invalid input in {path}: {'; '.join(found)}")
     return rows
