@@ -16,6 +16,7 @@ from turfcast.sources.schemas import TABLES
 def defined_result(name: str, data_dir: Path | str) -> pa.Table:
     """What a SQL definition gives on the tables of a data folder."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():

@@ -16,6 +16,7 @@ from turfcast.session import SHARED_FOLDER_SETTING, build_session
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "UTC",
         "spark.driver.memory": "6g",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +61,15 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def leaves_no_staged_tables(spark):
+    """Fail a test after which the shared folder has more staged tables than before."""
+    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(folder.glob("staged-*"))
+    yield
+    assert set(folder.glob("staged-*")) == before
+
+
 @pytest.fixture
 def tiny_pieces(configure):
     configure(PIECE_ROWS_SETTING, racing.TINY_PIECE_ROWS)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turfcast.operators.reshape import small_table
 from turfcast.sources.versions import Version, VersionedFolder
 
 MAX_LAYERS = 8
@@ -17,17 +18,37 @@ MAX_LAYERS = 8
 # Changes are worked into the snapshot only once they amount to this share of it.
 REWRITE_SHARE = 0.25
 
+BUCKET_BYTES_SETTING = "spark.turfcast.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
+
+# A bucket's folder is named after this column's value, such as `bucket=3of16`.
+BUCKET = "bucket"
+
 
 class StoredTable:
     """One row per ``key``, kept as a full snapshot plus a few layers of later changes.
 
     An upsert writes only the changed rows, and layers are merged when ``MAX_LAYERS`` have piled
     up. Every write becomes visible whole or not at all.
+
+    A table may have one of two layouts. With ``partition_by``, which must be its last column, filters
+    on that column skip the snapshot's other folders. With ``bucket_by``, which must be part of the key,
+    each large part is divided by its hash into more buckets the larger it is, for :meth:`read_matching`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.key = list(key)
+        self._partition_by = partition_by
+        self._bucket_by = bucket_by
         self._versions = VersionedFolder(spark, folder)
 
     def exists(self) -> bool:
@@ -40,16 +61,26 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not show through."""
-        snapshot, *layers = self._parts(self._versions.current())
-        if not layers:
-            return snapshot
-        changed = reduce(DataFrame.union, layers).select(self.key)
-        return self._newest(layers).unionByName(snapshot.join(changed, self.key, "left_anti"))
+        return self._merged(*self._parts(self._versions.current()))
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose ``bucket_by`` value occurs in ``rows``, read from their buckets alone."""
+        version = self._versions.current()
+        reader, parts = self._reader(version), []
+        for path in version.paths:
+            buckets = {name for name in self._versions.files.names(path) if name.startswith(f"{BUCKET}=")}
+            if not buckets:
+                parts.append(reader.parquet(path))
+                continue
+            asked = rows.select(self._bucket(int(min(buckets).rpartition("of")[2]))).distinct().collect()
+            wanted = [f"{path}/{name}" for name in buckets & {f"{BUCKET}={bucket}" for (bucket,) in asked}]
+            parts.append(reader.parquet(*wanted) if wanted else small_table(self.spark, [], _schema(version).toDDL()))
+        return self._merged(*parts).join(rows, self._bucket_by, "left_semi").select(parts[0].columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         with self._versions.publish(notes | {"schema": rows.schema.jsonValue()}) as path:
-            rows.write.parquet(path)
+            self._write(rows, path, self._partition_by)
         self._versions.prune()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -59,10 +90,27 @@ class StoredTable:
             self.replace(rows)
             return
         with self._versions.publish(version.notes, on_top_of=version.paths) as path:
-            rows.to(StructType.fromJson(version.notes["schema"]).toNullable()).write.parquet(path)
+            self._write(rows.to(_schema(version)), path)
         if len(version.paths) >= MAX_LAYERS:
             self._compact()
 
+    def _write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+        """Write a new part. Its size is known only then, so one that needs buckets is written a second time."""
+        rows.write.parquet(path, partitionBy=partition_by)
+        if not self._bucket_by:
+            return
+        files, divided = self._versions.files, f"{path}-divided"
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        if (n_buckets := min(files.size(path) // bucket_bytes, MAX_BUCKETS)) > 1:
+            written = self.spark.read.schema(rows.schema).parquet(path).withColumn(BUCKET, self._bucket(n_buckets))
+            written.hint("rebalance", BUCKET).write.parquet(divided, partitionBy=BUCKET)
+            files.remove(path)
+            if not files.rename(divided, path):
+                raise OSError(f"could not move {divided} to {path}")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.concat(F.pmod(F.xxhash64(F.col(self._bucket_by).cast("string")), n_buckets), F.lit(f"of{n_buckets}"))
+
     def _compact(self) -> None:
         version = self._versions.current()
         snapshot_size, *layer_sizes = map(self._versions.files.size, version.paths)
@@ -70,17 +118,30 @@ class StoredTable:
             self.replace(self.read(), **version.notes)
             return
         with self._versions.publish(version.notes, on_top_of=version.paths[:1]) as path:
-            self._newest(self._parts(version)[1:]).write.parquet(path)
+            self._write(self._newest(self._parts(version)[1:]), path)
         self._versions.prune()
 
+    def _reader(self, version: Version) -> DataFrameReader:
+        """A recursive lookup keeps the folders of buckets from becoming a column."""
+        return self.spark.read.schema(_schema(version)).option("recursiveFileLookup", bool(self._bucket_by))
+
     def _parts(self, version: Version) -> list[DataFrame]:
-        reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
-        return [reader.parquet(path) for path in version.paths]
+        return [self._reader(version).parquet(path) for path in version.paths]
 
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+    def _merged(self, snapshot: DataFrame, *layers: DataFrame) -> DataFrame:
+        if not layers:
+            return snapshot
+        changed = reduce(DataFrame.union, layers).select(self.key)
+        return self._newest(layers).unionByName(snapshot.join(changed, self.key, "left_anti"))
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has one."""
         if len(layers) == 1:
             return layers[0]
         changes = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)))
         newest = F.max_by(F.struct(layers[0].columns), "_layer").alias("newest")
         return changes.groupBy(self.key).agg(newest).select("newest.*")
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.notes["schema"]).toNullable()

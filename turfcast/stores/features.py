@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.operators.features import (
@@ -15,18 +15,26 @@ from turfcast.operators.features import (
     cold_start_defaults,
     fill_cold_start,
     pin_defaults,
+    same_horse_or_race,
     with_horse_features,
 )
+from turfcast.operators.form import MODEL_CONTEXTS
 from turfcast.operators.groups import careers_of, races_of
 from turfcast.operators.markets import with_market_probability
 from turfcast.operators.reshape import union_all
 from turfcast.operators.strike_rates import PEOPLE, daily_runs, trailing_count, trailing_rate
-from turfcast.session import staged
+from turfcast.session import scratch_tables
 from turfcast.settings import FeatureSettings
-from turfcast.sources.schemas import RUNNER_KEY, RUNNERS, require_columns
+from turfcast.sources.schemas import OUTCOME_COLUMNS, RUNNER_KEY, RUNNERS, require_columns
 from turfcast.sources.stored_table import StoredTable
 from turfcast.stores.results import VERSION_COLUMNS, as_first_version, pending_updates
 
+# The table's partitions: quarters counted from the year 0. Folds and strike-rate windows are about that long.
+QUARTER = "quarter_no"
+
+# What horse and market features are computed from.
+RELATED_COLUMNS = (*RUNNER_KEY, "race_date", *MODEL_CONTEXTS.values(), *OUTCOME_COLUMNS, "sp_odds")
+
 # Columns that are computed together, so that a change reaches all of a family or none of it.
 FAMILIES = {
     "horse": HORSE_FEATURES,
@@ -43,15 +51,15 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, folder, RUNNER_KEY)
+        self._table = StoredTable(spark, folder, RUNNER_KEY, partition_by=QUARTER)
 
     def replace(self, results: DataFrame, settings: FeatureSettings = FeatureSettings()) -> None:
         """Build the features of a whole results table and store them in place of any earlier ones."""
         require_columns(results, RUNNERS)
         settings = pin_defaults(results, settings)
+        features = _with_quarter(as_first_version(build_features(results.select(*RUNNERS), settings)))
         # Files in date order let a fold skip the pages of other dates, and need no further shuffle.
-        features = build_features(results.select(*RUNNERS), settings).sortWithinPartitions("race_date")
-        self._table.replace(as_first_version(features), settings=asdict(settings))
+        self._table.replace(features.sortWithinPartitions(QUARTER, "race_date"), settings=asdict(settings))
 
     def settings(self) -> FeatureSettings:
         """The settings that the stored features were built with."""
@@ -59,40 +67,62 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The current feature table."""
-        return self._table.read().where(~F.col("voided")).drop(*VERSION_COLUMNS)
+        return self._table.read().where(~F.col("voided")).drop(*VERSION_COLUMNS, QUARTER)
 
     def refresh(self, updates: DataFrame) -> None:
         """Apply a change feed, recomputing only what it reaches and writing only the rows that differ.
 
         A change reaches the horse's career, the race's market, and the trailing window of the
-        jockeys and trainers on both the old and the new version of the row.
+        jockeys and trainers on both the old and the new version of the row. A career can lie in any
+        quarter, so a few narrow columns are searched throughout. All else is read only from the
+        quarters that are reached.
         """
         stored, settings = self._table.read(), self.settings()
-        pending = staged(pending_updates(updates, stored))
-        if pending.isEmpty():
-            return
-        before, arriving = stored.where(~F.col("voided")), pending.where(~F.col("voided"))
-        footprint = [*RUNNER_KEY, "race_date", *PEOPLE.values()]
-        leaving = before.join(pending, RUNNER_KEY, "left_semi")
-        touched = staged(leaving.select(footprint).union(arriving.select(footprint)))
-        after = before.join(pending, RUNNER_KEY, "left_anti").unionByName(arriving, allowMissingColumns=True)
+        with scratch_tables(self._table.spark) as stage:
+            pending = stage(_with_quarter(pending_updates(updates, stored)))
+            if pending.isEmpty():
+                return
+            before, arriving = stored.where(~F.col("voided")), pending.where(~F.col("voided"))
+            footprint = [*RUNNER_KEY, "race_date", *PEOPLE.values()]
+            leaving = before.join(pending, RUNNER_KEY, "left_semi")
+            touched = stage(leaving.select(footprint).union(arriving.select(footprint)))
+            after = before.join(pending, RUNNER_KEY, "left_anti").unionByName(arriving, allowMissingColumns=True)
+
+            related = stage(same_horse_or_race(after, touched).select(*RELATED_COLUMNS))
+            patches = stage(_per_runner(_recompute(after, related, touched, settings)))
+            patched = _patched(after.where(_in_quarters_near(patches, 0)), patches)
+            patched = fill_cold_start(patched, cold_start_defaults(after, settings))
+            changed = patched.where(~F.struct(*FEATURES).eqNullSafe(F.col("_stored"))).select(stored.columns)
+            self._table.upsert(changed.unionByName(pending.where("voided"), allowMissingColumns=True))
+
+
+def _with_quarter(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(QUARTER, _quarter_of(F.col("race_date")))
+
 
-        patches = _recompute(after, touched, stored.select(footprint).union(touched), settings)
-        patched = fill_cold_start(_patched(after, patches), cold_start_defaults(after, settings))
-        changed = patched.where(~F.struct(*FEATURES).eqNullSafe(F.col("_stored"))).select(stored.columns)
-        self._table.upsert(changed.unionByName(pending.where("voided"), allowMissingColumns=True))
+def _quarter_of(day: Column) -> Column:
+    return 4 * F.year(day) + F.quarter(day) - 1
+
+
+def _in_quarters_near(rows: DataFrame, days: int) -> Column:
+    """A partition filter for the quarters within ``days`` of any of the rows' dates."""
+    near = F.sequence(_quarter_of(F.date_sub("race_date", days)), _quarter_of(F.date_add("race_date", days)))
+    return F.col(QUARTER).isin(sorted(quarter for (quarter,) in rows.select(F.explode(near)).distinct().collect()))
 
 
 def _recompute(
-    results: DataFrame, touched: DataFrame, all_keys: DataFrame, settings: FeatureSettings
+    results: DataFrame, related: DataFrame, touched: DataFrame, settings: FeatureSettings
 ) -> dict[str, DataFrame]:
     """For each family, the rows of the updated ``results`` that ``touched`` rows reach, with fresh values."""
-    careers, races = results.join(touched, "horse_id", "left_semi"), results.join(touched, "race_id", "left_semi")
+    races, days = races_of(related), settings.strike_rate_days
+    first_changes = touched.groupBy("horse_id").agg(F.min("race_date").alias("changed_on"))
+    careers = with_horse_features(related.join(first_changes, "horse_id"), careers_of(related, races.n_rows), settings)
+    nearby = results.where(_in_quarters_near(touched, days))
     return {
-        "horse": with_horse_features(careers, careers_of(all_keys), settings),
-        "market": with_market_probability(races, races_of(all_keys)),
+        "horse": careers.where(F.col("race_date") >= F.col("changed_on")),
+        "market": with_market_probability(related.join(touched, "race_id", "left_semi"), races),
         **{
-            person: _reached_runs(results.drop(feature), touched, person, feature, settings.strike_rate_days)
+            person: _reached_runs(nearby.drop(feature), touched, person, feature, days)
             for feature, person in PEOPLE_FEATURES.items()
         },
     }
@@ -119,19 +149,20 @@ def _reached_runs(results: DataFrame, touched: DataFrame, person: str, feature:
     return nearby.join(rates, day)
 
 
-def _patched(rows: DataFrame, patches: dict[str, DataFrame]) -> DataFrame:
-    """The rows that any patch covers, with its family's values put in and their former features as ``_stored``."""
-    packed = (
-        patch.select(*RUNNER_KEY, F.struct(*FAMILIES[family]).alias(f"_{family}")) for family, patch in patches.items()
-    )
-    per_runner = (
-        union_all(packed)
-        .groupBy(RUNNER_KEY)
-        .agg(*(F.first(f"_{family}", ignorenulls=True).alias(f"_{family}") for family in patches))
-    )
+def _per_runner(patches: dict[str, DataFrame]) -> DataFrame:
+    """One row per runner that any patch covers, with a struct of new values for each family that does."""
+    runner = [*RUNNER_KEY, "race_date"]
+    packed = (rows.select(*runner, F.struct(*FAMILIES[family]).alias(f"_{family}")) for family, rows in patches.items())
+    values = (F.first(f"_{family}", ignorenulls=True).alias(f"_{family}") for family in patches)
+    return union_all(packed).groupBy(runner).agg(*values)
+
+
+def _patched(rows: DataFrame, patches: DataFrame) -> DataFrame:
+    """The rows that have a patch, with its values put in and their former features as ``_stored``."""
     values = {
         name: F.when(F.col(f"_{family}").isNull(), F.col(name)).otherwise(F.col(f"_{family}")[name])
-        for family in patches
-        for name in FAMILIES[family]
+        for family, names in FAMILIES.items()
+        for name in names
     }
-    return rows.join(per_runner, RUNNER_KEY).withColumn("_stored", F.struct(*FEATURES)).withColumns(values)
+    covered = rows.join(patches.drop("race_date"), RUNNER_KEY)
+    return covered.withColumn("_stored", F.struct(*FEATURES)).withColumns(values)
