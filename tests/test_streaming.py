@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows, defined_result
 from tests.racing import as_arrow, frame, runner
 from turfcast.models.tipster import SCORE_COLUMNS, Tipster
+from turfcast.session import scratch_tables
 from turfcast.settings import ModelSettings, Settings
 from turfcast.sources.schemas import RUNNER_KEY
+from turfcast.sources.stored_table import BUCKET_BYTES_SETTING, StoredTable
 from turfcast.streaming.forecasts import LiveForecastAccuracy
-from turfcast.streaming.live_table import stream_table
+from turfcast.streaming.live_table import STATE_STORE_SETTING, stream_table
 from turfcast.streaming.markets import LiveMarket, LiveScores
 from turfcast.streaming.results import LiveHorseForm, LiveResults, LiveStrikeRates
 
@@ -20,6 +22,11 @@ def few_state_stores(configure):
     configure("spark.sql.shuffle.partitions", 2)
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(configure):
+    configure(BUCKET_BYTES_SETTING, 3000)
+
+
 def deliver(folder, table, rows):
     files = folder / f"{table}.parquet"
     files.mkdir(exist_ok=True)
@@ -73,8 +80,10 @@ def test_live_scores_equal_batch_scores_and_keep_their_model(spark, tmp_path, od
     models = iter([first, newer])
 
     def with_latest_model():
+        """The history is gone before the first batch, so no batch can read it."""
         next(models).save(spark, tmp_path / "model")
-        return LiveScores(spark, tmp_path / "live", tmp_path / "model", results)
+        with scratch_tables(spark) as stage:
+            return LiveScores(spark, tmp_path / "live", tmp_path / "model", stage(results))
 
     live = run_with_a_failure(spark, tmp_path, {"race_entries": entries}, with_latest_model)
     in_batch = first.score_cards(frame(spark, entries, "race_entries"), results)
@@ -92,3 +101,19 @@ def test_strike_rates_expire_and_take_late_rows_up_to_the_last_day_in_range(spar
     late = [runner(3, "1924-01-02", 1, jockey_id=3), runner(4, "1924-01-01", 1, jockey_id=4)]
     assert jockeys_after(*late) == {3: ("1924-04-01", 1)}
     assert jockeys_after(*late, runner(5, "1924-01-02", 1, jockey_id=3)) == {3: ("1924-04-01", 2)}
+    stored_days = StoredTable(spark, tmp_path / "live" / "daily", []).read().select("race_date").distinct()
+    assert sorted(str(day) for (day,) in stored_days.collect()) == ["1924-01-02", "1924-03-31"]
+
+
+def test_a_small_batch_reads_one_bucket_and_state_is_on_disk_in_any_session(spark, tmp_path, monkeypatch):
+    spark.conf.unset(STATE_STORE_SETTING)
+    live, files_read = LiveHorseForm(spark, tmp_path / "live"), set()
+    deliver(tmp_path, "runners", [runner(horse, "2024-01-01", horse) for horse in range(3000)])
+    stored_files = set(live.catch_up(stream_table(spark, tmp_path, "runners")).inputFiles())
+
+    upsert = live.table.upsert
+    monkeypatch.setattr(live.table, "upsert", lambda rows: files_read.update(rows.inputFiles()) or upsert(rows))
+    deliver(tmp_path, "runners", [runner(5000, "2024-02-01", 7)])
+    assert live.catch_up(stream_table(spark, tmp_path, "runners")).where("horse_id = 7").first().starts == 2
+    assert len(files_read & stored_files) == 1 and len(stored_files) > 5
+    assert list((tmp_path / "live" / "checkpoint" / "state").rglob("*.zip"))

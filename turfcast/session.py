@@ -34,10 +34,6 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # Join without sorting wherever the partitions of one side turn out small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # Streams accept rows however late they are, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 Item = TypeVar("Item")

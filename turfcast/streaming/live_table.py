@@ -16,6 +16,9 @@ from turfcast.sources.schemas import TABLES, ddl
 from turfcast.sources.stored_table import StoredTable
 from turfcast.sources.tables import table_path
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the input tables of a data folder as a stream of its Parquet files."""
@@ -37,10 +40,13 @@ class LiveTable(ABC):
     key: ClassVar[Sequence[str]]
     output_mode: ClassVar[str] = "append"
 
+    # The column by which a batch looks stored rows up, if it does.
+    looked_up_by: ClassVar[str | None] = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.table = StoredTable(spark, f"{folder}/table", self.key)
+        self.table = StoredTable(spark, f"{folder}/table", self.key, bucket_by=self.looked_up_by)
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -55,7 +61,11 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Keep the table current in the background, on a trigger such as ``processingTime="1 minute"``."""
+        """Keep the table current in the background, on a trigger such as ``processingTime="1 minute"``.
+
+        Rows are accepted however late they are, so the state is kept on disk unless the session names a store.
+        """
+        self.spark.conf.set(STATE_STORE_SETTING, self.spark.conf.get(STATE_STORE_SETTING, STATE_ON_DISK))
         writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -79,7 +89,7 @@ class LiveTable(ABC):
         if not self.table.exists():
             return additions
         key = list(self.key)
-        stored = self.table.read().join(batch.select(key).distinct(), key, "left_semi")
+        stored = self.table.read_matching(batch).join(batch.select(key).distinct(), key, "left_semi")
         return stored.unionByName(additions.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti"))
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:

@@ -47,6 +47,7 @@ class LiveHorseForm(LiveTable):
     """
 
     key = ("horse_id",)
+    looked_up_by = "horse_id"
 
     def __init__(self, spark: SparkSession, folder: str, n_starts: int = FeatureSettings.recent_starts) -> None:
         super().__init__(spark, folder)
@@ -97,7 +98,8 @@ class LiveStrikeRates(LiveTable):
     """Jockeys' and trainers' strike rates for the day after the latest result.
 
     The window only moves forward, so a result older than it can never count. A watermark just
-    beyond the window therefore drops nothing that matters and keeps Spark's state bounded.
+    beyond the window therefore drops nothing that matters and keeps Spark's state bounded, and the
+    stored daily totals are cut back to the window with every batch.
     """
 
     key = ("entity", "entity_id")
@@ -124,12 +126,14 @@ class LiveStrikeRates(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._daily.upsert(batch)
-        daily = self._daily.read()
-        _, last_day = date_range(daily)
+        days = batch.unionByName(self._daily.read()) if self._daily.exists() else batch
+        # A day's totals only grow, so the larger are the newer.
+        daily = days.groupBy(self._daily.key).agg(F.max("runs").alias("runs"), F.max("wins").alias("wins"))
+        _, last_day = date_range(days)
         as_of = F.lit(last_day and last_day + timedelta(1)).cast("date")
+        self._daily.replace(daily.where(F.col("race_date") >= F.date_sub(as_of, self.days)))
         self.table.replace(
-            daily.where(F.col("race_date") >= F.date_sub(as_of, self.days))
+            self._daily.read()
             .dropna(subset=["entity_id"])
             .groupBy(*self.key)
             .agg(
