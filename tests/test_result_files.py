@@ -92,8 +92,20 @@ def test_reloading_after_a_stop_or_with_more_files_adds_no_row_twice(spark, tmp_
 
 
 def test_a_mended_line_is_loaded_and_leaves_the_quarantine(spark, tmp_path):
-    loader = ResultFileLoader(spark, tmp_path)
-    for price in ("evens", 2.0):
-        loader.load(frame(spark, as_lines([line(sp_odds=price), "junk"]), "result_lines"))
-    assert [row.sp_odds for row in loader.runners().collect()] == [2.0]
+    loader, sound = ResultFileLoader(spark, tmp_path), line(horse_id=2)
+    loader.load(frame(spark, as_lines([line(sp_odds="evens"), "junk", sound]), "result_lines"))
+    mends = {"results.csv": loader.quarantine().first().file_id}
+    loader.load(frame(spark, as_lines([line(sp_odds=2.0), "junk", sound]), "result_lines"), mends)
+    assert sorted(row.sp_odds for row in loader.runners().collect()) == [2.0, 4.0]
     assert [row.line_text for row in loader.quarantine().collect()] == ["junk"]
+
+
+def test_two_deliveries_with_one_file_name_keep_every_rejected_line(spark, tmp_path, leaves_no_staged_tables):
+    loader = ResultFileLoader(spark, tmp_path / "store")
+    for day, texts in {"mon": [line(), "junk"], "tue": [line(sp_odds=9.0), line(horse_id=2)]}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "results.csv").write_text("\n".join(texts))
+        loader.load(tmp_path / day)
+    assert sorted(loader.runners().select("horse_id", "sp_odds").collect()) == [(1, 4.0), (2, 4.0)]
+    rejected = sorted(loader.quarantine().select("reason", "line_text").collect())
+    assert rejected == [("duplicate", line(sp_odds=9.0)), ("field_count", "junk")]

@@ -1,6 +1,10 @@
 """Stored results and features under a change feed: any order, any number of times, and after a stop."""
 
+import re
+from datetime import datetime, timezone
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined_result
@@ -8,8 +12,10 @@ from tests.racing import frame, runner, update
 from turfcast.operators.features import FEATURES, build_features
 from turfcast.settings import FeatureSettings
 from turfcast.sources.schemas import RUNNER_KEY
+from turfcast.sources.stored_table import BUCKET_BYTES_SETTING, StoredTable
 from turfcast.sources.versions import VersionedFolder
 from turfcast.stores.features import FeatureStore
+from turfcast.stores.history import ResultHistory
 from turfcast.stores.results import ResultStore
 
 
@@ -50,7 +56,7 @@ def test_a_merge_that_fails_leaves_the_table_readable_and_a_rerun_completes_it(s
     assert sorted(row.horse_id for row in store.read().collect()) == [2, 3]
 
 
-def test_a_correction_rewrites_exactly_the_rows_it_reaches(spark, tmp_path):
+def test_a_correction_rewrites_exactly_the_rows_it_reaches(spark, tmp_path, leaves_no_staged_tables):
     def start(race_id, day, horse, jockey, position=2, **others):
         return runner(race_id, day, horse, position, jockey_id=jockey, trainer_id=horse, **others)
 
@@ -74,3 +80,56 @@ def test_a_correction_rewrites_exactly_the_rows_it_reaches(spark, tmp_path):
     assert store.settings() == FeatureSettings(strike_rate_days=10, debut_avg_finish=4.0)
     results[1] = corrected
     assert_same_rows(store.read(), build_features(frame(spark, results), store.settings()))
+
+
+def test_a_refresh_reads_whole_rows_and_runs_from_nearby_quarters_only(spark, tmp_path, configure, monkeypatch):
+    results = [runner(year, f"{year}-05-15", 1) for year in range(2020, 2025)]
+    store, plans, write = FeatureStore(spark, tmp_path), [], DataFrameWriter.parquet
+    store.replace(frame(spark, results))
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    store.refresh(feed(spark, [update(1, results[-1] | {"win": 1})]))
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*v000001.*PartitionFilters: \[(.*?)\]", "\n".join(plans))
+    costly = [kept for columns, kept in scans if "going" in columns or re.search("(jockey|trainer)_id.*win", columns)]
+    assert len(costly) >= 3
+    assert {tuple(re.findall(r"(?<!#)\b8\d{3}", kept)) for kept in costly} == {("8097",), ("8096", "8097", "8098")}
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, configure):
+    configure(BUCKET_BYTES_SETTING, 2000)
+    table = StoredTable(spark, tmp_path, ["id"], bucket_by="id")
+    table.replace(spark.range(5000).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(4000, 8000).withColumn("value", F.lit("new")))
+    found = table.read_matching(spark.range(7, 10_000, 4500))
+    assert sorted(found.collect()) == [(7, "old"), (4507, "new")]
+    assert len(found.inputFiles()) <= 6 < len(table.read().inputFiles()) / 3
+    assert (table.read().columns, table.read().count()) == (["id", "value"], 8000)
+
+
+def test_the_history_does_not_depend_on_how_the_feed_is_delivered(spark, tmp_path, odd_tables, odd_dir):
+    ResultHistory(spark, tmp_path).replace(frame(spark, odd_tables["runners"]))
+    for updates in deliveries(spark, odd_tables):
+        ResultHistory(spark, tmp_path).apply(updates)
+    assert_same_rows(ResultHistory(spark, tmp_path).read(), defined_result("result_version_history", odd_dir))
+
+
+def test_results_as_known_on_each_day(spark, tmp_path):
+    """Update 2 is published after update 3 has struck the runner out, so it is never in force."""
+
+    def day(number):
+        return datetime(2025, 1, number, tzinfo=timezone.utc)
+
+    original, history = runner(1, "2024-01-01", 1, age=0), ResultHistory(spark, tmp_path)
+    history.replace(frame(spark, [original]))
+    published = {1: 2, 2: 4, 3: 3, 4: 5}
+    updates = [update(i, original | {"age": i}, i == 3) | {"published_at": day(on)} for i, on in published.items()]
+    history.apply(feed(spark, updates))
+    known = [[row.age for row in history.as_known_at(day(number)).collect()] for number in range(1, 6)]
+    assert known == [[0], [1], [], [], [4]]
+    kinds = [row.change_type for row in history.read().orderBy("version_no").collect()]
+    assert kinds == ["original", "correction", "correction", "void", "insert"]

@@ -6,17 +6,28 @@ fault. Lines are therefore split and checked with regular expressions, all insid
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import finite
 from turfcast.operators.groups import Groups, overall, so_far
-from turfcast.session import staged
+from turfcast.session import broadcast_if_small, scratch_tables, staged
 from turfcast.sources.schemas import FLAG_COLUMNS, REQUIRED_COLUMNS, RUNNER_KEY, RUNNERS, TABLES, require_columns
 from turfcast.sources.stored_table import StoredTable
 
-LINE_KEY = ["file_name", "line_no"]
-QUARANTINE_COLUMNS = ("line_id", *LINE_KEY, "reason", "column_name", "kept_line_id", "line_text")
+LINE_KEY = ["file_name", "file_id", "line_no"]
+QUARANTINE_COLUMNS = (
+    "line_id",
+    "file_name",
+    "line_no",
+    "reason",
+    "column_name",
+    "kept_line_id",
+    "line_text",
+    "file_id",
+)
 
 # The formats of the files: how a header starts, what a field looks like, and how values are written.
 HEADER_START = "race_id,"
@@ -27,9 +38,12 @@ DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 DATE = r"(?!0000)\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of text files as a table of lines, with ``line_id`` rising by file name and line number."""
-    lines = staged(
+def read_lines(spark: SparkSession, folder: str, stage: Callable[[DataFrame], DataFrame] = staged) -> DataFrame:
+    """A folder of text files as a table of lines, with ``line_id`` rising by file name and line number.
+
+    The result reads a copy of the lines that ``stage`` makes.
+    """
+    lines = stage(
         spark.read.text(folder).select(
             F.lit(0).alias("delivery"),
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
@@ -100,9 +114,9 @@ def _typed(name: str, field: Column) -> Column:
 class ResultFileLoader:
     """Loads deliveries of result files into a ``runners`` table and a ``quarantine`` table in one folder.
 
-    The first sound line for a runner is kept, and a stored runner outranks later deliveries. A line
-    is known by its file name and line number, so loading files again adds nothing, and completes a
-    load that was stopped.
+    The first sound line for a runner is kept, and a stored runner outranks later deliveries. A file is
+    known by its name and a checksum of its lines, its ``file_id``. Loading it again therefore adds nothing
+    and completes a load that was stopped, while another file of the same name is a new delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -110,12 +124,28 @@ class ResultFileLoader:
         self._runners = StoredTable(spark, f"{folder}/runners", RUNNER_KEY)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine", LINE_KEY)
 
-    def load(self, delivery: DataFrame | str) -> None:
-        """Load a folder of CSV files, or a table of their lines."""
-        lines = delivery if isinstance(delivery, DataFrame) else read_lines(self._spark, str(delivery))
-        records = staged(parse_lines(lines))
-        sound = self._with_keeper(records.where(F.col("reason").isNull()))
-        is_keeper = (F.col("keeper.file_name") == F.col("file_name")) & (F.col("keeper.line_no") == F.col("line_no"))
+    def load(self, delivery: DataFrame | str, mends: Mapping[str, int] | None = None) -> None:
+        """Load a folder of CSV files, or a table of their lines.
+
+        ``mends`` gives, by name, the ``file_id`` of the earlier file that a file is a mended version of.
+        Its lines then take the place of that file's, and those that are now sound leave the quarantine.
+        """
+        with scratch_tables(self._spark) as stage:
+            lines = delivery if isinstance(delivery, DataFrame) else read_lines(self._spark, str(delivery), stage)
+            self._store(_with_file_id(stage(parse_lines(lines)), mends or {}))
+
+    def runners(self) -> DataFrame:
+        """The rows kept so far, one per runner."""
+        return self._runners.read().select(*RUNNERS)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines with their place in the files and the reason, until a mended file replaces them."""
+        return self._quarantine.read().where(F.col("reason").isNotNull())
+
+    def _store(self, records: DataFrame) -> None:
+        line = F.struct(*LINE_KEY, F.xxhash64("line_text").alias("text_hash"))
+        sound = self._with_keeper(records.where(F.col("reason").isNull()).withColumn("line", line))
+        is_keeper = F.col("keeper.line") == F.col("line")
 
         duplicates = sound.where(~is_keeper).withColumns(
             {"reason": F.lit("duplicate"), "kept_line_id": F.col("keeper.line_id")}
@@ -126,19 +156,11 @@ class ResultFileLoader:
             mended = sound.where(is_keeper).join(self.quarantine(), LINE_KEY, "left_semi").select(LINE_KEY)
             verdicts = verdicts.unionByName(mended, allowMissingColumns=True)
         self._quarantine.upsert(verdicts)
-        self._runners.upsert(sound.where(is_keeper & ~F.col("is_stored")).select(*RUNNERS, "line_id", *LINE_KEY))
-
-    def runners(self) -> DataFrame:
-        """The rows kept so far, one per runner."""
-        return self._runners.read().select(*RUNNERS)
-
-    def quarantine(self) -> DataFrame:
-        """The rejected lines with their place in the files and the reason, until a mended file replaces them."""
-        return self._quarantine.read().where(F.col("reason").isNotNull())
+        self._runners.upsert(sound.where(is_keeper & ~F.col("is_stored")).select(*RUNNERS, "line_id", "line"))
 
     def _with_keeper(self, sound: DataFrame) -> DataFrame:
         """Add the line that is kept for each line's runner, and whether it is stored already."""
-        line = F.struct("line_id", *LINE_KEY)
+        line = F.struct("line_id", "line")
         sound = Groups.measure(sound, RUNNER_KEY, ["line_id"]).annotate(sound, keeper=overall(F.min, line))
         if not self._runners.exists():
             return sound.withColumn("is_stored", F.lit(False))
@@ -146,3 +168,9 @@ class ResultFileLoader:
         return sound.join(stored, RUNNER_KEY, "left").withColumns(
             {"keeper": F.coalesce("stored", "keeper"), "is_stored": F.col("stored").isNotNull()}
         )
+
+
+def _with_file_id(records: DataFrame, mends: Mapping[str, int]) -> DataFrame:
+    inherited = (F.when(F.col("file_name") == name, file_id) for name, file_id in mends.items())
+    file_id = F.coalesce(*inherited, F.bit_xor(F.xxhash64("line_no", "line_text")))
+    return records.join(broadcast_if_small(records.groupBy("file_name").agg(file_id.alias("file_id"))), "file_name")
