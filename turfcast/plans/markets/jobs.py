@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turfcast.operators import market_studies, markets
+from turfcast.operators.early_prices import accuracy_by_lead
 from turfcast.operators.forecasts import price_forecasts
+from turfcast.operators.positions import position_probabilities
 from turfcast.operators.power_margin import remove_margin_by_power
 from turfcast.sources.tables import read_table
 
@@ -53,3 +55,13 @@ def book_overround(spark: SparkSession, data_dir: str) -> DataFrame:
 def strike_rate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each quarter's top ten jockeys and trainers, with the wins that their prices promised."""
     return market_studies.quarterly_leaders(read_table(spark, data_dir, "runners"))
+
+
+def early_price_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the prices quoted up to a day before the close against the starting prices, which come too late to use."""
+    return accuracy_by_lead(read_table(spark, data_dir, "odds_quotes"), read_table(spark, data_dir, "runners"))
+
+
+def finishing_position_probs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each model's win probabilities into chances of finishing first, second, third and placed."""
+    return position_probabilities(read_table(spark, data_dir, "forecasts"))
