@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turfcast.models import alternatives, experiments
 from turfcast.models.backtest import Backtest, run_backtest
-from turfcast.models.boosting import fit_trees
+from turfcast.models.boosting import fit_trees, fit_with_early_stopping
 from turfcast.models.explanations import explain
 from turfcast.models.logistic import logistic_backtest
+from turfcast.models.promotion import challenge_model
 from turfcast.models.splits import HOLDOUT_DAYS, Split
 from turfcast.models.tipster import CARDS_SHEET, Tipster, publish_cards
+from turfcast.models.tree_table import node_table
 from turfcast.plans.features.jobs import feature_table
+from turfcast.plans.loading.jobs import merge_result_updates
 from turfcast.report import run_report, summarise_report
 from turfcast.session import new_work_folder
 from turfcast.settings import ModelSettings, Settings
@@ -112,3 +115,17 @@ def place_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_softmax_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the latest fold's races as one choice each, so that a field's probabilities add up to one."""
     return alternatives.race_choice_probabilities(_latest_split(spark, data_dir))
+
+
+def model_tree_export(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Export the latest fold's model as a CSV table of tree nodes that other tools can score from and audit."""
+    split, folder = _latest_split(spark, data_dir), new_work_folder(spark, "model-export")
+    model = fit_with_early_stopping(split.train, split.validation, settings).model
+    export_csv(spark, folder, {"nodes": Sheet(node_table(model, split.train, settings.label), ["round_no", "node_id"])})
+    return read_export(spark, folder, "nodes")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Retrain on the corrected results, and serve the new model only if it does better on the newest races."""
+    results, updated = read_table(spark, data_dir, "runners"), merge_result_updates(spark, data_dir)
+    return challenge_model(results, updated, new_work_folder(spark, "models"), settings)
