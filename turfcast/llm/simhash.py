@@ -25,7 +25,7 @@ from turfcast.llm.expressions import document_key, or_empty, unused_name
 from turfcast.llm.lookups import look_up
 from turfcast.operators.components import connected_components
 from turfcast.operators.reshape import union_all
-from turfcast.session import MAX_BROADCAST_ROWS, scratch_tables, staged
+from turfcast.session import MAX_BROADCAST_ROWS, scratch_tables, spread, staged
 
 BITS = 64
 BUCKET = ["free_from", "key"]
@@ -114,7 +114,9 @@ def fingerprint(text: bytes, settings: SimHashSettings = SimHashSettings()) -> i
 
 def link_fingerprints(distinct: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Links (``node``, ``neighbour``) that connect distinct values of ``fingerprint`` as all close pairs would."""
-    entries = distinct.selectExpr("fingerprint", "0 AS free_from", "0L AS key", "0 AS flips")
+    # Each fingerprint becomes dozens of entries, so tasks sized for the fingerprints would be far too large.
+    prints = spread(distinct.select("fingerprint"), "fingerprint")
+    entries = prints.selectExpr("fingerprint", "0 AS free_from", "0L AS key", "0 AS flips")
     small_buckets, n_free = [], BITS
     while n_free > 1:
         entries, n_free = _probe_halves(entries, n_free, settings.max_distance), n_free // 2
