@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfcast.operators.folds import folds_of, in_training, validated, with_every_fold
+from turfcast.operators.folds import folds_of, validated
 from turfcast.operators.forecasts import FORECAST_KEY, settled
 from turfcast.operators.groups import PIECE, Groups, so_far
 from turfcast.session import checkpointed
@@ -31,14 +31,16 @@ def _pool_violators(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.groupBy(*keys).applyInPandas(pool, blocks.schema)
 
 
-def isotonic_steps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def isotonic_steps(rows: DataFrame, keys: Sequence[str], runs: str | None = None) -> DataFrame:
     """Per group, the rising step function of ``prob`` closest to ``win``: each step's first ``prob`` and ``fitted``.
 
+    A row is one run, or stands for as many as the column ``runs`` says, with ``win`` as their sum.
     Pooling violators in any order gives the same fit, so a large group is pooled piece by piece
     first. What remains is tiny: steps have distinct rates, and ``n`` rows allow only about
     ``n ** (2 / 3)`` of those.
     """
-    blocks = checkpointed(rows.groupBy(*keys, "prob").agg(F.count("*").alias("n"), F.sum("win").alias("wins")))
+    n_runs = F.sum(runs) if runs else F.count("*")
+    blocks = checkpointed(rows.groupBy(*keys, "prob").agg(n_runs.alias("n"), F.sum("win").alias("wins")))
     curves = Groups.measure(blocks, keys, ["prob"])
     if curves.has_large:
         blocks = _pool_violators(curves.partitioned(blocks), [*keys, PIECE]).drop(PIECE)
@@ -53,7 +55,14 @@ def recalibrate(forecasts: DataFrame, results: DataFrame, settings: FoldSettings
     """
     folds = folds_of(results, settings)
     matches = checkpointed(settled(forecasts, results).select(*FORECAST_KEY, "race_date", "prob", "win"))
-    steps = checkpointed(isotonic_steps(with_every_fold(matches, folds).where(in_training()), CURVE))
+    # A match trains every fold from its first one on, so matches are counted before they are repeated.
+    first_fold = F.coalesce(*(F.when(fold.trains(), fold.fold) for fold in folds), F.lit(None).cast("int"))
+    training = (
+        matches.groupBy("model_name", "prob", first_fold.alias("fold"))
+        .agg(F.count("*").alias("runs"), F.sum("win").alias("win"))
+        .withColumn("fold", F.explode(F.sequence("fold", F.lit(len(folds)))))
+    )
+    steps = checkpointed(isotonic_steps(training, CURVE, "runs"))
     floors = steps.groupBy(CURVE).agg(F.lit(-1.0).alias("prob"), F.min("fitted").alias("fitted"))
 
     # Steps have no runner, and nulls sort first, so a step comes before the forecasts that equal it.
