@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turfcast.llm.batches import limit_batches
 from turfcast.llm.chat_rotation import rotate_perspectives
 from turfcast.llm.decontamination import find_contamination
+from turfcast.llm.expressions import or_empty, with_fields
 from turfcast.llm.language_id import fit_language_model, identify_language
 from turfcast.llm.licence_scan import scan_licences
 from turfcast.llm.licence_templates import MENTIONS, NOTICES
 from turfcast.llm.pitman_yor import score_with_pitman_yor
 from turfcast.llm.quality_classifier import QualitySettings, fit_quality_model, score_quality
 from turfcast.llm.quality_rules import apply_quality_rules
-from turfcast.llm.sentence_pieces import decode_texts, encode_texts, load_piece_model
+from turfcast.llm.sentence_pieces import load_piece_model, round_trip
 from turfcast.llm.simhash import find_near_duplicates
 from turfcast.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_url_rules, filter_urls, fit_url_model
 from turfcast.sources.tables import table_path
@@ -130,17 +132,19 @@ def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of SentencePiece ids of each document, and digests of the ids and of their decoded text."""
 
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.astype("<u4")).hexdigest() for ids in lists.to_numpy(zero_copy_only=False)])
-
-    model = load_piece_model(piece_model_path(tokenizer_dir))
-    return decode_texts(encode_texts(read_corpus_table(spark, data_dir, "documents"), model), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(coded: pa.Array) -> pa.Array:
+        lists, texts = (field.to_numpy(zero_copy_only=False) for field in coded.flatten())
+        columns = {
+            "n_tokens": [len(ids) for ids in lists],
+            "ids_sha256": [sha256(ids.astype("<u4")).hexdigest() for ids in lists],
+            "decoded_sha256": [sha256(text.encode()).hexdigest() for text in texts],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    limit_batches(spark)
+    docs, model = read_corpus_table(spark, data_dir, "documents"), load_piece_model(piece_model_path(tokenizer_dir))
+    return with_fields(docs.select("doc_id", "text"), digests(round_trip(or_empty("text"), model))).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

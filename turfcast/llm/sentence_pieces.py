@@ -14,12 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from turfcast.llm.batches import limit_batches, list_array, offsets_of, segment_sums, slices
-from turfcast.llm.expressions import or_empty
+from turfcast.llm.expressions import or_empty, with_fields
 
 SPACE_MARK = "▁"
 SLICE_BYTES = 4 << 20
@@ -107,9 +107,10 @@ def encode_texts(docs: DataFrame, model: PieceModel, with_ends: bool = True) ->
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode(texts[part], model, with_ends) for part in slices(texts, SLICE_BYTES)])
+        return encode(texts, model, with_ends)
 
-    return docs.withColumn("ids", encoded(or_empty("text")))
+    # As a plain column, Spark would encode again for each later function that reads the ids.
+    return with_fields(docs, F.struct(encoded(or_empty("text")).alias("ids")))
 
 
 def decode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -126,16 +127,20 @@ def decode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     return docs.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(text: Column, model: PieceModel) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to, from a single call into Python."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts.fill_null(""), model)
+        return pa.StructArray.from_arrays([ids, decode(ids, model)], ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
 def encode(texts: pa.Array, model: PieceModel, with_ends: bool = True) -> pa.ListArray:
-    """The ids of some non-null texts. Each distinct word is merged once."""
-    words, n_words = _split_words(texts)
-    words = words.dictionary_encode()
-    spelled = _encode_words(words.dictionary, model).take(words.indices)
-    ids, n_ids = spelled.flatten().to_numpy(), segment_sums(spelled.value_lengths().to_numpy(), n_words)
-    if not with_ends:
-        return list_array(n_ids, ids)
-    edges = np.repeat(offsets_of(n_ids), 2)[1:-1]
-    return list_array(n_ids + 2, np.insert(ids, edges, np.tile([model.begin_id, model.end_id], len(texts))))
+    """The ids of some non-null texts. Each distinct word of a slice is merged once."""
+    return pa.concat_arrays([_encode_slice(texts[part], model, with_ends) for part in slices(texts, SLICE_BYTES)])
 
 
 def decode(lists: pa.ListArray, model: PieceModel) -> pa.Array:
@@ -155,6 +160,17 @@ def decode(lists: pa.ListArray, model: PieceModel) -> pa.Array:
         return pa.array([text.decode(errors="surrogateescape").translate(_STRAY_BYTES) for text in joined.to_pylist()])
 
 
+def _encode_slice(texts: pa.Array, model: PieceModel, with_ends: bool) -> pa.ListArray:
+    words, n_words = _split_words(texts)
+    words = words.dictionary_encode()
+    spelled = _encode_words(words.dictionary, model).take(words.indices)
+    ids, n_ids = spelled.flatten().to_numpy(), segment_sums(spelled.value_lengths().to_numpy(), n_words)
+    if not with_ends:
+        return list_array(n_ids, ids)
+    edges = np.repeat(offsets_of(n_ids), 2)[1:-1]
+    return list_array(n_ids + 2, np.insert(ids, edges, np.tile([model.begin_id, model.end_id], len(texts))))
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words and their number per text. A word is a run of spaces and what follows; no piece spans two."""
     plain = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary())
