@@ -34,3 +34,8 @@ def test_each_stage_removes_its_case_and_clean_rows_stay_as_they_were(spark, tmp
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus.frame(spark, []), [], [])).collect() == []
+
+
+def test_without_declared_languages_only_texts_without_letters_go(spark):
+    docs = corpus.frame(spark, (corpus.document(i, text, lang=None) for i, text in enumerate(["ka", "1", None])))
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["ka"]

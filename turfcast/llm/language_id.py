@@ -77,7 +77,7 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
     """
     limit_batches(docs.sparkSession)
     labelled = docs.select("doc_id", F.col("lang").cast("string"), or_empty("text").alias("text"))
-    labelled = labelled.dropna().where(_has_letter())
+    labelled = labelled.dropna().where(has_letter())
     with cached(labelled.groupBy("doc_id").agg(F.min("lang").alias("lang"))) as ids:
         sizes = dict(ids.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:
@@ -124,10 +124,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
-        verdict = F.when(_has_letter(), likeliest(or_empty("text"))).otherwise(verdict)
+        verdict = F.when(has_letter(), likeliest(or_empty("text"))).otherwise(verdict)
     return with_fields(docs, verdict)
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script, without which it is in no language."""
+    return or_empty("text").rlike(r"\p{L}")
+
+
 def ngram_counts(texts: pa.Array, settings: LanguageSettings) -> Iterator[SparseRows]:
     """How often each hashed n-gram occurs in each text, a slice of texts at a time.
 
@@ -229,10 +234,6 @@ def _balanced_sample(ids: DataFrame, sizes: dict[str, int], settings: LanguageSe
     )
 
 
-def _has_letter() -> Column:
-    return or_empty("text").rlike(r"\p{L}")
-
-
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
