@@ -7,15 +7,16 @@ with whatever columns they came with. An empty table passes through every stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfcast.llm import jobs
+from turfcast.llm.batches import limit_batches
 from turfcast.llm.decontamination import drop_contaminated, find_contamination
-from turfcast.llm.expressions import or_empty
-from turfcast.llm.language_id import fit_language_model, identify_language
+from turfcast.llm.expressions import bind, or_empty, with_fields
+from turfcast.llm.language_id import fit_language_model, has_letter, identify_language
 from turfcast.llm.quality_classifier import fit_quality_model, score_quality
-from turfcast.llm.sentence_pieces import decode_texts, encode_texts, load_piece_model
+from turfcast.llm.sentence_pieces import load_piece_model, round_trip
 from turfcast.llm.simhash import drop_near_duplicates, find_near_duplicates
 from turfcast.session import scratch_tables, staged
 
@@ -31,8 +32,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not likely to be in any one language that ``docs`` declare."""
+    """Drop texts that are null, have no letter, or are not likely to be in any one language that ``docs`` declare.
+
+    If there is no language to learn, every text with a letter stays.
+    """
     model = fit_language_model(docs.where(~jobs.held_out(*jobs.LANGUAGE_HOLDOUT)))
+    if not model.languages:
+        return docs.where(has_letter())
     identified = identify_language(_with_whole_row(docs, "text"), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
@@ -52,10 +58,14 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The last says whether decoding the ids gives the text back. A null text is encoded as an empty one.
     """
-    model = load_piece_model(jobs.piece_model_path())
-    coded = decode_texts(_with_whole_row(encode_texts(docs, model).drop("n_tokens", "round_trips"), "ids"), model)
-    round_trips = F.col("decoded") == or_empty("row.text")
-    return coded.select("row.*", F.size("ids").cast("long").alias("n_tokens"), round_trips.alias("round_trips"))
+    limit_batches(spark)
+    text, model = or_empty("text"), load_piece_model(jobs.piece_model_path())
+
+    def tokens(coded: Column) -> Column:
+        n_tokens, round_trips = F.size(coded["ids"]).cast("long"), coded["decoded"] == text
+        return F.struct(coded["ids"].alias("ids"), n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+
+    return with_fields(docs, bind(round_trip(text, model), tokens))
 
 
 STAGES = [
