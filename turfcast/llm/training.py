@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ SHARD_ROWS = 2_500
 MAX_STEP_ROWS = 32
 MIN_STEPS_PER_EPOCH = 100
 
-# The copies of the parameters that come back after an epoch may take this much together.
+# The copies of the parameters that are averaged after an epoch may take this much together.
 MAX_MIXED_BYTES = 256 << 20
 
 
@@ -85,9 +87,10 @@ def train(examples: DataFrame, parameters: np.ndarray, step: Step, epochs: int,
     dealt = examples.repartitionById(n_shards, (draw("shard", seed) * n_shards).cast("int"))
     with cached(dealt.sortWithinPartitions(draw("order", seed), "doc_id").select("features", "label")) as shards:
         for _ in range(epochs):
-            copies = shards.mapInArrow(_epoch(parameters, step, step_rows), "parameters binary").collect()
-            total = sum(np.frombuffer(copy.parameters, parameters.dtype) for copy in copies)
-            parameters = (total / len(copies)).reshape(parameters.shape)
+            copies = shards.mapInArrow(_epoch(parameters, step, step_rows), "shard long, parameters binary")
+            in_order = copies.repartition(1).sortWithinPartitions("shard")
+            [(mean,)] = in_order.mapInArrow(partial(_mean, dtype=parameters.dtype), "parameters binary").collect()
+            parameters = np.frombuffer(mean, parameters.dtype).reshape(parameters.shape)
     return parameters
 
 
@@ -98,6 +101,14 @@ def _epoch(start: np.ndarray, step: Step, step_rows: int) -> Callable:
             for first in range(0, batch.num_rows, step_rows):
                 rows = batch.slice(first, step_rows)
                 step(parameters, SparseRows.from_arrow(rows["features"]), rows["label"].to_numpy())
-        yield pa.record_batch({"parameters": [parameters.tobytes()]})
+        yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "parameters": [parameters.tobytes()]})
 
     return run
+
+
+def _mean(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[pa.RecordBatch]:
+    total, n_copies = 0, 0
+    for batch in batches:
+        total += sum(np.frombuffer(copy.as_buffer(), dtype) for copy in batch["parameters"])
+        n_copies += batch.num_rows
+    yield pa.record_batch({"parameters": [(total / n_copies).tobytes()]})
