@@ -27,6 +27,8 @@ def slices(texts: pa.Array, max_bytes: int, max_rows: int = 4096) -> Iterator[sl
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    # A Python worker outlives its task, and would otherwise keep all that the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ from turfcast.llm.batches import limit_batches, list_array, offsets_of, segment_
 from turfcast.llm.expressions import or_empty, with_fields
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+TRIAL_TEXTS = 2_000
 N_CODE_POINTS = 0x110000
 
 # A word gets one merge per pass, so a longer one would cost quadratic time. It is merged from a heap.
@@ -92,7 +93,9 @@ def load_piece_model(path: str) -> PieceModel:
         library.eos_id(),
     )
     trials = [*pieces, *(f"x{name}x" for name in pieces), "  Ａ é \t\n"]
-    if len(bytes_of) != 256 or encode(pa.array(trials), model, with_ends=False).to_pylist() != library.encode(trials):
+    parts = (trials[start : start + TRIAL_TEXTS] for start in range(0, len(trials), TRIAL_TEXTS))
+    agrees = (encode(pa.array(part), model, False).to_pylist() == library.encode(part, num_threads=1) for part in parts)
+    if len(bytes_of) != 256 or not all(agrees):
         raise ValueError(f"{path} is not a BPE model with byte fallback and without normalisation")
     return model
 
