@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turfcast.operators.reshape import stacked
 from turfcast.session import checkpointed, staged
 
+MAX_TASK_EDGES = 100_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Give each ``node`` with a ``neighbour`` other than itself a ``label``: one node of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to whichever
     of itself and its neighbours hashes lowest. The graph shrinks by a constant factor each time, so
     even a long chain needs only a logarithmic number of steps.
+
+    A step costs several shuffles however little is left. So once a step leaves at most
+    ``max_task_edges``, a single task merges that remainder. The components are the same either way.
     """
     moves = []
     edges = _simple(edges)
-    while not edges.isEmpty():
+    while not moves or edges.count() > max_task_edges:
         ends = ("node", "neighbour")
         candidates = edges.select(stacked({"node": F.col(a), "label": F.col(b)} for a in ends for b in ends))
         lowest = F.min_by("label", F.xxhash64(F.lit(len(moves)), "label"))
@@ -28,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.join(moves[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         edges = _simple(edges)
 
-    labels = moves.pop() if moves else edges.toDF("node", "label")
+    labels = staged(edges.coalesce(1).mapInPandas(_smallest_reachable, moves[-1].schema))
     for move in reversed(moves):
         followed = move.join(labels.toDF("label", "final"), "label", "left")
         labels = checkpointed(followed.select("node", F.coalesce("final", "label").alias("label")))
@@ -39,3 +47,21 @@ def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ordered = [F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")]
     return checkpointed(edges.where(F.col("node") != F.col("neighbour")).select(ordered).distinct())
+
+
+def _smallest_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Label the ends of all edges with the smallest node of their component, by union-find."""
+    parents = {}
+
+    def root(node: Hashable) -> Hashable:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for edge in zip(batch["node"], batch["neighbour"]):
+            lower, higher = sorted(map(root, edge))
+            parents[higher] = lower
+    if parents:
+        yield pd.DataFrame({"node": list(parents), "label": [root(node) for node in parents]})
