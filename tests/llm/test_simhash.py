@@ -5,8 +5,11 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from turfcast import session
+from turfcast.llm.expressions import document_key
 from turfcast.llm.jobs import near_duplicate_groups
 from turfcast.llm.lookups import BROADCAST_ROWS_SETTING
 from turfcast.llm.simhash import SimHashSettings, drop_near_duplicates, find_near_duplicates, link_fingerprints
@@ -57,7 +60,7 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, max_distance, max
     assert smallest_reachable(values, links) == expected
 
 
-def test_one_row_of_each_group_stays_also_when_groups_are_too_many_to_broadcast(spark, configure):
+def test_one_row_of_each_group_stays_also_when_groups_are_too_many_to_broadcast(spark, configure, monkeypatch):
     configure(BROADCAST_ROWS_SETTING, 2)
     copies = [(i, "the much copied text") for i in [None, *range(10, 40), 10]]
     rows = [*copies, (1, None), (2, ""), (None, "has no id")]
@@ -67,9 +70,21 @@ def test_one_row_of_each_group_stays_also_when_groups_are_too_many_to_broadcast(
     groups = find_near_duplicates(docs)
     sizes = Counter((row.component_id, row.group_rows) for row in groups.collect())
     assert sizes == {(10, 32): 32, (1, 2): 2, (None, 1): 1, (3, 2): 2, (3, 1): 1}
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for max_rows in (session.MAX_BROADCAST_ROWS, 0):
+        monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", max_rows)
+        kept = drop_near_duplicates(docs, groups)
+        assert kept.columns == docs.columns
+        assert Counter(row.doc_id for row in kept.collect()) == {10: 1, 1: 1, None: 1, 3: 2}
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    docs = corpus.numbered(spark, ["twice", "twice", "once"])
+    sizes, is_first = F.when(F.col("doc_id") < 2, 2).otherwise(1), F.col("doc_id") != 1
+    groups = docs.select(document_key(), sizes, is_first).toDF("document", "group_rows", "is_first")
     kept = drop_near_duplicates(docs, groups)
-    assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == {10: 1, 1: 1, None: 1, 3: 2}
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_empty_table_gives_no_rows(spark):

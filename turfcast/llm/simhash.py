@@ -25,7 +25,7 @@ from turfcast.llm.expressions import document_key, or_empty, unused_name
 from turfcast.llm.lookups import look_up
 from turfcast.operators.components import connected_components
 from turfcast.operators.reshape import union_all
-from turfcast.session import MAX_BROADCAST_ROWS, scratch_tables, spread, staged
+from turfcast.session import MAX_BROADCAST_ROWS, broadcast_if_small, scratch_tables, spread, staged
 
 BITS = 64
 BUCKET = ["free_from", "key"]
@@ -91,10 +91,19 @@ def find_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each of the groups that :func:`find_near_duplicates` found in them."""
+    """One row of ``docs`` for each of the groups that :func:`find_near_duplicates` found in them.
+
+    Only the keys of surplus rows are joined to the texts, which stay where they lie if those keys are
+    few enough to broadcast. Of rows that repeat a group's first document, in id and text, one stays.
+    """
     key = unused_name(docs, "document")
-    firsts = groups.where("is_first").select(F.col("document").alias(key)).distinct()
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    copies = groups.where(F.col("group_rows") > 1).groupBy(F.col("document").alias(key), "is_first").count()
+    surplus = broadcast_if_small(copies.where(~F.col("is_first") | (F.col("count") > 1)))
+    keyed, repeated = docs.withColumn(key, document_key()), surplus.where("is_first")
+    kept = keyed.join(surplus, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(text: bytes, settings: SimHashSettings = SimHashSettings()) -> int:
