@@ -2,9 +2,10 @@
 
 One pass counts the documents in which each word of the templates occurs. The words of highest inverse
 document frequency become each template's anchors, and the index lists where in which templates an
-anchor stands. A second pass looks up a document's anchors, derives from each posting where the notice
-would start, intersects that with the template's other postings, and verifies the key phrases there.
-Texts are never shuffled, and no occurrence of an anchor is left out.
+anchor stands. A second pass starts from each template's lead, the rarest word of its first key phrase:
+every occurrence of it says where a notice would start. That place is intersected with the template's
+other postings, and the key phrases are verified there. No notice can lack its lead, so none is missed,
+and common words cause no work. Texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ def scan_licences(
     entries = [index_entry(template, idf, settings.anchors) for template in templates]
     postings = defaultdict(list)
     for number, entry in enumerate(entries):
-        for anchor in entry["anchors"]:
-            postings[anchor["word"]].append({"template": number, "offset": anchor["offset"]})
+        lead = entry["anchors"][0]
+        postings[lead["word"]].append({"template": number, "offset": lead["offset"]})
     listed = ({"word": word, "postings": found} for word, found in postings.items())
     index = F.map_from_entries(constant_rows(listed, "word string, postings array<struct<template int, offset int>>"))
     catalogue = constant_rows(entries, _TEMPLATE_FIELDS)
@@ -79,7 +80,7 @@ def scan_licences(
             )
 
         anchored = F.filter(positions(F.size(words)), lambda at: words[at].isin(list(postings)))
-        candidates = bind(F.sort_array(F.flatten(F.transform(anchored, proposals))), _without_repeats)
+        candidates = F.sort_array(F.flatten(F.transform(anchored, proposals)))
         checked = F.transform(candidates, lambda candidate: _notice(words, candidate, catalogue, settings))
         return bind(F.filter(checked, lambda notice: notice.isNotNull()), summary)
 
@@ -96,7 +97,7 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[
 def index_entry(template: Template, idf: Mapping[str, float], n_anchors: int) -> dict:
     """A template's anchors and key phrases, with offsets from the start of its first key phrase.
 
-    That phrase's rarest word is always an anchor, so every place where the phrase stands is proposed.
+    That phrase's rarest word is always the first anchor, so every place where the phrase stands is proposed.
     """
     wording = template.wording if "[" in template.wording else f"[{template.wording}]"
     words, phrases = [], []
@@ -142,10 +143,5 @@ def _notice(words: Column, candidate: Column, catalogue: Column, settings: ScanS
     return bind(F.round(F.aggregate(template["anchors"], F.lit(0.0), add_if_present), 6), verified)
 
 
-def _without_repeats(ordered: Column) -> Column:
-    """``array_distinct`` for a sorted array of structs, on which the built-in takes quadratic time."""
-    return F.filter(ordered, lambda entry, at: ~entry.eqNullSafe(F.get(ordered, at - 1)))
-
-
 def _words(wording: str) -> list[str]:
     return re.findall(PLAIN_WORD, wording.encode().lower().decode())
