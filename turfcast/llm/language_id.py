@@ -25,6 +25,7 @@ from turfcast.session import cached
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 SLICE_BYTES = 1 << 18
+BAND_ROWS = 256
 
 # A row of a slice and an n-gram's slot share one 32-bit sort key.
 MAX_HASH_BITS = 20
@@ -222,13 +223,21 @@ def _inverse_document_frequencies(labelled: DataFrame, settings: LanguageSetting
 
 
 def _balanced_sample(ids: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> DataFrame:
-    """Each language's quota of lowest draws. A large language is thinned first, so no task ranks all of it."""
+    """Each language's quota of lowest draws.
+
+    Draws are ranked within narrow bands and offset by the sizes of the bands below, so that no task gets
+    a whole language.
+    """
     quota = max(1, settings.max_training_rows // len(sizes))
     size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
     lot, rank, share = draw("sample", settings.seed), F.col("rank"), settings.calibration_share
+    banded = ids.where(lot * size < 2 * quota + 100).withColumn("band", F.floor(lot * size / BAND_ROWS))
+    earlier = F.sum("count").over(Window.partitionBy("lang").orderBy("band")) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().select("lang", "band", earlier.alias("earlier"))
+    in_band = F.row_number().over(Window.partitionBy("lang", "band").orderBy(lot, "doc_id"))
     return (
-        ids.where(lot * size < 2 * quota + 100)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id")))
+        banded.join(F.broadcast(bands), ["lang", "band"])
+        .withColumn("rank", F.col("earlier") + in_band)
         .where(rank <= quota)
         .select("doc_id", "lang", (F.floor(rank * share) > F.floor((rank - 1) * share)).alias("calibrates"))
     )
