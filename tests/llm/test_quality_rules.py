@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -36,12 +37,15 @@ def expected_counts(text):
 
 @pytest.fixture(scope="module")
 def rows():
-    """A source that is one quarter junk, one in which tables are normal, a tiny one, and odd rows."""
+    """A source that is one quarter junk, one in which tables are normal, a tiny one, rare languages and odd rows."""
     web = [corpus.document(i, corpus.prose(i, 60 + 3 * i) if i % 4 else corpus.junk(i)) for i in range(120)]
     tables = [corpus.document(200 + i, corpus.junk(3 * i), source="tables") for i in range(32)]
     tiny = [corpus.document(300 + i, text, source=None) for i, text in enumerate([corpus.prose(0), corpus.junk(1)])]
     odd = [corpus.document(400 + i, text, lang=None) for i, text in enumerate(corpus.ODD_TEXTS + REPETITIVE)]
-    return [*web, *tables, *tiny, *odd, web[1], corpus.document(None, corpus.prose(7))]
+    # The junk is made up for the test.
+    mixed = product(["cc", None], [corpus.prose(5, lang="cc"), *(corpus.junk(i, "cc") for i in (1, 2, 4))])
+    rare = [corpus.document(500 + i, text, lang) for i, (lang, text) in enumerate(mixed)]
+    return [*web, *tables, *tiny, *odd, *rare, web[1], corpus.document(None, corpus.prose(7))]
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +71,22 @@ def test_outliers_are_judged_by_their_own_source_or_else_their_language(judged):
     assert (kept[300], kept[301], kept[None]) == (True, False, True)
 
 
-def test_a_language_with_too_few_texts_is_held_to_the_fixed_limits_only(judged):
-    unjudged = [row for row in judged if (row.doc_id or 0) >= 400]
-    assert all(row.distance is None and row.kept != row.base_failed for row in unjudged)
-    assert sum(row.kept for row in unjudged) == 2
+def test_every_text_within_the_fixed_limits_gets_a_distance(judged):
+    assert all((row.distance is None) == row.base_failed and row.kept is not None for row in judged)
+
+
+def test_a_rare_or_null_language_is_judged_by_the_whole_corpus(judged):
+    kept = {row.doc_id: row.kept for row in judged}
+    assert [kept[500 + i] for i in range(8)] == [True, False, False, False] * 2
+
+
+@pytest.mark.parametrize(("n_clean", "n_junk"), [(1, 0), (10, 2)])
+def test_a_corpus_of_any_size_is_judged(spark, n_clean, n_junk):
+    # The junk is made up for the test.
+    texts = [*map(corpus.prose, range(n_clean)), *map(corpus.junk, range(n_junk))]
+    found = sorted(apply_quality_rules(corpus.numbered(spark, texts)).collect())
+    assert [row.kept for row in found] == [True] * n_clean + [False] * n_junk
+    assert all(row.distance is not None for row in found)
 
 
 def test_an_empty_table_gives_no_rows(spark):

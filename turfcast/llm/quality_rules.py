@@ -56,7 +56,7 @@ def apply_quality_rules(docs: DataFrame, settings: RuleSettings = RuleSettings()
     ``base_failed`` marks texts that are too short or too repetitive, null and empty ones among them.
     They take no part in the estimates. The others get the Mahalanobis ``distance`` from their ``lang``
     and ``source``, or from their whole language if the source has under ``min_group_rows`` of them. If
-    the language has too few as well, the distance is null and the text is kept. ``kept`` is true where
+    the language has too few as well, it is from the whole corpus, whatever its size. ``kept`` is true where
     neither the limits nor the distance reject. A null language or source is a group like any other,
     repeated rows count as often as they occur, and other columns are ignored.
     """
@@ -68,17 +68,19 @@ def apply_quality_rules(docs: DataFrame, settings: RuleSettings = RuleSettings()
         .drop("text")
     )
     placed = measured.withColumn("vector", F.when(~F.col("base_failed"), F.array(*map(F.expr, COORDINATES))))
-    populations = {"in_source": _population("lang", "source"), "in_language": _population("lang")}
+    corpus = F.lit("corpus")
+    populations = {"in_source": _population("lang", "source"), "in_language": _population("lang"), "in_corpus": corpus}
     points = placed.where(~F.col("base_failed")).select(
         F.explode(F.array(*populations.values())).alias("population"), "vector"
     )
-    fits = fit_mcd(points, list(COORDINATES.values()), settings.support, settings.min_group_rows)
+    min_rows = F.when(F.col("population") == corpus, 1).otherwise(settings.min_group_rows)
+    fits = fit_mcd(points, list(COORDINATES.values()), settings.support, min_rows)
 
     for name, population in populations.items():
         beside = look_up(placed.withColumn("population", population), fits, "population", "n_rows", "left")
         placed = beside.select(*placed.columns, squared_distance(len(COORDINATES)).alias(name))
     squared = F.coalesce(*populations)
-    typical = F.coalesce(squared <= chi_square_quantile(1 - settings.false_alarm_rate, len(COORDINATES)), F.lit(True))
+    typical = squared <= chi_square_quantile(1 - settings.false_alarm_rate, len(COORDINATES))
     return placed.select(
         *measured.drop("lang", "source").columns,
         (~F.col("base_failed") & typical).alias("kept"),

@@ -28,9 +28,10 @@ REWEIGHTING_LEVEL = 0.975
 NORMAL_QUARTILE_RANGE = 1.349
 
 
-def fit_mcd(points: DataFrame, floors: Sequence[float], support: float, min_rows: int) -> DataFrame:
+def fit_mcd(points: DataFrame, floors: Sequence[float], support: float, min_rows: int | Column) -> DataFrame:
     """Estimates for each ``population`` with ``min_rows`` or more rows of ``vector``.
 
+    ``min_rows`` may be an expression in ``population``, where populations have different minimums.
     ``floors`` has a standard deviation per coordinate that is added to every covariance, so that a
     coordinate on which most rows agree exactly does not make it singular. The result has
     ``population``, ``n_rows``, ``centre``, ``precision`` (the inverse covariance by rows) and ``log_det``.
