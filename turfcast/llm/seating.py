@@ -7,13 +7,21 @@ Drawing ``t`` from that reseats all the dish's customers in one block.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 
 from turfcast.llm.messages import split_by
 
-# More customers of one dish are seated in sittings of this size, which divide the dish's odds between
-# them. All are seated, in time that does not grow with their number, but no table is larger than this.
-SITTING = 512
+# Up to this many customers, every table count is listed with its chance. Larger dishes are drawn from
+# the same distribution by rejection, in time that does not grow with their size.
+MAX_TABULATED = 512
+
+# The trapezoid rule along a hyperbola through the saddle point, which leans towards the branch cut.
+CONTOUR_STEP = 0.07
+CONTOUR_NODES = (np.arange(90) + 0.5) * CONTOUR_STEP
+CONTOUR_LEAN = 0.4
 
 
 def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
@@ -26,23 +34,110 @@ def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     return numbers
 
 
+def log_scaled_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """``log(S(c, t) / (c - 1)!)`` for large ``c``, without the numbers before it.
+
+    For a discount ``d``, the coefficient of ``z ** (c - 1)`` in ``(1 - (1 - z) ** d) ** (t - 1) * (1 - z) ** (d - 1)``
+    is ``(t - 1)! * d ** (t - 1)`` times that ratio. Cauchy's integral gives the coefficient.
+    """
+    size, extra = customers[..., None], tables[..., None] - 1
+
+    def per_table(ratio: np.ndarray) -> np.ndarray:
+        return discount * ratio / np.expm1(discount * np.log1p(ratio))
+
+    ratio = _saddle(lambda ratio: extra * per_table(ratio), size)
+    mean = per_table(ratio)
+    width = (extra * mean * (1 + (1 - discount) * ratio - mean) + ratio * (1 + ratio)) ** -0.5
+    turn = np.tanh(width * np.sinh(CONTOUR_NODES) / np.pi)
+    angle, speed = np.pi * turn, width * np.cosh(CONTOUR_NODES) * (1 - turn**2)
+    reach = np.hypot(width, angle)
+    log_z = 1j * angle - np.log1p(1 / ratio) + CONTOUR_LEAN * (reach - width)
+    log_rest = _log_complement(log_z)
+    logs = extra * _log_complement(discount * log_rest) + (discount - 1) * log_rest - (size - 1) * log_z
+    peak = logs.real.max(axis=-1)
+    terms = np.exp(logs - peak[..., None]) * (1j + CONTOUR_LEAN * angle / reach) * speed
+    coefficient = peak + np.log(terms.imag.sum(axis=-1) * CONTOUR_STEP / np.pi)
+    return coefficient - np.vectorize(math.lgamma)(tables) - (tables - 1) * math.log(discount)
+
+
 def draw_tables(customers: np.ndarray, odds: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """One draw per dish. A dish without customers has no table, and any other at least one."""
-    stirling = log_stirling_numbers(discount, min(SITTING, customers.max(initial=1)))
+    log_odds, large = np.log(np.maximum(odds, np.finfo(float).tiny)), customers > MAX_TABULATED
+    sizes, tables = np.where(large, 0, customers), np.minimum(customers, 1)
+    stirling = log_stirling_numbers(discount, sizes.max(initial=1))
+    for size, dishes in split_by(sizes):
+        if size > 1:
+            logs = stirling[size, 1 : size + 1] + np.outer(log_odds[dishes], np.arange(size))
+            tables[dishes] += _choose(logs, random)
+    if large.any():
+        tables[large] = _draw_by_rejection(customers[large], log_odds[large], discount, random)
+    return tables
 
-    def chances(size: int, dishes: np.ndarray) -> np.ndarray:
-        log_odds = np.log(np.maximum(odds[dishes] * size / customers[dishes], np.finfo(float).tiny))
-        logs = stirling[size, 1 : size + 1] + np.outer(log_odds, np.arange(size))
-        weights = np.exp(logs - logs.max(axis=1, keepdims=True))
-        return weights / weights.sum(axis=1, keepdims=True)
 
-    full_sittings, rest = np.divmod(customers, SITTING)
-    tables = np.minimum(rest, 1)
-    for size, dishes in split_by(rest):
-        if size > 1:
-            passed = np.cumsum(chances(size, dishes)[:, :-1], axis=1) < random.random((len(dishes), 1))
-            tables[dishes] += passed.sum(axis=1)
-    if len(common := np.flatnonzero(full_sittings)):
-        outcomes = random.multinomial(full_sittings[common], chances(SITTING, common))
-        tables[common] += outcomes @ np.arange(1, SITTING + 1)
+def _draw_by_rejection(
+    customers: np.ndarray, log_odds: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """The log weights are concave in ``t`` (Kurtz, 1972), so beyond its ends a chord lies above them.
+
+    Three knots around the peak give two chords. They bound the four pieces into which the knots cut 1 to ``c``.
+    """
+    knots = _knots(customers, log_odds, discount)
+
+    def log_weights(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        from_odds = (tables - knots[dishes, 1:2]) * log_odds[dishes, None]
+        return log_scaled_stirling(customers[dishes, None], tables, discount) + from_odds
+
+    waiting, tables = np.arange(len(customers)), np.empty_like(customers)
+    heights = log_weights(waiting, knots)
+    slopes = (np.diff(heights) / np.diff(knots))[:, [0, 1, 0, 1]]
+    edges = np.column_stack([np.ones_like(customers), knots + [1, 1, 0], customers + 1])
+    highest = np.where(slopes > 0, edges[:, 1:] - 1, edges[:, :-1])
+    tops = heights[:, [0, 1, 1, 2]] + slopes * (highest - knots[:, [0, 1, 1, 2]])
+    decays = np.maximum(np.abs(slopes), np.finfo(float).tiny)
+    spans = np.expm1(-decays * np.diff(edges))
+    masses = tops + np.log(spans / np.expm1(-decays))
+    while n_waiting := len(waiting):
+        piece = waiting, _choose(masses[waiting], random)
+        steps = (-np.log1p(random.random(n_waiting) * spans[piece]) / decays[piece]).astype(np.int64)
+        tables[waiting] = highest[piece] + np.where(slopes[piece] > 0, -steps, steps)
+        excess = tops[piece] - decays[piece] * steps - log_weights(waiting, tables[waiting, None])[:, 0]
+        waiting = waiting[random.exponential(size=n_waiting) < excess]
     return tables
+
+
+def _knots(customers: np.ndarray, log_odds: np.ndarray, discount: float) -> np.ndarray:
+    """About the likeliest table count, and one to either side. They decide the speed of a draw, not its outcome."""
+
+    def seated(ratio: np.ndarray) -> np.ndarray:
+        return np.exp(log_odds + np.log(ratio) - discount * np.log1p(ratio))
+
+    ratio = _saddle(seated, customers - 1)
+    extra, mean = -np.exp(log_odds) * np.expm1(-discount * np.log1p(ratio)) / discount, seated(ratio)
+    variance = extra - mean**2 / (mean * (1 + (1 - discount) * ratio) + ratio * (1 + ratio))
+    gap = 2 + np.rint(1.5 * np.sqrt(np.maximum(variance, 0)))
+    centre = np.clip(1 + np.rint(extra), 1 + gap, customers - gap)
+    return np.column_stack([centre - gap, centre, centre + gap]).astype(np.int64)
+
+
+def _saddle(seated: Callable[[np.ndarray], np.ndarray], customers: np.ndarray) -> np.ndarray:
+    """The ratio ``z / (1 - z)`` at which ``seated(ratio) + ratio`` reaches ``customers``, by bisection of its log."""
+    high = np.log(customers)
+    for step in 700 * 0.5 ** np.arange(1, 57):
+        ratio = np.exp(high - step)
+        high = high - step * (seated(ratio) + ratio > customers)
+    return np.exp(high)
+
+
+def _log_complement(logs: np.ndarray) -> np.ndarray:
+    """``log(1 - z)`` from a complex ``log z``, accurate both near 0 and near 1."""
+    result, small = np.log(-np.expm1(logs)), logs.real < -1
+    values = np.exp(logs[small])
+    result[small] = -2 * np.arctanh(values / (2 - values))
+    return result
+
+
+def _choose(logs: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One position per row of log weights."""
+    weights = np.exp(logs - logs.max(axis=1, keepdims=True))
+    chances = weights / weights.sum(axis=1, keepdims=True)
+    return (np.cumsum(chances[:, :-1], axis=1) < random.random((len(logs), 1))).sum(axis=1)
