@@ -15,12 +15,14 @@ from turfcast.llm.batches import limit_batches
 from turfcast.llm.decontamination import drop_contaminated, find_contamination
 from turfcast.llm.expressions import bind, or_empty, with_fields
 from turfcast.llm.language_id import fit_language_model, has_letter, identify_language
+from turfcast.llm.language_profiles import familiarity, fit_profiles
 from turfcast.llm.quality_classifier import fit_quality_model, score_quality
 from turfcast.llm.sentence_pieces import load_piece_model, round_trip
 from turfcast.llm.simhash import drop_near_duplicates, find_near_duplicates
 from turfcast.session import scratch_tables, staged
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.25
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +36,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not likely to be in any one language that ``docs`` declare.
 
+    The likeliest of one or two languages always seems likely, so a text's n-grams must be familiar too.
     If there is no language to learn, every text with a letter stays.
     """
-    model = fit_language_model(docs.where(~jobs.held_out(*jobs.LANGUAGE_HOLDOUT)))
+    learned = docs.where(~jobs.held_out(*jobs.LANGUAGE_HOLDOUT))
+    model = fit_language_model(learned)
     if not model.languages:
         return docs.where(has_letter())
     identified = identify_language(_with_whole_row(docs, "text"), model)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    familiar = familiarity(fit_profiles(learned, model), model.settings) >= MIN_FAMILIARITY
+    return identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & familiar).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import corpus
 
@@ -36,6 +38,15 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus.frame(spark, []), [], [])).collect() == []
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_a_foreign_script_goes_however_few_languages_there_are(spark, languages):
+    clean = [corpus.document(i, corpus.prose(i, 3 + 4 * i, lang), lang) for i, lang in enumerate(languages * 30)]
+    # Made up for the test: Cyrillic prose without a language, and Greek letters under a wrong one.
+    foreign = [corpus.document(100, corpus.prose(0, lang="cc"), None), corpus.document(101, "λομι ναρα τοβε " * 20)]
+    kept = corpus_pipeline.keep_known_languages(spark, corpus.frame(spark, clean + foreign), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_without_declared_languages_only_texts_without_letters_go(spark):
     docs = corpus.frame(spark, (corpus.document(i, text, lang=None) for i, text in enumerate(["ka", "1", None])))
     assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["ka"]
