@@ -1,21 +1,28 @@
-"""A ridge logistic regression on the walk-forward folds: the yardstick that the trees have to beat."""
+"""A ridge logistic regression on the walk-forward folds: the yardstick that the trees have to beat.
+
+The folds' training rows overlap, so all folds are fitted together by Newton's method. In each pass a
+task turns its rows into a few sums per fold, and Spark adds those up. No fold keeps a copy of its rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import finite
 from turfcast.functions.scoring import brier, log_loss
-from turfcast.models.trees import VECTOR
 from turfcast.operators.folds import Fold, in_training, usable_folds, with_every_fold
 from turfcast.operators.reshape import small_table
 from turfcast.session import run_concurrently
-from turfcast.settings import Settings
+from turfcast.settings import ModelSettings, Settings
+
+# A fit ends with the first Newton step that promises to lower its objective by less than this.
+TOLERANCE = 1e-10
+MAX_PASSES = 500
 
 REPORT_FIELDS = "fold int, n_train bigint, n_val bigint, train_log_loss double, val_log_loss double, val_brier double"
 
@@ -32,7 +39,8 @@ def logistic_backtest(features: DataFrame, settings: Settings = Settings(), pena
     folds = usable_folds(features, settings.folds)
     values = features.withColumns({name: finite(F.col(name).cast("double")) for name in (*inputs, label)})
     scales = _training_scales(values, [*inputs, label], folds)
-    learner = {"labelCol": label, "regParam": 2 * penalty, "standardization": False, "tol": 1e-12, "maxIter": 500}
+    with_both_labels = [fold for fold in folds if (fold.fold, label) in scales]
+    fitted = _fit(values, with_both_labels, scales, settings.model, penalty)
 
     def z_score(fold: Fold, name: str) -> Column:
         if (fold.fold, name) not in scales:
@@ -41,12 +49,11 @@ def logistic_backtest(features: DataFrame, settings: Settings = Settings(), pena
         return F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0))
 
     def score_fold(fold: Fold) -> dict:
-        vector = array_to_vector(F.array(*(z_score(fold, name) for name in inputs)))
-        rows = values.where(fold.trains() | fold.validates()).select("race_date", label, vector.alias(VECTOR))
-        model = LogisticRegression(**learner).fit(rows.where(fold.trains()))
-        prob = vector_to_array("probability")[1]
-        trained, validated = F.when(fold.trains(), prob), F.when(fold.validates(), prob)
-        losses = model.transform(rows).agg(
+        intercept, *weights = fitted[fold].tolist()
+        log_odds = sum((weight * z_score(fold, name) for name, weight in zip(inputs, weights)), F.lit(intercept))
+        rows = values.where(fold.trains() | fold.validates()).withColumn("_prob", 1 / (1 + F.exp(-log_odds)))
+        trained, validated = F.when(fold.trains(), F.col("_prob")), F.when(fold.validates(), F.col("_prob"))
+        losses = rows.agg(
             F.count(trained).alias("n_train"),
             F.count(validated).alias("n_val"),
             log_loss(trained, label).alias("train_log_loss"),
@@ -56,10 +63,70 @@ def logistic_backtest(features: DataFrame, settings: Settings = Settings(), pena
         return {"fold": fold.fold, **losses.first().asDict()}
 
     spark = features.sparkSession
-    with_both_labels = [fold for fold in folds if (fold.fold, label) in scales]
     return small_table(spark, run_concurrently(spark, score_fold, with_both_labels), REPORT_FIELDS)
 
 
+def _fit(
+    values: DataFrame, folds: Sequence[Fold], scales: Scales, model: ModelSettings, penalty: float
+) -> dict[Fold, np.ndarray]:
+    """Each fold's intercept and weights. A step that raises the objective is halved."""
+    ridge = np.array([0.0] + [2 * penalty] * len(model.inputs))
+    rates = {fold: scales[fold.fold, model.label][0] for fold in folds}
+    trials = {fold: np.array([np.log(rate / (1 - rate))] + [0.0] * len(model.inputs)) for fold, rate in rates.items()}
+    lowest, best = dict.fromkeys(folds, np.inf), {}
+    for _ in range(MAX_PASSES):
+        if not trials:
+            return best
+        for fold, (loss, slope, curvature) in _loss_terms(values, trials, scales, model).items():
+            weights = trials.pop(fold)
+            objective, slope = loss + ridge @ weights**2 / 2, slope + ridge * weights
+            if objective > lowest[fold]:
+                trials[fold] = (weights + best[fold]) / 2
+                continue
+            step = np.linalg.lstsq(curvature + np.diag(ridge), slope)[0]
+            if slope @ step < TOLERANCE:
+                best[fold] = weights - step
+            else:
+                lowest[fold], best[fold], trials[fold] = objective, weights, weights - step
+    raise RuntimeError(f"the logistic model did not settle in {MAX_PASSES} passes")
+
+
+def _loss_terms(
+    values: DataFrame, trials: dict[Fold, np.ndarray], scales: Scales, model: ModelSettings
+) -> dict[Fold, tuple[float, np.ndarray, np.ndarray]]:
+    """Each fold's mean training loss at its trial weights, with the gradient and the Hessian, from one pass."""
+    folds, weights, size = list(trials), list(trials.values()), 1 + len(model.inputs)
+    scaling = np.array([[scales.get((fold.fold, name), (np.nan, 1)) for name in model.inputs] for fold in folds])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(weights), 2 + size + size * size))
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            table = np.array(columns[:size])
+            if np.isnan(table[0]).any():
+                raise ValueError("a training row has no label")
+            for i, trains in enumerate(columns[size:]):
+                x = table.compress(trains, axis=1)
+                labels, x[0] = x[0].copy(), 1
+                x[1:] -= scaling[i, :, :1]
+                x[1:] /= scaling[i, :, 1:]
+                x[np.isnan(x)] = 0
+                log_odds = weights[i] @ x
+                softplus = np.logaddexp(0, log_odds)
+                prob = np.exp(log_odds - softplus)
+                slope, curvature = x @ (prob - labels), (x * (prob * (1 - prob))) @ x.T
+                sums[i] += np.hstack([len(labels), np.sum(softplus - labels * log_odds), slope, curvature.ravel()])
+        yield pa.record_batch({"term": np.arange(sums.size), "total": sums.ravel()})
+
+    widest = max(folds, key=lambda fold: fold.train_cutoff)
+    membership = (fold.trains().alias(f"_trains_{fold.fold}") for fold in folds)
+    rows = values.where(widest.trains()).select(model.label, *model.inputs, *membership)
+    terms = rows.mapInArrow(add_up, "term long, total double").groupBy("term").sum("total").collect()
+    sums = np.array([total for _, total in sorted(terms)]).reshape(len(folds), -1)
+    means = sums[:, 1:] / sums[:, :1]
+    return {fold: (own[0], own[1 : 1 + size], own[1 + size :].reshape(size, size)) for fold, own in zip(folds, means)}
+
+
 def _training_scales(values: DataFrame, columns: Sequence[str], folds: Sequence[Fold]) -> Scales:
     """Mean and population deviation of each column that varies in a fold's training rows, from one pass over them."""
     n, mean, value = F.col("n"), F.col("mean"), F.col("value")
