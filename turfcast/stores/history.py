@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import Groups, earlier, so_far
+from turfcast.operators.groups import Groups, earlier, races_of, so_far
 from turfcast.session import scratch_tables
 from turfcast.sources.schemas import RUNNER_KEY, RUNNERS, TABLES, require_columns, without_nans
 from turfcast.sources.stored_table import StoredTable
 from turfcast.stores.results import as_first_version
 
 _GIVEN = (*RUNNERS, "update_id", "voided", "known_from")
+_STORED = (*RUNNERS, "version_no", "update_id", "change_type", "known_from", "known_until")
 
 
 class ResultHistory:
@@ -30,8 +31,10 @@ class ResultHistory:
     def replace(self, results: DataFrame) -> None:
         """Start the history with the distinct rows of a results table."""
         require_columns(results, RUNNERS)
-        originals = as_first_version(results).withColumn("known_from", F.lit(None).cast("timestamp"))
-        self._table.replace(_as_versions(originals.select(*_GIVEN)))
+        originals = as_first_version(without_nans(races_of(results).distinct(results.select(*RUNNERS))))
+        originals = originals.withColumns({"version_no": F.lit(1), "change_type": F.lit("original")})
+        always = dict.fromkeys(("known_from", "known_until"), F.lit(None).cast("timestamp"))
+        self._table.replace(originals.withColumns(always).select(*_STORED))
 
     def apply(self, updates: DataFrame) -> None:
         """Add the versions in a change feed. Only the runners that it names are worked out again."""
@@ -73,11 +76,6 @@ def _as_versions(rows: DataFrame) -> DataFrame:
         .when(values == F.col("previous.values"), "unchanged")
         .otherwise("correction")
     )
-    return newest_first.annotate(numbered, known_until=earlier(F.min, "known_from")).select(
-        *RUNNERS,
-        F.col("version_no").cast("int"),
-        "update_id",
-        change_type.alias("change_type"),
-        "known_from",
-        "known_until",
-    )
+    dated = newest_first.annotate(numbered, known_until=earlier(F.min, "known_from"))
+    labels = {"version_no": F.col("version_no").cast("int"), "change_type": change_type}
+    return dated.withColumns(labels).select(*_STORED)
