@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turfcast.operators.form import MODEL_CONTEXTS, with_form, with_form_from_history
 from turfcast.operators.groups import Groups, careers_of, races_of
 from turfcast.operators.markets import priced_runners, with_market_probability
-from turfcast.operators.strike_rates import PEOPLE, distinct_runs, with_trailing_rates
+from turfcast.operators.strike_rates import PEOPLE, distinct_runs, rated_runs, with_trailing_rates
 from turfcast.session import checkpointed
 from turfcast.settings import FeatureSettings
 from turfcast.sources.schemas import RUNNER_KEY, RUNNERS, TABLES, require_columns
@@ -43,16 +43,17 @@ def with_people_features(rows: DataFrame, runs: DataFrame, settings: FeatureSett
 def unfilled_features(results: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """One row per runner with its own columns and ``FEATURES``, which are null where history is missing.
 
-    History is worked out on the few columns that it needs. The whole rows, with their long texts, are
-    shuffled once: by race, where they lose their copies, meet their history and get their market.
+    Form and strike rates are worked out apart, each on the few columns that it needs. The whole rows, with
+    their long texts, are shuffled once: by race, where they lose their copies, meet both and get their market.
     """
     require_columns(results, RUNNERS)
     results = results.drop(*FEATURES)
     races = races_of(results)
     careers = careers_of(results, races.n_rows)
-    starts = with_horse_features(careers.distinct(results), careers, settings)
-    history = with_people_features(starts, distinct_runs(results), settings)
-    runners = races.distinct_with(results, history.select(*RUNNER_KEY, *HORSE_FEATURES, *PEOPLE_FEATURES))
+    form = with_horse_features(careers.distinct(results), careers, settings).select(*RUNNER_KEY, *HORSE_FEATURES)
+    spans = {(key,): {name: settings.strike_rate_days} for name, key in PEOPLE_FEATURES.items()}
+    rates = rated_runs(results, spans, races.n_rows).select(*RUNNER_KEY, *PEOPLE_FEATURES)
+    runners = races.distinct_with(results, form, rates)
     return with_market_probability(runners, races).select(*results.columns, *FEATURES)
 
 
@@ -62,25 +63,26 @@ def same_horse_or_race(results: DataFrame, runners: DataFrame, or_else: Column |
     return results.where(horses | races | or_else)
 
 
-def _midfield_finish(results: DataFrame) -> DataFrame:
-    """Half the mean field size, taken over runners rather than races, as a single value."""
-    return distinct_runs(results).agg(F.avg("field_size") / 2)
+def _midfield_finish(runners: DataFrame) -> DataFrame:
+    """Half the mean field size, taken over distinct runners rather than races, as a single value."""
+    return runners.agg(F.avg("field_size") / 2)
 
 
 def pin_defaults(results: DataFrame, settings: FeatureSettings) -> FeatureSettings:
     """Fix the one default that depends on the data, so that it can be stored with a table or a model."""
     if settings.debut_avg_finish is not None:
         return settings
-    return replace(settings, debut_avg_finish=_midfield_finish(results).first()[0])
+    return replace(settings, debut_avg_finish=_midfield_finish(races_of(results).distinct(results)).first()[0])
 
 
 def cold_start_defaults(results: DataFrame, settings: FeatureSettings) -> dict[str, Column]:
     """What each history feature becomes when there is no history."""
     pinned = settings.debut_avg_finish
+    finish = _midfield_finish(distinct_runs(results)).scalar() if pinned is None else F.lit(float(pinned))
     return {
         "horse_win_rate_last10": F.lit(0.0),
         "horse_place_rate_last10": F.lit(0.0),
-        "horse_avg_finish_last10": _midfield_finish(results).scalar() if pinned is None else F.lit(float(pinned)),
+        "horse_avg_finish_last10": finish,
         "horse_distance_win_rate": F.lit(0.0),
         "horse_track_win_rate": F.lit(0.0),
         "days_since_last_run": F.lit(float(settings.debut_rest_days)),

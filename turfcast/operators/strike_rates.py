@@ -1,8 +1,8 @@
 """Trailing strike rates of jockeys and trainers.
 
-One trainer can saddle a large share of all runners, so runs are first reduced to one row per
-person and day. The trailing window then runs over at most one row per calendar day, and the rates
-are joined back on person and date, which spreads a busy person over all their days.
+Runs are shuffled once per role, and their rates come from a window over each person's runs. One trainer
+can saddle a large share of all runners, though. The runs of such a person are spread over many tasks,
+and get their rates from a window over that person's daily totals.
 """
 
 from __future__ import annotations
@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfcast.functions.numeric import or_zero
+from turfcast.operators.groups import PIECE, Groups
+from turfcast.session import broadcast_if_small, in_bounded_tasks
 from turfcast.settings import FeatureSettings
 from turfcast.sources.schemas import RUNNER_KEY
 
 PEOPLE = {"jockey": "jockey_id", "trainer": "trainer_id"}
+PERSON = ("entity", "entity_id")
+
+# For each key, which starts with one of the ``PEOPLE`` columns, the name and the days of each of its rates.
+Spans = dict[tuple[str, ...], dict[str, int]]
 
 
 def by_person(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -27,9 +33,13 @@ def by_person(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(*people)), *columns)
 
 
+def _outcome(keys: Sequence[str]) -> Column:
+    return F.when(reduce(and_, (F.col(key).isNotNull() for key in keys)), F.col("win"))
+
+
 def daily_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``runs`` and ``wins`` per key and date. A row without an outcome or with a null key adds its date but no run."""
-    outcome = F.when(reduce(and_, (F.col(key).isNotNull() for key in keys)), F.col("win"))
+    outcome = _outcome(keys)
     return runs.groupBy(*keys, "race_date").agg(F.count(outcome).alias("runs"), or_zero(F.sum(outcome)).alias("wins"))
 
 
@@ -71,9 +81,42 @@ def with_rates_from_daily(rows: DataFrame, daily: DataFrame, keys: Sequence[str]
     return rows.join(rates, same_day, "left").drop(*day.values())
 
 
-def distinct_runs(results: DataFrame) -> DataFrame:
+def _runs_of(results: DataFrame, person: str, n_rows: int | None) -> Groups:
+    return Groups.measure(results, [person], ["race_date", *RUNNER_KEY], n_rows)
+
+
+def _distinct_runs_by(people: Groups, results: DataFrame) -> DataFrame:
+    narrow = results.select("race_id", "race_date", "field_size", "win", "horse_id", *PEOPLE.values())
+    return people.partitioned(narrow).distinct()
+
+
+def distinct_runs(results: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One narrow row per runner. Comparing whole rows lets everything built on them share one shuffle."""
-    return results.select(*RUNNER_KEY, "race_date", *PEOPLE.values(), "field_size", "win").distinct()
+    return _distinct_runs_by(_runs_of(results, PEOPLE["jockey"], n_rows), results).drop(PIECE)
+
+
+def rated_runs(results: DataFrame, spans: Spans, n_rows: int | None = None) -> DataFrame:
+    """:func:`distinct_runs` with the strike rates that ``spans`` names, which are null without history."""
+    jockeys = _runs_of(results, PEOPLE["jockey"], n_rows)
+    trainers = _runs_of(results, PEOPLE["trainer"], jockeys.n_rows)
+    runs = _with_rates_of(jockeys, _distinct_runs_by(jockeys, results), results, spans)
+    return _with_rates_of(trainers, trainers.partitioned(runs), results, spans)
+
+
+def _with_rates_of(people: Groups, runs: DataFrame, results: DataFrame, spans: Spans) -> DataFrame:
+    """Add the rates whose key starts with the person by whom ``runs`` are partitioned."""
+    spans = {keys: names for keys, names in spans.items() if keys[:1] == people.keys}
+    for keys, names in spans.items():
+        within = [*keys, PIECE] if people.has_large else keys
+        runs = runs.withColumns({"runs": _outcome(keys).isNotNull().cast("int"), "wins": _outcome(keys)})
+        runs = runs.withColumns({name: trailing_rate(within, days) for name, days in names.items()})
+    for keys, names in spans.items() if people.has_large else ():
+        busy = _distinct_runs_by(people, results.where(people.is_large()).dropna(subset=keys))
+        whole = F.struct(*(trailing_rate(keys, days).alias(name) for name, days in names.items()))
+        rates = broadcast_if_small(daily_runs(busy, keys).select(*keys, "race_date", whole.alias("_whole")))
+        exact = {name: F.when(people.is_large(), F.col("_whole")[name]).otherwise(F.col(name)) for name in names}
+        runs = runs.join(rates, [*keys, "race_date"], "left").withColumns(exact).drop("_whole")
+    return runs.drop(PIECE, "runs", "wins")
 
 
 def strike_rate_lookup(results: DataFrame, days: int = FeatureSettings.strike_rate_days) -> DataFrame:
