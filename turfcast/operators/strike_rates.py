@@ -119,16 +119,23 @@ def _with_rates_of(people: Groups, runs: DataFrame, results: DataFrame, spans: S
     return runs.drop(PIECE, "runs", "wins")
 
 
+def daily_runs_by_person(results: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """:func:`daily_runs` of every known jockey and trainer, laid out for windows over ``PERSON``."""
+    n_rows = results.count() if n_rows is None else n_rows
+    runs = by_person(distinct_runs(results, n_rows), "race_date", "win").dropna(subset=["entity_id"])
+    n_runs = len(PEOPLE) * n_rows
+    daily = daily_runs(in_bounded_tasks(runs, *PERSON, "race_date", n_rows=n_runs), PERSON)
+    return in_bounded_tasks(daily, *PERSON, n_rows=n_runs)
+
+
 def strike_rate_lookup(results: DataFrame, days: int = FeatureSettings.strike_rate_days) -> DataFrame:
     """Every jockey's and trainer's trailing runs, wins and strike rate on each day they have a runner."""
-    person = ["entity", "entity_id"]
-    runs = by_person(distinct_runs(results), "race_date", "win").dropna(subset=["entity_id"])
-    return daily_runs(runs, person).select(
-        *person,
+    return daily_runs_by_person(results).select(
+        *PERSON,
         "race_date",
-        trailing_count("runs", person, days).alias("runs_90d"),
-        trailing_count("wins", person, days).alias("wins_90d"),
-        trailing_rate(person, days).alias("strike_rate"),
+        trailing_count("runs", PERSON, days).alias("runs_90d"),
+        trailing_count("wins", PERSON, days).alias("wins_90d"),
+        trailing_rate(PERSON, days).alias("strike_rate"),
     )
 
 
