@@ -141,10 +141,7 @@ def strike_rate_lookup(results: DataFrame, days: int = FeatureSettings.strike_ra
 
 def strike_rates_by_span(results: DataFrame, spans: Sequence[int] = (14, 90, 365)) -> DataFrame:
     """Each runner's jockey, trainer and partnership strike rates over several spans; 0 without history."""
-    runs = distinct_runs(results)
-    rated, added = runs, []
-    for prefix, keys in {"jockey": ["jockey_id"], "trainer": ["trainer_id"], "pair": [*PEOPLE.values()]}.items():
-        names = {f"{prefix}_rate_{days}d": days for days in spans}
-        rated = with_trailing_rates(rated, runs, keys, names)
-        added.extend(names)
-    return rated.select(*RUNNER_KEY, *(or_zero(name).alias(name) for name in added))
+    prefixes = {("jockey_id",): "jockey", ("trainer_id",): "trainer", tuple(PEOPLE.values()): "pair"}
+    rates = {keys: {f"{prefix}_rate_{days}d": days for days in spans} for keys, prefix in prefixes.items()}
+    filled = (or_zero(name).alias(name) for names in rates.values() for name in names)
+    return rated_runs(results, rates).select(*RUNNER_KEY, *filled)
