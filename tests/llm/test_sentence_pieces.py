@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 from hashlib import sha256
 
 import pyarrow as pa
@@ -9,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm import corpus
 from turfcast.llm.jobs import piece_model_path, token_digests
-from turfcast.llm.sentence_pieces import decode, decode_texts, encode, encode_texts, load_piece_model
+from turfcast.llm.sentence_pieces import decode, decode_texts, encode, encode_texts, load_piece_model, round_trip
 
 TRICKY = st.lists(st.sampled_from([*" ▁\n\tatheé=-0😀𓀀\x00", "   ", "<s>", "ing", "the"]), max_size=60).map("".join)
 
@@ -68,3 +70,15 @@ def test_the_job_digests_what_the_library_gives(spark, data_root, library):
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
         expected.append((doc["doc_id"], len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()))
     assert sorted(token_digests(spark, str(data_root / "sf0.01")).collect()) == sorted(expected)
+
+
+def test_a_round_trip_needs_working_memory_for_one_slice_only(model, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda fields: lambda function: function)
+    texts = pa.array(["1 2 3 4 5 " * 400] * 1000)
+    tracemalloc.start()
+    try:
+        coded, (_, peak) = round_trip(texts, model), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert coded.field("decoded") == texts
+    assert peak < 5 * texts.nbytes

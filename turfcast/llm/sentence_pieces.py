@@ -22,7 +22,7 @@ from turfcast.llm.batches import limit_batches, list_array, offsets_of, segment_
 from turfcast.llm.expressions import or_empty, with_fields
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 TRIAL_TEXTS = 2_000
 N_CODE_POINTS = 0x110000
 
@@ -135,8 +135,10 @@ def round_trip(text: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded string")
     def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = encode(texts.fill_null(""), model)
-        return pa.StructArray.from_arrays([ids, decode(ids, model)], ["ids", "decoded"])
+        texts = texts.fill_null("")
+        parts = (_encode_slice(texts[part], model, True) for part in slices(texts, SLICE_BYTES))
+        coded = [pa.StructArray.from_arrays([ids, decode(ids, model)], ["ids", "decoded"]) for ids in parts]
+        return pa.concat_arrays(coded)
 
     return there_and_back(text)
 
