@@ -2,34 +2,138 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turfcast.operators.groups import careers_of, races_of
-from turfcast.session import cached, checkpointed
+from turfcast.functions.numeric import or_zero
+from turfcast.operators.groups import races_of
+from turfcast.operators.reshape import union_all
+from turfcast.session import MIN_SPREAD_ROWS, broadcast_if_small, cached, checkpointed, in_bounded_tasks, spread
 from turfcast.sources.schemas import RUNNER_KEY
 
 ITERATIONS_PER_CHECKPOINT = 4
 
+# A task holds one block of races, at twelve bytes a start. The larger the blocks, the fewer of them a horse runs in.
+MAX_BLOCK_STARTS = 12_000_000
+BATCH_RACES = 200_000
+
+# Blocks are placed by their hash. With this many partitions for each, few have to share one.
+PARTITIONS_PER_BLOCK = 4
+
+# A horse has one seat in each block that it runs in. ``wins`` are those of its whole career.
+SEAT = ["block", "horse_id", "wins"]
+
+# Stands for the block of the starts whose race is too large for one task.
+NO_BLOCK = -1
+
 
 def horse_strengths(results: DataFrame, iterations: int = 20) -> DataFrame:
     """One row per horse with its starts, wins and strength; an average horse has a strength near 1.
 
     These are minorise-maximise updates for Luce's choice model (Hunter, 2004), with one extra win
-    per horse as a prior. The starts are laid out once by horse and once by race, so an iteration
-    shuffles only partial sums.
+    per horse as a prior. Races are laid out once, in blocks of one circuit and period. An iteration
+    then shuffles one strength and one sum of loads per horse and block, however often the horse ran
+    there. The layout only decides where the work runs, not its result.
     """
-    careers, races = careers_of(results), races_of(results)
-    record = [F.count("*").alias("starts"), F.sum("win").alias("wins")]
-    load = (F.sum("win") / F.sum("strength")).alias("load")
-    strength = ((1 + F.sum("win")) / (1 + F.sum("load"))).alias("strength")
-
-    starts = results.select(*RUNNER_KEY, "race_date", "win").distinct()
-    with cached(careers.partitioned(starts)) as by_horse, cached(races.partitioned(starts)) as by_race:
-        horses = by_horse.groupBy("horse_id").agg(*record, F.lit(1.0).alias("strength"))
+    races = races_of(results)
+    runs = results.select(*RUNNER_KEY, "race_date", "win", F.hash("track").alias("track")).dropna(subset=["race_id"])
+    cores = results.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(min(cores, 1 + races.n_rows // MIN_SPREAD_ROWS), math.ceil(races.n_rows / MAX_BLOCK_STARTS))
+
+    usual = in_bounded_tasks(runs.where(~races.is_large()), "race_id", n_rows=races.n_rows)
+    fields = _in_blocks(checkpointed(_fields(_distinct(usual))), n_blocks)
+    starts = fields.select("block", F.inline("runners"))
+    if races.has_large:
+        outsize = checkpointed(_distinct(runs.where(races.is_large())))
+        starts = starts.union(outsize.select(F.lit(NO_BLOCK), "horse_id", "win"))
+
+    career = Window.partitionBy("horse_id")
+    strength = (1 + F.col("wins")) / (1 + F.sum("load").over(career))
+    per_block = starts.groupBy("horse_id", "block").agg(F.count("*").alias("starts"), F.sum("win").alias("wins"))
+    records = checkpointed(per_block.withColumns({name: F.sum(name).over(career) for name in ("starts", "wins")}))
+    seats, n_seats = records.withColumn("strength", F.lit(1.0)), records.count()
+    blocks = (
+        fields.select("block", "winners", F.col("runners.horse_id").alias("horses"))
+        .repartition(n_blocks * PARTITIONS_PER_BLOCK, "block")
+        .sortWithinPartitions("block")
+    )
+    with cached(blocks):
         for remaining in reversed(range(iterations)):
-            loads = careers.join(by_horse, horses.select("horse_id", "strength")).groupBy("race_id").agg(load)
-            horses = races.join(by_race, loads).groupBy("horse_id").agg(*record, strength)
-            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
-                horses = checkpointed(horses)
-    return horses
+            loads = _loads_in_blocks(blocks, seats.where(F.col("block") != NO_BLOCK))
+            if races.has_large:
+                loads = loads.unionByName(_loads_by_joins(outsize, seats.where(F.col("block") == NO_BLOCK)))
+            seats = spread(loads, "horse_id", n_rows=n_seats).select(*SEAT, strength.alias("strength"))
+            if races.has_large or remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                seats = checkpointed(seats)
+    figures = (F.max(name).alias(name) for name in ("starts", "wins", "strength"))
+    return union_all([records, seats]).groupBy("horse_id").agg(*figures)
+
+
+def _distinct(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*RUNNER_KEY, "race_date", "win").agg(F.min("track").alias("track"))
+
+
+def _if_named(column: str) -> Column:
+    """A runner without an id adds neither wins nor strength to its race."""
+    return or_zero(F.when(F.col("horse_id").isNotNull(), F.col(column)))
+
+
+def _fields(starts: DataFrame) -> DataFrame:
+    """One row per race, with its ``runners`` and its number of ``winners``."""
+    fields = starts.groupBy("race_id").agg(
+        *(F.min(name).alias(name) for name in ("track", "race_date")),
+        F.count("horse_id").alias("n_named"),
+        F.sum(_if_named("win")).alias("winners"),
+        F.collect_list(F.struct("horse_id", "win")).alias("runners"),
+    )
+    return fields.where("n_named > 0").drop("n_named")
+
+
+def _in_blocks(fields: DataFrame, n_blocks: int) -> DataFrame:
+    """Cut the races, ordered by circuit and date, into numbered blocks of about equal size.
+
+    A horse's hub is the busiest track that it has run at, and a track's circuit the hub of most of its horses.
+    """
+    sizes = broadcast_if_small(fields.groupBy("track").agg(F.count("*").alias("n_races")))
+    visits = fields.select("track", F.explode("runners.horse_id").alias("horse_id")).distinct().join(sizes, "track")
+    hub = F.max(F.struct("n_races", "track")).over(Window.partitionBy("horse_id"))["track"]
+    votes = visits.select("track", hub.alias("hub")).groupBy("track", "hub").count()
+    circuits = votes.groupBy("track").agg(F.max(F.struct("count", "hub"))["hub"].alias("circuit"))
+    return checkpointed(
+        fields.join(broadcast_if_small(circuits), "track")
+        .repartitionByRange(n_blocks, "circuit", "race_date", "race_id")
+        .select(F.spark_partition_id().alias("block"), "winners", "runners")
+    )
+
+
+def _loads_in_blocks(blocks: DataFrame, seats: DataFrame) -> DataFrame:
+    """For each seat, the summed ``load`` of the horse's races in that block."""
+
+    def add_up(fields: pa.Table, seated: pa.Table) -> pa.Table:
+        strengths, totals = seated["strength"].to_numpy(), np.zeros(seated.num_rows)
+        places, done = pc.index_in(pc.list_flatten(fields["horses"]), seated["horse_id"]).to_numpy(), 0
+        for batch in fields.to_batches(BATCH_RACES):
+            races = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["horses"]))
+            runners = places[done : done + len(races)]
+            opposition = np.bincount(races, strengths[runners])
+            loads = batch["winners"].to_numpy() / np.where(opposition == 0, np.inf, opposition)
+            totals += np.bincount(runners, loads[races], len(totals))
+            done += len(races)
+        return seated.select(SEAT).append_column("load", pa.array(totals))
+
+    seats = seats.select(*(F.col(name).alias(name) for name in SEAT), _if_named("strength").alias("strength"))
+    layout = seats.withColumnRenamed("strength", "load").schema.toNullable()
+    return blocks.groupBy("block").cogroup(seats.groupBy("block")).applyInArrow(add_up, layout)
+
+
+def _loads_by_joins(starts: DataFrame, seats: DataFrame) -> DataFrame:
+    """The same for the few races whose starts are spread over many tasks."""
+    seated = starts.withColumnRenamed("horse_id", "runner").join(seats, F.col("runner").eqNullSafe(F.col("horse_id")))
+    load = or_zero(F.sum("win") / F.sum("strength")).alias("load")
+    loads = seated.dropna(subset=["horse_id"]).groupBy("race_id").agg(load)
+    return seated.join(F.broadcast(loads), "race_id").groupBy(SEAT).agg(F.sum("load").alias("load"))
