@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -104,3 +105,24 @@ def test_a_race_that_is_spread_over_blocks_gets_its_exact_softmax(rows, configur
     expected = odds / odds.groupby(table.race_id).transform("sum") * table.groupby("race_id").win.transform("sum")
     residuals = np.concatenate([block["residual"] for block in found])
     np.testing.assert_allclose(np.sort(residuals), np.sort(table.win - expected), atol=1e-9)
+
+
+@pytest.mark.parametrize("top_curvature", [0.25, 900])
+@pytest.mark.parametrize("n_bins", [[1], [255, 3, 1, 200, 40], [256, 1], [301, 7, 20_000]])
+def test_sums_by_bin_are_exact_however_full_a_bin_is(n_bins, top_curvature):
+    rng, n_rows = np.random.default_rng(0), 200_000
+    bins = np.stack([rng.integers(n, size=n_rows) for n in n_bins]).astype(np.min_scalar_type(max(n_bins) - 1))
+    curvature = np.minimum(rng.integers(2**9, 2**15, n_rows) / 2**12, 1) * top_curvature
+    term = (rng.integers(-(2**20), 2**20, n_rows) * growth.GRID + 1j * (curvature - growth.GRID)).astype(np.complex64)
+    term[150_000::3] = 0
+    parts = (term.real, term.imag, term.imag > 0)
+    expected = [np.concatenate([np.bincount(line, part, n) for line, n in zip(bins, n_bins)]) for part in parts]
+    np.testing.assert_array_equal(growth.sums_by_bin(bins, term, n_bins), expected)
+    assert not growth.sums_by_bin(bins[:, :0], term[:0], n_bins).any()
+
+
+def test_rows_are_scattered_once_for_two_inputs(monkeypatch):
+    scattered = []
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=lambda table, cells, terms: scattered.append(len(cells))))
+    growth.sums_by_bin(np.zeros((4, 100), np.uint8), np.full(100, 0.25j), [255, 255, 10, 30])
+    assert scattered == [100, 100]
